@@ -92,3 +92,241 @@ SELECT station_id, CAST(year(date) AS INTEGER) AS year,
 FROM wx_store WHERE {_COMPLETE}
 GROUP BY station_id, year(date)
 """
+
+# Parsed yield-file lines, one row per distinct line, with reject reasons.
+YIELD_LINES = r"""
+WITH src AS (
+  SELECT DISTINCT file_id, file_path, modified_at, line_no, line
+  FROM bucket_lines
+  WHERE starts_with(file_path, 'yld_data/') AND ends_with(file_path, '.txt')
+), sp AS (
+  SELECT *, string_split(CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END,
+                         chr(9)) AS parts
+  FROM src
+), f AS (
+  SELECT *, len(parts) AS n, trim(parts[1]) AS f1, trim(parts[2]) AS f2 FROM sp
+), t AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(f1, '[0-9]+') AND length(ltrim(f1, '0')) <= 5
+                   AND CAST(f1 AS BIGINT) <= 32767 THEN CAST(f1 AS INTEGER) END AS y,
+         CASE WHEN regexp_full_match(f2, '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(f2 AS DOUBLE) END AS v
+  FROM f
+), r AS (
+  SELECT *, CASE WHEN n <> 2 THEN 'field_count' WHEN y IS NULL THEN 'bad_year'
+                 WHEN v IS NULL THEN 'bad_number' END AS reject_reason
+  FROM t
+)
+SELECT file_id, file_path, modified_at, line_no, line,
+       CASE WHEN reject_reason IS NULL THEN y END AS year,
+       CASE WHEN reject_reason IS NULL THEN v END AS corn_yield,
+       reject_reason
+FROM r
+"""
+
+SCAN_YIELD_FILE = f"""
+SELECT file_id, file_path, line_no, year, corn_yield, reject_reason FROM ({YIELD_LINES}) y
+"""
+
+_STATION_SRC = """
+SELECT DISTINCT file_id, file_path, modified_at, line_no, line,
+       string_split(CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END,
+                    chr(9)) AS parts
+FROM bucket_lines
+WHERE starts_with(file_path, 'wx_data/') AND ends_with(file_path, '.txt')
+"""
+
+SPLIT_FIELDS = f"""
+SELECT file_id, line_no, CAST(len(parts) AS INTEGER) AS field_count,
+       parts[1] AS f1, parts[2] AS f2, parts[3] AS f3, parts[4] AS f4
+FROM ({_STATION_SRC}) s
+"""
+
+CAST_COLUMNS = rf"""
+SELECT file_id, line_no,
+  CASE WHEN regexp_full_match(trim(parts[1]), '[0-9]{{8}}') THEN CAST(try_strptime(trim(parts[1]), '%Y%m%d') AS DATE) END AS date,
+  CASE WHEN regexp_full_match(trim(parts[2]), '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(trim(parts[2]) AS DOUBLE) END AS max_temp,
+  CASE WHEN regexp_full_match(trim(parts[3]), '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(trim(parts[3]) AS DOUBLE) END AS min_temp,
+  CASE WHEN regexp_full_match(trim(parts[4]), '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(trim(parts[4]) AS DOUBLE) END AS precipitation
+FROM ({_STATION_SRC}) s
+"""
+
+PARSE_COMPACT_DATE = rf"""
+SELECT file_id, line_no, raw_date,
+       CASE WHEN regexp_full_match(raw_date, '[0-9]{{8}}') THEN CAST(try_strptime(raw_date, '%Y%m%d') AS DATE) END AS date
+FROM (SELECT file_id, line_no, trim(parts[1], ' ' || chr(13)) AS raw_date FROM ({_STATION_SRC}) s) t
+"""
+
+STATION_FROM_PATH = """
+SELECT DISTINCT file_path, regexp_extract(file_path, '([^/]*)\\.txt$', 1) AS station_id
+FROM bucket_lines WHERE starts_with(file_path, 'wx_data/') AND ends_with(file_path, '.txt')
+"""
+
+STATION_FROM_STEM = """
+SELECT DISTINCT file_path, split_part(regexp_extract(file_path, '[^/]*$'), '.', 1) AS station_id
+FROM bucket_lines WHERE starts_with(file_path, 'wx_data/') AND ends_with(file_path, '.txt')
+"""
+
+CHECK_ROWS = f"""
+SELECT file_id, file_path, line_no, line, reject_reason FROM ({STATION_LINES}) s WHERE reject_reason IS NOT NULL
+UNION ALL
+SELECT file_id, file_path, line_no, line, reject_reason FROM ({YIELD_LINES}) y WHERE reject_reason IS NOT NULL
+"""
+
+CHECK_UNIQUE = f"""
+SELECT station_id, date, count(*) AS line_count, count(DISTINCT file_id) AS file_count
+FROM ({STATION_LINES}) s WHERE reject_reason IS NULL
+GROUP BY station_id, date HAVING count(*) > 1
+"""
+
+DEDUP_KEEP_FIRST = f"""
+SELECT station_id, date, file_id, line_no, max_temp, min_temp, precipitation FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id, date ORDER BY modified_at, file_path, line_no) AS rn
+  FROM ({STATION_LINES}) s WHERE reject_reason IS NULL) a
+WHERE rn = 1
+"""
+
+DEDUP_KEEP_LAST = f"""
+SELECT station_id, date, file_id, line_no, max_temp, min_temp, precipitation FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id, date
+                               ORDER BY modified_at DESC, file_path DESC, line_no DESC) AS rn
+  FROM ({STATION_LINES}) s WHERE reject_reason IS NULL) a
+WHERE rn = 1
+"""
+
+MEAN_YIELD_BY_YEAR = f"""
+SELECT year, avg(corn_yield) AS corn_yield, count(*) AS line_count
+FROM ({YIELD_LINES}) y WHERE reject_reason IS NULL GROUP BY year
+"""
+
+FIND_NEW_ROWS = f"""
+SELECT file_id, line_no, station_id, date, max_temp, min_temp, precipitation
+FROM ({STATION_LINES}) s
+WHERE reject_reason IS NULL
+  AND NOT EXISTS (SELECT 1 FROM wx_store w WHERE w.station_id = s.station_id AND w.date = s.date)
+"""
+
+MATCH_EXISTING = f"""
+SELECT station_id, date, max_temp, min_temp, precipitation FROM wx_store w
+WHERE EXISTS (SELECT 1 FROM ({STATION_LINES}) s
+              WHERE s.reject_reason IS NULL AND s.station_id = w.station_id AND s.date = w.date)
+"""
+
+UNION_ALL = f"""
+SELECT 'stored' AS source, station_id, date, max_temp, min_temp, precipitation FROM wx_store
+UNION ALL
+SELECT 'incoming' AS source, station_id, date, max_temp, min_temp, precipitation
+FROM ({STATION_LINES}) s WHERE reject_reason IS NULL
+"""
+
+SCAN_TABLE = """
+SELECT station_id, date, max_temp, min_temp, precipitation, created_timestamp, updated_timestamp FROM wx_store
+"""
+
+PROJECT_COLUMNS = "SELECT station_id, date, max_temp, min_temp, precipitation FROM wx_store"
+
+DROP_MISSING_ROWS = f"SELECT station_id, date, max_temp, min_temp, precipitation FROM wx_store WHERE {_COMPLETE}"
+
+MASK_MISSING_VALUES = """
+SELECT station_id, date,
+       CASE WHEN max_temp <> -9999 THEN max_temp END AS max_temp_gated,
+       CASE WHEN max_temp <> -9999 THEN min_temp END AS min_temp_gated,
+       CASE WHEN precipitation <> -9999 THEN precipitation END AS precipitation_gated
+FROM wx_store
+"""
+
+EXTRACT_YEAR = "SELECT station_id, date, CAST(year(date) AS INTEGER) AS year FROM wx_store"
+
+YEAR_RANGE = """
+SELECT CAST(year(min(date)) AS INTEGER) AS first_year, CAST(year(max(date)) AS INTEGER) AS last_year FROM wx_store
+"""
+
+ROW_COUNT = """
+SELECT 'weather' AS table_name, count(*) AS row_count, count(*) = 0 AS is_empty FROM wx_store
+UNION ALL SELECT 'weather_stats', count(*), count(*) = 0 FROM stats_store
+UNION ALL SELECT 'crop_yield', count(*), count(*) = 0 FROM crop_store
+"""
+
+DISTINCT_VALUES = "SELECT DISTINCT station_id FROM wx_store"
+
+COUNT_DISTINCT = "SELECT count(DISTINCT station_id) AS stations, count(DISTINCT year(date)) AS years FROM wx_store"
+
+FILTER_OPTIONAL = """
+SELECT station_id, date, max_temp, min_temp, precipitation FROM wx_store WHERE station_id = 'USW00009412'
+"""
+
+FILTER_STATION_YEAR = """
+SELECT station_id, date, max_temp, min_temp, precipitation FROM wx_store
+WHERE station_id = 'USW00009412' AND date BETWEEN DATE '2022-01-01' AND DATE '2022-12-31'
+"""
+
+GET_BY_KEY = """
+SELECT station_id, date, max_temp, min_temp, precipitation FROM wx_store
+WHERE station_id = 'USW00009412' AND date = DATE '2022-07-01'
+"""
+
+SORT_BY_KEY = """
+SELECT row_number() OVER (ORDER BY station_id, year, avg_max_temp, avg_min_temp, total_precipitation) AS position,
+       station_id, year, avg_max_temp, avg_min_temp, total_precipitation
+FROM stats_store
+"""
+
+PAGINATE = """
+SELECT CAST(row_number() OVER (ORDER BY station_id, date) AS INTEGER) AS position, * FROM (
+  SELECT station_id, date, max_temp, min_temp, precipitation FROM wx_store
+  ORDER BY station_id, date LIMIT 10 OFFSET 990) p
+"""
+
+PAGE_METADATA = """
+SELECT total, pages, 100 AS page, 99 AS prev_page,
+       CAST(CASE WHEN 100 < pages THEN 101 END AS INTEGER) AS next_page,
+       CAST(greatest(least(total - 990, 10), 0) AS INTEGER) AS rows_on_page
+FROM (SELECT count(*) AS total, CAST(ceil(count(*) / 10.0) AS BIGINT) AS pages FROM wx_store) t
+"""
+
+STATION_YEAR_GRID = """
+SELECT s.station_id, CAST(y.year AS INTEGER) AS year
+FROM (SELECT DISTINCT station_id FROM wx_store) s,
+     (SELECT range AS year FROM range((SELECT year(min(date)) FROM wx_store),
+                                      (SELECT year(max(date)) + 1 FROM wx_store))) y
+"""
+
+YEARLY_STATS_DENSE = f"""
+WITH g AS ({STATION_YEAR_GRID}),
+a AS (
+  SELECT station_id, CAST(year(date) AS INTEGER) AS year,
+         avg(CASE WHEN max_temp <> -9999 THEN max_temp END) AS avg_max_temp,
+         avg(CASE WHEN max_temp <> -9999 THEN min_temp END) AS avg_min_temp,
+         sum(CASE WHEN precipitation <> -9999 THEN precipitation END) AS total_precipitation
+  FROM wx_store GROUP BY station_id, year(date))
+SELECT g.station_id, g.year, a.avg_max_temp, a.avg_min_temp, a.total_precipitation
+FROM g LEFT JOIN a ON g.station_id = a.station_id AND g.year = a.year
+"""
+
+FILL_MISSING_YEARS = f"""
+WITH g AS ({STATION_YEAR_GRID}), a AS ({YEARLY_STATS_STORED})
+SELECT g.station_id, g.year, a.avg_max_temp, a.avg_min_temp, a.total_precipitation
+FROM g LEFT JOIN a ON g.station_id = a.station_id AND g.year = a.year
+"""
+
+YEARLY_STATS_PER_MEASURE = """
+SELECT station_id, CAST(year(date) AS INTEGER) AS year,
+  avg(CASE WHEN max_temp IS NOT NULL AND NOT isnan(max_temp) AND max_temp <> -9999 THEN max_temp END) AS avg_max_temp,
+  avg(CASE WHEN min_temp IS NOT NULL AND NOT isnan(min_temp) AND min_temp <> -9999 THEN min_temp END) AS avg_min_temp,
+  sum(CASE WHEN precipitation IS NOT NULL AND NOT isnan(precipitation) AND precipitation <> -9999
+           THEN precipitation END) AS total_precipitation
+FROM wx_store GROUP BY station_id, year(date)
+"""
+
+YEARLY_STATS_CONVERTED = f"""
+SELECT station_id, year, avg_max_temp / 10 AS avg_max_temp_c, avg_min_temp / 10 AS avg_min_temp_c,
+       total_precipitation / 100 AS total_precipitation_cm
+FROM ({YEARLY_STATS_STORED}) s
+"""
+
+ANALYZE_WEATHER = YEARLY_STATS_STORED
+
+NORMALIZE_KEY = """
+SELECT request_id, lower(station_id) AS station_key,
+       CASE WHEN regexp_full_match(trim(year), '[+-]?[0-9]+') THEN TRY_CAST(trim(year) AS INTEGER) END AS year_key
+FROM lookup_requests
+"""
