@@ -330,3 +330,103 @@ SELECT request_id, lower(station_id) AS station_key,
        CASE WHEN regexp_full_match(trim(year), '[+-]?[0-9]+') THEN TRY_CAST(trim(year) AS INTEGER) END AS year_key
 FROM lookup_requests
 """
+
+INSERT_IGNORE = f"""
+SELECT station_id, date, max_temp, min_temp, precipitation FROM wx_store
+UNION ALL {_APPENDED}
+"""
+
+INGEST_WEATHER = _APPENDED
+
+_YIELD_FIRST = f"""
+SELECT year, corn_yield FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY modified_at, file_path, line_no) AS rn
+  FROM ({YIELD_LINES}) y WHERE reject_reason IS NULL) a
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM crop_store c WHERE c.year = a.year)
+"""
+
+INGEST_YIELD = _YIELD_FIRST
+
+INGEST_YIELD_AVERAGED = f"""
+SELECT year, avg(corn_yield) AS corn_yield FROM ({YIELD_LINES}) y
+WHERE reject_reason IS NULL AND NOT EXISTS (SELECT 1 FROM crop_store c WHERE c.year = y.year)
+GROUP BY year
+"""
+
+_LAST_LINES = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id, date
+                               ORDER BY modified_at DESC, file_path DESC, line_no DESC) AS rn
+  FROM ({STATION_LINES}) s WHERE reject_reason IS NULL) a
+WHERE rn = 1
+"""
+
+UPSERT_COMPOSITE_KEY = f"""
+SELECT coalesce(w.station_id, s.station_id) AS station_id, coalesce(w.date, s.date) AS date,
+       CASE WHEN s.station_id IS NOT NULL THEN s.max_temp ELSE w.max_temp END AS max_temp,
+       CASE WHEN s.station_id IS NOT NULL THEN s.min_temp ELSE w.min_temp END AS min_temp,
+       CASE WHEN w.station_id IS NOT NULL THEN w.precipitation ELSE s.precipitation END AS precipitation
+FROM wx_store w FULL OUTER JOIN ({_LAST_LINES}) s ON w.station_id = s.station_id AND w.date = s.date
+"""
+
+UPSERT_CHANGES = f"""
+SELECT s.station_id, s.date,
+       CASE WHEN EXISTS (SELECT 1 FROM wx_store w WHERE w.station_id = s.station_id AND w.date = s.date)
+            THEN 'updated' ELSE 'created' END AS action
+FROM (SELECT DISTINCT station_id, date FROM ({STATION_LINES}) x WHERE reject_reason IS NULL) s
+"""
+
+UPSERT_CASE_INSENSITIVE = f"""
+WITH src AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY lower(station_id), date
+                                 ORDER BY modified_at DESC, file_path DESC, line_no DESC) AS rn
+    FROM ({STATION_LINES}) s WHERE reject_reason IS NULL) a
+  WHERE rn = 1)
+SELECT coalesce(w.station_id, s.station_id) AS station_id, coalesce(w.date, s.date) AS date,
+       CASE WHEN s.station_id IS NOT NULL THEN s.max_temp ELSE w.max_temp END AS max_temp,
+       CASE WHEN s.station_id IS NOT NULL THEN s.min_temp ELSE w.min_temp END AS min_temp,
+       CASE WHEN w.station_id IS NOT NULL THEN w.precipitation ELSE s.precipitation END AS precipitation
+FROM wx_store w FULL OUTER JOIN src s ON lower(w.station_id) = lower(s.station_id) AND w.date = s.date
+"""
+
+_YIELD_LAST = f"""
+SELECT year, corn_yield FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY modified_at DESC, file_path DESC, line_no DESC) AS rn
+  FROM ({YIELD_LINES}) y WHERE reject_reason IS NULL) a
+WHERE rn = 1
+"""
+
+UPSERT = f"""
+SELECT coalesce(c.year, s.year) AS year,
+       CASE WHEN s.year IS NOT NULL THEN s.corn_yield ELSE c.corn_yield END AS corn_yield,
+       CASE WHEN c.year IS NOT NULL AND s.year IS NOT NULL THEN 'updated'
+            WHEN s.year IS NOT NULL THEN 'created' END AS action
+FROM crop_store c FULL OUTER JOIN ({_YIELD_LAST}) s ON c.year = s.year
+"""
+
+_STATS_MERGE = """
+SELECT coalesce(t.station_id, f.station_id) AS station_id, coalesce(t.year, f.year) AS year,
+       CASE WHEN f.station_id IS NOT NULL THEN f.avg_max_temp ELSE t.avg_max_temp END AS avg_max_temp,
+       CASE WHEN f.station_id IS NOT NULL THEN f.avg_min_temp ELSE t.avg_min_temp END AS avg_min_temp,
+       CASE WHEN f.station_id IS NOT NULL THEN f.total_precipitation ELSE t.total_precipitation END
+         AS total_precipitation
+FROM stats_store t FULL OUTER JOIN ({fresh}) f ON t.station_id = f.station_id AND t.year = f.year
+"""
+
+UPSERT_STATS = _STATS_MERGE.format(fresh=YEARLY_STATS_STORED)
+
+ANALYZE_WEATHER_LOCAL = _STATS_MERGE.format(fresh=YEARLY_STATS_DENSE)
+
+INCREMENTAL_STATS_MERGE = _STATS_MERGE.format(fresh=f"""
+SELECT * FROM ({YEARLY_STATS_LISTWISE}) l
+WHERE EXISTS (SELECT 1 FROM ({STATION_LINES}) s
+              WHERE s.reject_reason IS NULL AND s.station_id = l.station_id AND year(s.date) = l.year)
+""")
+
+WRITE_SINGLE_CSV = YEARLY_STATS_STORED
+
+PUBLISH_ALL = f"""
+SELECT 'table' AS sink, * FROM ({YEARLY_STATS_STORED}) a
+UNION ALL SELECT 'csv' AS sink, * FROM ({YEARLY_STATS_STORED}) b
+"""
