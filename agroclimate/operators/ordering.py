@@ -5,6 +5,10 @@ partition. Instead rows are range-partitioned on the order, numbered inside
 each partition in sorted order, and shifted by the row counts of the
 partitions before them. The per-partition counts are one row per partition,
 a size fixed by the partition count, so broadcasting them is safe.
+
+Range partitioning samples the data with a seed that changes on every
+execution, so the numbered rows are written once to the shared folder before
+the counts are taken; both uses then read the same rows.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agroclimate.session import materialize
+
 # monotonically_increasing_id() keeps the partition id above bit 33.
 _ROW_BITS = 33
 
@@ -34,12 +40,14 @@ def with_positions(df: DataFrame, order_by: Sequence[str | Column], name: str =
     order = _order_cols(order_by)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                 .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.select("*", F.shiftright("_mid", _ROW_BITS).alias("_part"),
-                           (F.col("_mid") - F.shiftleft(F.shiftright("_mid", _ROW_BITS), _ROW_BITS)).alias("_local"))
+    ranged = materialize(ranged.select(
+        "*", F.shiftright("_mid", _ROW_BITS).alias("_part"),
+        (F.col("_mid") - F.shiftleft(F.shiftright("_mid", _ROW_BITS), _ROW_BITS)).alias("_local")).drop("_mid"),
+        "positions")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_part",
         (F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"))
     return (ranged.join(F.broadcast(offsets), "_part")
                   .withColumn(name, F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local") + 1)
-                  .drop("_mid", "_part", "_local", "_before"))
+                  .drop("_part", "_local", "_before"))

@@ -27,13 +27,18 @@ def accepted_station_rows(lines: DataFrame) -> DataFrame:
         "file_id", "file_path", "modified_at", "line_no", "station_id", "date", *S.MEASURES)
 
 
-def weather_rows_to_append(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """Parsed weather rows a load appends: first line per new key, stored keys win.
+def keyed_station_rows(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    """Accepted station lines for per-key work; repeated copies of a line are kept."""
+    src = landing.spread(landing.station_file_lines(tables.read_lines(spark, data_dir), flat=kw.pop("flat", False)))
+    return landing.accepted_station_lines(src, **kw)
 
-    Repeated copies of a line collapse in the per-key step, so ``lines`` need
+
+def weather_rows_to_append(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Parsed weather rows a load appends: first accepted line per new key, stored keys win.
+
+    Repeated copies of a line collapse in the per-key step, so ``rows`` need
     not be deduplicated first.
     """
-    rows = accepted_station_rows(lines)
     return merge.insert_ignore(stored, rows, S.WEATHER_KEY, LINE_ORDER).select(*S.WEATHER_PUBLIC)
 
 

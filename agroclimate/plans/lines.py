@@ -92,7 +92,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incoming.accepted_station_rows(incoming.station_lines(spark, data_dir, distinct=False))
+    return incoming.keyed_station_rows(spark, data_dir)
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,8 +75,8 @@ def load_weather(lines: DataFrame, stored: DataFrame, loads_dir: str, quarantine
     rows_before = stored.count()
     counts = write_quarantine(landing.scan_station_files(lines, station=station, flat=flat),
                               f"{quarantine_dir}/{load_id}")
-    keyed = incoming.accepted_station_rows(landing.scan_station_files(lines, station=station, flat=flat,
-                                                                      distinct=False))
+    keyed = landing.accepted_station_lines(landing.spread(landing.station_file_lines(lines, flat=flat)),
+                                           station=station)
     new = merge.insert_ignore(stored.select(*S.WEATHER_KEY), keyed, S.WEATHER_KEY, LINE_ORDER)
     appended, added = T.append_load(incoming.with_audit(new.select(*S.WEATHER_PUBLIC), now), loads_dir, load_id)
     return LoadResult("weather", appended, rows_before, added, counts["lines_read"], counts["lines_rejected"],
@@ -188,8 +188,7 @@ def load_once(spark: SparkSession, data_dir: str) -> DataFrame:
     if not stored.isEmpty():
         return spark.createDataFrame([], S.WEATHER).select(*S.WEATHER.fieldNames())
     out = run_dir(spark, "load-once")
-    lines = incoming.station_lines(spark, data_dir, distinct=False)
-    first = keep_first(incoming.accepted_station_rows(lines), S.WEATHER_KEY, LINE_ORDER)
+    first = keep_first(incoming.keyed_station_rows(spark, data_dir), S.WEATHER_KEY, LINE_ORDER)
     rows = incoming.with_audit(first.select(*S.WEATHER_PUBLIC), run_timestamp())
     appended, _ = T.append_load(rows, f"{out}/weather", "initial")
     return appended

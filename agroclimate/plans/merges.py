@@ -18,7 +18,7 @@ TEMPERATURES = ["max_temp", "min_temp"]
 
 
 def _station_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incoming.accepted_station_rows(incoming.station_lines(spark, data_dir, distinct=False))
+    return incoming.keyed_station_rows(spark, data_dir)
 
 
 def insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -430,3 +430,90 @@ PUBLISH_ALL = f"""
 SELECT 'table' AS sink, * FROM ({YEARLY_STATS_STORED}) a
 UNION ALL SELECT 'csv' AS sink, * FROM ({YEARLY_STATS_STORED}) b
 """
+
+# Lookup requests: each request's page of its filtered rows, by brute force over every request.
+_WEATHER_REQUESTS = """
+SELECT request_id,
+       CASE WHEN station_id IS NULL OR station_id = '' THEN NULL ELSE station_id END AS st,
+       CASE WHEN date IS NULL OR date = '' THEN NULL ELSE date END AS dt,
+       coalesce(CASE WHEN regexp_full_match(trim(page), '[+-]?[0-9]+') THEN TRY_CAST(trim(page) AS INTEGER) END, 1) AS p,
+       coalesce(CASE WHEN regexp_full_match(trim(per_page), '[+-]?[0-9]+') THEN TRY_CAST(trim(per_page) AS INTEGER) END, 10) AS n
+FROM lookup_requests WHERE endpoint = '/api/weather'
+"""
+
+LIST_WEATHER = f"""
+WITH r AS ({_WEATHER_REQUESTS}),
+m AS (
+  SELECT r.request_id, r.p, r.n, w.station_id, w.date, w.max_temp, w.min_temp, w.precipitation,
+         row_number() OVER (PARTITION BY r.request_id ORDER BY w.station_id, w.date) AS k
+  FROM r JOIN wx_store w
+    ON (r.st IS NULL OR w.station_id = r.st) AND (r.dt IS NULL OR strftime(w.date, '%Y-%m-%d') = r.dt)
+  WHERE r.p >= 1 AND r.n >= 1)
+SELECT request_id, CAST(k - (p - 1) * n AS INTEGER) AS position, station_id, date, max_temp, min_temp, precipitation
+FROM m WHERE k > (p - 1) * n AND k <= p * n
+"""
+
+_STATS_REQUESTS = """
+SELECT request_id,
+       CASE WHEN station_id IS NULL OR station_id = '' THEN NULL ELSE station_id END AS st,
+       year IS NOT NULL AND year <> '' AS has_year,
+       CASE WHEN regexp_full_match(trim(year), '[+-]?[0-9]+') THEN TRY_CAST(trim(year) AS INTEGER) END AS yr,
+       coalesce(CASE WHEN regexp_full_match(trim(page), '[+-]?[0-9]+') THEN TRY_CAST(trim(page) AS INTEGER) END, 1) AS p
+FROM lookup_requests WHERE endpoint = '{endpoint}'
+"""
+
+LIST_STATS = f"""
+WITH r AS ({_STATS_REQUESTS.format(endpoint='/api/weather/stats')}),
+m AS (
+  SELECT r.request_id, r.p, s.station_id, s.year, s.avg_max_temp, s.avg_min_temp, s.total_precipitation,
+         row_number() OVER (PARTITION BY r.request_id ORDER BY s.station_id, s.year) AS k
+  FROM r JOIN stats_store s
+    ON (r.st IS NULL OR s.station_id = r.st) AND (NOT r.has_year OR s.year = r.yr)
+  WHERE r.p >= 1)
+SELECT request_id, CAST(k - (p - 1) * 10 AS INTEGER) AS position, station_id, year,
+       avg_max_temp, avg_min_temp, total_precipitation
+FROM m WHERE k > (p - 1) * 10 AND k <= p * 10
+"""
+
+LIST_YIELD = f"""
+WITH r AS ({_STATS_REQUESTS.format(endpoint='/api/yield/')}),
+m AS (
+  SELECT r.request_id, r.p, c.year, c.corn_yield,
+         row_number() OVER (PARTITION BY r.request_id ORDER BY c.year) AS k
+  FROM r JOIN crop_store c ON (NOT r.has_year OR c.year = r.yr)
+  WHERE r.p >= 1)
+SELECT request_id, CAST(k - (p - 1) * 50 AS INTEGER) AS position, year, corn_yield
+FROM m WHERE k > (p - 1) * 50 AND k <= p * 50
+"""
+
+ROUTE_BY_PREFIX = """
+SELECT file_id, object_path,
+       CASE WHEN starts_with(object_path, 'wx_data/') THEN 'weather'
+            WHEN starts_with(object_path, 'yld_data/') THEN 'yield' ELSE 'skip' END AS target,
+       first_event_time,
+       starts_with(object_path, 'wx_data/') AS refresh_stats
+FROM (SELECT file_id, min(url_decode(replace(object_key, '+', ' '))) AS object_path,
+             min(event_time) AS first_event_time
+      FROM arrivals WHERE starts_with(event_name, 'ObjectCreated:') GROUP BY file_id) a
+"""
+
+# Ordered 100-row batches of distinct accepted lines; the replay's closed form per key.
+UPSERT_IN_BATCHES = f"""
+WITH s AS (
+  SELECT *, (row_number() OVER (ORDER BY modified_at, file_path, line_no) - 1) // 100 AS b,
+         row_number() OVER (ORDER BY modified_at, file_path, line_no) AS q
+  FROM ({STATION_LINES}) x WHERE reject_reason IS NULL),
+k AS (SELECT station_id, date, min(b) AS b0, max(q) AS qlast FROM s GROUP BY station_id, date),
+f AS (
+  SELECT k.station_id, k.date,
+         (SELECT s.max_temp FROM s WHERE s.station_id = k.station_id AND s.date = k.date AND s.q = k.qlast) AS max_temp,
+         (SELECT s.min_temp FROM s WHERE s.station_id = k.station_id AND s.date = k.date AND s.q = k.qlast) AS min_temp,
+         (SELECT arg_max(s.precipitation, s.q) FROM s
+           WHERE s.station_id = k.station_id AND s.date = k.date AND s.b = k.b0) AS precipitation
+  FROM k)
+SELECT coalesce(w.station_id, f.station_id) AS station_id, coalesce(w.date, f.date) AS date,
+       CASE WHEN f.station_id IS NOT NULL THEN f.max_temp ELSE w.max_temp END AS max_temp,
+       CASE WHEN f.station_id IS NOT NULL THEN f.min_temp ELSE w.min_temp END AS min_temp,
+       CASE WHEN w.station_id IS NOT NULL THEN w.precipitation ELSE f.precipitation END AS precipitation
+FROM wx_store w FULL OUTER JOIN f ON w.station_id = f.station_id AND w.date = f.date
+"""

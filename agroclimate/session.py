@@ -50,3 +50,16 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else None
+
+
+def materialize(df, label: str):
+    """Write ``df`` as Parquet under the shared folder and return it read back.
+
+    Cuts lineage: later branches read fixed rows instead of recomputing a plan
+    that is not reproducible run to run (range-partition sampling, row ids),
+    and a lost executor costs a re-read rather than a recomputation.
+    """
+    spark = df.sparkSession
+    path = f"{run_dir(spark, label)}/data"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

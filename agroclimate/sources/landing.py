@@ -40,6 +40,17 @@ def yield_file_lines(lines: DataFrame) -> DataFrame:
     return lines.where(P.is_data_file("file_path", S.YIELD_PREFIX, S.DATA_SUFFIX))
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over every core when the scan yields fewer splits than the cluster has cores.
+
+    Parsing is the CPU-heavy step (long lines, regular expressions). A large
+    landing table arrives in many splits and is left alone; a small one held
+    in a single row group would otherwise be parsed by one task.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per landing line; repeated copies of a line share (file_id, line_no)."""
     return lines.dropDuplicates(LINE_ID)
@@ -76,6 +87,29 @@ def parse_station_lines(lines: DataFrame, station: str = "path") -> DataFrame:
         "reject_reason")
 
 
+# A whole accepted station line: four space-padded fields separated by single
+# tabs, an eight-digit date and three plain decimals, then one optional CR.
+_NUM = r" *([+-]?[0-9]+(?:\.[0-9]+)?) *"
+ACCEPTED_STATION_LINE = r"^ *([0-9]{8}) *\t" + _NUM + r"\t" + _NUM + r"\t" + _NUM + r"\r?\z"
+
+
+def accepted_station_lines(lines: DataFrame, station: str = "path") -> DataFrame:
+    """Accepted station lines only, parsed, without computing reject reasons.
+
+    The acceptance test is one regular expression plus a calendar check, the
+    same rule as ``reject_reason IS NULL`` of :func:`parse_station_lines`, but
+    cheap enough that pushing it down into the scan costs little.
+    """
+    sid = (P.station_from_stem if station == "stem" else P.station_from_path)("file_path")
+    grp = [F.regexp_extract("line", ACCEPTED_STATION_LINE, i) for i in range(1, 5)]
+    date = F.try_to_date(grp[0], "yyyyMMdd")
+    ok = ((F.char_length(sid) >= 1) & (F.char_length(sid) <= S.MAX_STATION_ID_LENGTH)
+          & F.col("line").rlike(ACCEPTED_STATION_LINE) & date.isNotNull())
+    return lines.where(ok).select(
+        "file_id", "file_path", "modified_at", "line_no", sid.alias("station_id"), date.alias("date"),
+        *[g.cast("double").alias(m) for g, m in zip(grp[1:], S.MEASURES)])
+
+
 def parse_yield_lines(lines: DataFrame) -> DataFrame:
     """Typed yield rows with a ``reject_reason`` (NULL for accepted lines).
 
@@ -111,16 +145,14 @@ def scan_station_files(lines: DataFrame, station: str = "path", flat: bool = Fal
     collapse lines per key anyway skip the extra shuffle that way.
     """
     src = station_file_lines(lines, flat=flat)
-    if distinct:
-        src = distinct_lines(src)
+    src = distinct_lines(src) if distinct else spread(src)
     return parse_station_lines(src, station=station)
 
 
 def scan_yield_files(lines: DataFrame, distinct: bool = True) -> DataFrame:
     """Every yield-file line, parsed, with its reject reason."""
     src = yield_file_lines(lines)
-    if distinct:
-        src = distinct_lines(src)
+    src = distinct_lines(src) if distinct else spread(src)
     return parse_yield_lines(src)
 
 
