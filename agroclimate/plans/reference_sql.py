@@ -517,3 +517,12 @@ SELECT coalesce(w.station_id, f.station_id) AS station_id, coalesce(w.date, f.da
        CASE WHEN w.station_id IS NOT NULL THEN w.precipitation ELSE f.precipitation END AS precipitation
 FROM wx_store w FULL OUTER JOIN f ON w.station_id = f.station_id AND w.date = f.date
 """
+
+# Last accepted line per key replaces all three stored measures.
+UPSERT_COMPOSITE_KEY_ALL_MEASURES = f"""
+SELECT coalesce(w.station_id, s.station_id) AS station_id, coalesce(w.date, s.date) AS date,
+       CASE WHEN s.station_id IS NOT NULL THEN s.max_temp ELSE w.max_temp END AS max_temp,
+       CASE WHEN s.station_id IS NOT NULL THEN s.min_temp ELSE w.min_temp END AS min_temp,
+       CASE WHEN s.station_id IS NOT NULL THEN s.precipitation ELSE w.precipitation END AS precipitation
+FROM wx_store w FULL OUTER JOIN ({_LAST_LINES}) s ON w.station_id = s.station_id AND w.date = s.date
+"""
