@@ -41,3 +41,34 @@ def routed_lines(lines: DataFrame, routes: DataFrame, target: str) -> DataFrame:
 def route_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routing of every logged upload notification."""
     return route_arrivals(tables.read_arrivals(spark, data_dir))
+
+
+def process_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the loads the notifications ask for: yield objects first, then weather objects, then a
+    statistics refresh of the station-years the weather objects touched. One audit row per table."""
+    from agroclimate.plans import loads, merges
+    from agroclimate.session import run_dir, run_timestamp
+    from agroclimate.sinks import files
+    from agroclimate.sources import landing
+
+    out = run_dir(spark, "arrivals")
+    routes = route_arrivals(tables.read_arrivals(spark, data_dir))
+    lines = tables.read_lines(spark, data_dir)
+    crop = loads.load_yield(routed_lines(lines, routes, "yield"),
+                            tables.read_crop(spark, data_dir).select(*S.CROP_YIELD.fieldNames()),
+                            f"{out}/crop_yield", f"{out}/quarantine")
+    stored = tables.read_weather(spark, data_dir).select(*S.WEATHER.fieldNames())
+    weather_lines = routed_lines(lines, routes, "weather")
+    weather = loads.load_weather(weather_lines, stored, f"{out}/weather", f"{out}/quarantine")
+
+    started = run_timestamp()
+    current = stored.select(*S.WEATHER_PUBLIC).unionByName(weather.appended.select(*S.WEATHER_PUBLIC))
+    touched = (landing.accepted_station_lines(landing.station_file_lines(weather_lines))
+               .select("station_id", F.year("date").alias("year")).distinct())
+    stored_stats = tables.read_stats(spark, data_dir)
+    merged = merges.refresh_touched_stats(current, touched, stored_stats, started)
+    written = files.write_parquet(merged, f"{out}/weather_stats")
+    before = stored_stats.count()
+    created = written.where(F.col("action") == "created").count()
+    refreshed = loads.LoadResult("weather_stats", written, before, created, 0, 0, started, run_timestamp())
+    return loads.audit_frame(spark, [crop, weather, refreshed])
