@@ -84,11 +84,18 @@ def check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that arrive on two or more distinct accepted lines, with line and file counts."""
-    rows = landing.accepted(incoming.station_lines(spark, data_dir))
-    return (rows.groupBy("station_id", "date")
-                .agg(F.count(F.lit(1)).alias("line_count"), F.count_distinct("file_id").alias("file_count"))
-                .where(F.col("line_count") > 1))
+    """Keys that arrive on two or more distinct accepted lines, with line and file counts.
+
+    All three aggregations group by (station_id, date) plus further columns,
+    so one shuffle on that key serves them all; copies of a line collapse in
+    the first aggregation.
+    """
+    rows = incoming.keyed_station_rows(spark, data_dir).repartition("station_id", "date")
+    per_line = rows.select("station_id", "date", "file_id", "line_no").distinct()
+    per_file = per_line.groupBy("station_id", "date", "file_id").agg(F.count(F.lit(1)).alias("lines"))
+    return (per_file.groupBy("station_id", "date")
+                    .agg(F.sum("lines").alias("line_count"), F.count(F.lit(1)).alias("file_count"))
+                    .where(F.col("line_count") > 1))
 
 
 def _keyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

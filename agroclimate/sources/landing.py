@@ -56,6 +56,40 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(LINE_ID)
 
 
+# A whole accepted station line: four space-padded fields separated by single
+# tabs, an eight-digit date and three plain decimals, then one optional CR.
+_NUM = r" *[+-]?[0-9]+(?:\.[0-9]+)? *"
+ACCEPTED_STATION_LINE = r"^ *[0-9]{8} *\t" + _NUM + r"\t" + _NUM + r"\t" + _NUM + r"\r?\z"
+
+
+def _station_id(station: str):
+    return (P.station_from_stem if station == "stem" else P.station_from_path)("file_path")
+
+
+def _station_fields(station: str):
+    """Station id, the acceptance test, and the typed fields of accepted lines.
+
+    Acceptance is one regular expression over the line plus a calendar check
+    and the station-id length; the fields then come from a single split. For
+    accepted lines this is exactly the outcome of every per-field check.
+    """
+    sid = _station_id(station)
+    parts = P.split_tabs("line")
+    date = F.try_to_date(P.trimmed_piece(parts, 1), "yyyyMMdd")
+    ok = ((F.char_length(sid) >= 1) & (F.char_length(sid) <= S.MAX_STATION_ID_LENGTH)
+          & F.col("line").rlike(ACCEPTED_STATION_LINE) & date.isNotNull())
+    measures = [P.trimmed_piece(parts, i + 2).cast("double").alias(m) for i, m in enumerate(S.MEASURES)]
+    return sid, parts, ok, date, measures
+
+
+def _reject_reason(sid, parts):
+    """The first failing check of a line that is not accepted."""
+    return (F.when((F.char_length(sid) == 0) | (F.char_length(sid) > S.MAX_STATION_ID_LENGTH), F.lit(BAD_STATION))
+            .when(F.size(parts) != 4, F.lit(FIELD_COUNT))
+            .when(P.compact_date(P.trimmed_piece(parts, 1)).isNull(), F.lit(BAD_DATE))
+            .otherwise(F.lit(BAD_NUMBER)))
+
+
 def parse_station_lines(lines: DataFrame, station: str = "path") -> DataFrame:
     """Typed station rows with a ``reject_reason`` (NULL for accepted lines).
 
@@ -65,49 +99,30 @@ def parse_station_lines(lines: DataFrame, station: str = "path") -> DataFrame:
     ``field_count`` (not exactly four fields), ``bad_date`` (not a real
     yyyyMMdd date) or ``bad_number`` (a measure that is not a plain decimal, so
     ``NaN``, ``NA`` and empty fields fail). Rejected lines carry NULL values.
+    The detailed checks run only for lines that fail the acceptance test.
     """
-    parts = P.split_tabs("line")
-    sid = (P.station_from_stem if station == "stem" else P.station_from_path)("file_path")
-    date = P.compact_date(P.trimmed_piece(parts, 1))
-    measures = {m: P.decimal_or_null(P.trimmed_piece(parts, i + 2)) for i, m in enumerate(S.MEASURES)}
-    reason = (F.when((F.char_length(sid) == 0) | (F.char_length(sid) > S.MAX_STATION_ID_LENGTH), F.lit(BAD_STATION))
-              .when(F.size(parts) != 4, F.lit(FIELD_COUNT))
-              .when(date.isNull(), F.lit(BAD_DATE))
-              .when(measures["max_temp"].isNull() | measures["min_temp"].isNull()
-                    | measures["precipitation"].isNull(), F.lit(BAD_NUMBER)))
-    typed = lines.select(
-        "file_id", "file_path", "modified_at", "line_no", "line",
-        sid.alias("station_id"), date.alias("date"),
-        *[v.alias(m) for m, v in measures.items()],
-        reason.alias("reject_reason"))
-    ok = F.col("reject_reason").isNull()
+    sid, parts, ok, date, measures = _station_fields(station)
+    typed = lines.select("file_id", "file_path", "modified_at", "line_no", "line",
+                         sid.alias("station_id"), ok.alias("_ok"), parts.alias("_parts"),
+                         date.alias("_date"), *measures)
+    reason = F.when(~F.col("_ok"), _reject_reason(F.col("station_id"), F.col("_parts")))
     return typed.select(
         "file_id", "file_path", "modified_at", "line_no", "line", "station_id",
-        *[F.when(ok, F.col(c)).alias(c) for c in ["date"] + S.MEASURES],
-        "reject_reason")
-
-
-# A whole accepted station line: four space-padded fields separated by single
-# tabs, an eight-digit date and three plain decimals, then one optional CR.
-_NUM = r" *([+-]?[0-9]+(?:\.[0-9]+)?) *"
-ACCEPTED_STATION_LINE = r"^ *([0-9]{8}) *\t" + _NUM + r"\t" + _NUM + r"\t" + _NUM + r"\r?\z"
+        F.when(F.col("_ok"), F.col("_date")).alias("date"),
+        *[F.when(F.col("_ok"), F.col(m)).alias(m) for m in S.MEASURES],
+        reason.alias("reject_reason"))
 
 
 def accepted_station_lines(lines: DataFrame, station: str = "path") -> DataFrame:
     """Accepted station lines only, parsed, without computing reject reasons.
 
-    The acceptance test is one regular expression plus a calendar check, the
-    same rule as ``reject_reason IS NULL`` of :func:`parse_station_lines`, but
-    cheap enough that pushing it down into the scan costs little.
+    Same rule as ``reject_reason IS NULL`` of :func:`parse_station_lines`, but
+    the filter that reaches the scan is a single regular expression and a
+    date check, so pushing it down costs little.
     """
-    sid = (P.station_from_stem if station == "stem" else P.station_from_path)("file_path")
-    grp = [F.regexp_extract("line", ACCEPTED_STATION_LINE, i) for i in range(1, 5)]
-    date = F.try_to_date(grp[0], "yyyyMMdd")
-    ok = ((F.char_length(sid) >= 1) & (F.char_length(sid) <= S.MAX_STATION_ID_LENGTH)
-          & F.col("line").rlike(ACCEPTED_STATION_LINE) & date.isNotNull())
-    return lines.where(ok).select(
-        "file_id", "file_path", "modified_at", "line_no", sid.alias("station_id"), date.alias("date"),
-        *[g.cast("double").alias(m) for g, m in zip(grp[1:], S.MEASURES)])
+    sid, _, ok, date, measures = _station_fields(station)
+    return lines.where(ok).select("file_id", "file_path", "modified_at", "line_no",
+                                  sid.alias("station_id"), date.alias("date"), *measures)
 
 
 def parse_yield_lines(lines: DataFrame) -> DataFrame:
