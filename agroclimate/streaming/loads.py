@@ -29,15 +29,19 @@ from agroclimate import schemas as S
 from agroclimate.operators import stats
 from agroclimate.operators.dedup import LINE_ORDER, keep_first, keep_last
 from agroclimate.session import run_timestamp
-from agroclimate.sources import landing
+from agroclimate.sources import files, landing
 from agroclimate.streaming import log
 
 ORDER = ["_modified_at", "_file_path", "_line_no"]
 QUARANTINE = ["file_id", "file_path", "line_no", "line", "reject_reason"]
 
 
-def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of landing lines with the declared schema."""
+def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
+                 text_files: bool = False) -> DataFrame:
+    """A stream of landing lines: Parquet files of landing lines with the declared schema, or, with
+    ``text_files=True``, the raw station and yield files themselves as they arrive."""
+    if text_files:
+        return files.stream_landing_files(spark, landing_dir, max_files_per_trigger)
     reader = spark.readStream.schema(S.BUCKET_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -109,7 +113,7 @@ def appended_rows(spark: SparkSession, out: str, kind: str) -> DataFrame:
 
 def stream_load(spark: SparkSession, landing_dir: str, base: DataFrame, out: str, kind: str = "weather",
                 max_files_per_trigger: int | None = None,
-                after_batch: Callable[[DataFrame, int], None] | None = None) -> None:
+                after_batch: Callable[[DataFrame, int], None] | None = None, text_files: bool = False) -> None:
     """Run the load stream over whatever has landed; resumable through ``out/checkpoint``."""
     keys = S.WEATHER_KEY if kind == "weather" else S.YIELD_KEY
     base_keys = base.select(*keys)
@@ -119,7 +123,7 @@ def stream_load(spark: SparkSession, landing_dir: str, base: DataFrame, out: str
         if after_batch is not None:
             after_batch(batch, batch_id)
 
-    run(read_landing(spark, landing_dir, max_files_per_trigger), f"{out}/checkpoint", handle)
+    run(read_landing(spark, landing_dir, max_files_per_trigger, text_files), f"{out}/checkpoint", handle)
 
 
 # ---------------------------------------------------------------------------
