@@ -28,6 +28,24 @@ def _order_cols(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
 
 
+def range_count(df: DataFrame) -> int:
+    """Number of ranges for a sort of ``df``: enough that each holds about one advisory partition.
+
+    An explicit range count is never adjusted at run time, so it is sized
+    here from the optimizer's size estimate, and never below the configured
+    shuffle parallelism.
+    """
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "67108864b")
+    target = int(advisory.rstrip("bB")) if advisory.rstrip("bB").isdigit() else 64 << 20
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except Exception:  # plans without statistics keep the configured parallelism
+        return floor
+    return max(floor, min(-(-size // target), 1 << 20))
+
+
 def with_positions(df: DataFrame, order_by: Sequence[str | Column], name: str = "position",
                    partitions: int | None = None) -> DataFrame:
     """Add a 1-based BIGINT position of every row in ``order_by`` order.
@@ -35,8 +53,7 @@ def with_positions(df: DataFrame, order_by: Sequence[str | Column], name: str =
     Ties are numbered in an arbitrary but consistent order; make the order
     total when positions must be reproducible.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_count(df)
     order = _order_cols(order_by)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                 .withColumn("_mid", F.monotonically_increasing_id()))
