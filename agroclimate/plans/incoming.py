@@ -21,12 +21,6 @@ def yield_lines(spark: SparkSession, data_dir: str, distinct: bool = True) -> Da
     return landing.scan_yield_files(tables.read_lines(spark, data_dir), distinct=distinct)
 
 
-def accepted_station_rows(lines: DataFrame) -> DataFrame:
-    """Accepted station lines with their order columns and parsed values."""
-    return landing.accepted(lines).select(
-        "file_id", "file_path", "modified_at", "line_no", "station_id", "date", *S.MEASURES)
-
-
 def keyed_station_rows(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     """Accepted station lines for per-key work; repeated copies of a line are kept."""
     src = landing.spread(landing.station_file_lines(tables.read_lines(spark, data_dir), flat=kw.pop("flat", False)))

@@ -1,8 +1,4 @@
-"""Reading stored tables.
-
-A stored table is a Parquet folder. Tables written by this library may be
-partitioned by ``load_id`` (one partition per load), which readers drop.
-"""
+"""Reading stored tables from a folder that holds one ``<name>.parquet`` per table."""
 
 from __future__ import annotations
 
@@ -10,9 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from agroclimate import schemas as S
 
-LOAD_COLUMN = "load_id"
-
-
 def table_path(folder: str, name: str) -> str:
     """Location of a table file or folder inside a data folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"

@@ -18,7 +18,6 @@ the newest refresh of a station-year wins.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
