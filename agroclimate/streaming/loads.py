@@ -81,14 +81,26 @@ def _load_batch(batch: DataFrame, batch_id: int, out: str, base_keys: DataFrame,
         stamp = F.lit(now).cast("timestamp")
         log.write_batch(candidates.select("*", stamp.alias("batch_time")), f"{out}/candidates", batch_id)
         log.write_batch(landing.rejected(parsed).select(*QUARANTINE), f"{out}/quarantine", batch_id)
-        audit = parsed.agg(F.count(F.lit(1)).alias("lines_read"),
-                           F.count_if(F.col("reject_reason").isNotNull()).alias("lines_rejected"),
-                           F.lit(now).cast("timestamp").alias("batch_time"))
-        log.write_batch(audit, f"{out}/audit", batch_id)
+        # Keys this batch added: candidates whose key no earlier batch had appended.
+        written = log.read_log(spark, f"{out}/candidates", candidate_schema(kind))
+        mine = written.where(F.col("batch") == F.lit(batch_id)).select(*keys).distinct()
+        earlier = written.where(F.col("batch") < F.lit(batch_id)).select(*keys)
+        added = mine.join(earlier, keys, "left_anti").agg(F.count(F.lit(1))).scalar()
+        counts = parsed.agg(F.count(F.lit(1)).alias("lines_read"),
+                            F.count_if(F.col("reject_reason").isNotNull()).alias("lines_rejected"),
+                            added.alias("rows_added"), stamp.alias("batch_time"))
+        log.write_batch(counts, f"{out}/audit", batch_id)
     finally:
         parsed.unpersist()
 
 
+def batch_audit(spark: SparkSession, out: str) -> DataFrame:
+    """Lines read and rejected and rows added by each load batch."""
+    schema = T.StructType([T.StructField("lines_read", T.LongType()), T.StructField("lines_rejected", T.LongType()),
+                           T.StructField("rows_added", T.LongType()), T.StructField("batch_time", T.TimestampType())])
+    return log.one_attempt(log.read_log(spark, f"{out}/audit", schema))
+
+
 def candidate_schema(kind: str) -> T.StructType:
     if kind == "weather":
         fields = [T.StructField("station_id", T.StringType()), T.StructField("date", T.DateType())] + \

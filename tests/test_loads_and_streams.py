@@ -60,6 +60,8 @@ def test_stream_equals_batch_after_restart_and_late_file(spark):
     stream.stream_load(spark, landing_dir, base, out, "weather", max_files_per_trigger=1)
     got = {(r.station_id, r.date): r.max_temp for r in stream.appended_rows(spark, out, "weather").collect()}
     assert got == {("S", dt.date(2000, 1, 1)): 1.0}
+    audit = sorted((r.lines_read, r.lines_rejected, r.rows_added) for r in stream.batch_audit(spark, out).collect())
+    assert audit == [(2, 0, 1), (2, 1, 0)]
     # A third run over the same files processes nothing new.
     stream.stream_load(spark, landing_dir, base, out, "weather", max_files_per_trigger=1)
     assert stream.appended_rows(spark, out, "weather").count() == 1
