@@ -22,6 +22,7 @@ from agroclimate.operators import merge
 from agroclimate.operators.dedup import LINE_ORDER, keep_first
 from agroclimate.plans import incoming
 from agroclimate.session import run_dir, run_timestamp
+from agroclimate.sinks import files
 from agroclimate.sinks import tables as T
 from agroclimate.sources import landing, tables
 
@@ -62,6 +63,20 @@ def write_quarantine(parsed: DataFrame, path: str) -> dict[str, int]:
     return {"lines_read": int(got["lines_read"]), "lines_rejected": int(got["lines_rejected"])}
 
 
+def quarantine_station_lines(lines: DataFrame, path: str, station: str = "path",
+                             flat: bool = False) -> dict[str, int]:
+    """Count the distinct station lines and write the rejected ones with their reason.
+
+    The count shuffles only the two id columns; only lines that fail the
+    acceptance test are deduplicated and checked in detail.
+    """
+    src = landing.station_file_lines(lines, flat=flat)
+    lines_read = src.select(*landing.LINE_ID).distinct().count()
+    bad = landing.distinct_lines(landing.rejected_station_lines(src, station=station))
+    rejected = files.write_parquet_counted(bad.select(*QUARANTINE_COLUMNS), path)
+    return {"lines_read": lines_read, "lines_rejected": rejected}
+
+
 def load_weather(lines: DataFrame, stored: DataFrame, loads_dir: str, quarantine_dir: str,
                  now: _dt.datetime | None = None, station: str = "path", flat: bool = False) -> LoadResult:
     """Append new station-days from landing lines to a weather table.
@@ -73,8 +88,7 @@ def load_weather(lines: DataFrame, stored: DataFrame, loads_dir: str, quarantine
     now = now or started
     load_id = f"{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     rows_before = stored.count()
-    counts = write_quarantine(landing.scan_station_files(lines, station=station, flat=flat),
-                              f"{quarantine_dir}/{load_id}")
+    counts = quarantine_station_lines(lines, f"{quarantine_dir}/{load_id}", station=station, flat=flat)
     keyed = landing.accepted_station_lines(landing.spread(landing.station_file_lines(lines, flat=flat)),
                                            station=station)
     new = merge.insert_ignore(stored.select(*S.WEATHER_KEY), keyed, S.WEATHER_KEY, LINE_ORDER)

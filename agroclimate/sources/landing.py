@@ -125,6 +125,16 @@ def accepted_station_lines(lines: DataFrame, station: str = "path") -> DataFrame
                                   sid.alias("station_id"), date.alias("date"), *measures)
 
 
+def rejected_station_lines(lines: DataFrame, station: str = "path") -> DataFrame:
+    """Only the lines that fail the acceptance test, with their reject reason.
+
+    Filtering before anything else keeps later deduplication and detailed
+    checks to the (few) bad lines.
+    """
+    _, _, ok, _, _ = _station_fields(station)
+    return parse_station_lines(lines.where(~F.coalesce(ok, F.lit(False))), station=station)
+
+
 def parse_yield_lines(lines: DataFrame) -> DataFrame:
     """Typed yield rows with a ``reject_reason`` (NULL for accepted lines).
 

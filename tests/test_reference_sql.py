@@ -84,3 +84,17 @@ def test_load_outputs_match_reference_sql(spark, small_dir):
                 run_sql(small_dir, R.INGEST_YIELD))
     assert_same(loads.ingest_yield_averaged(spark, small_dir).select("year", "corn_yield").toPandas(),
                 run_sql(small_dir, R.INGEST_YIELD_AVERAGED))
+
+
+def test_load_audit_counts_match_reference_sql(spark, small_dir):
+    from agroclimate import schemas as S
+    from agroclimate.plans import loads
+    from agroclimate.session import run_dir
+    lines = spark.read.schema(S.BUCKET_LINES).parquet(f"{small_dir}/bucket_lines.parquet")
+    stored = spark.read.parquet(f"{small_dir}/wx_store.parquet").select(*S.WEATHER.fieldNames())
+    out = run_dir(spark, "test-audit")
+    result = loads.load_weather(lines, stored, f"{out}/weather", f"{out}/quarantine")
+    read, rejected = run_sql(small_dir, f"SELECT count(*), count(reject_reason) FROM ({R.STATION_LINES}) s").iloc[0]
+    appended = len(run_sql(small_dir, R.INGEST_WEATHER))
+    assert (result.lines_read, result.lines_rejected, result.rows_added) == (read, rejected, appended)
+    assert result.rows_before == len(run_sql(small_dir, "SELECT * FROM wx_store"))
