@@ -86,11 +86,11 @@ def check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that arrive on two or more distinct accepted lines, with line and file counts.
 
-    All three aggregations group by (station_id, date) plus further columns,
-    so one shuffle on that key serves them all; copies of a line collapse in
-    the first aggregation.
+    Three shrinking aggregations, each combining map-side before its shuffle:
+    copies of a line collapse first, then lines per file, then files per key,
+    so even a key repeated on a large share of all lines moves few rows.
     """
-    rows = incoming.keyed_station_rows(spark, data_dir).repartition("station_id", "date")
+    rows = incoming.keyed_station_rows(spark, data_dir)
     per_line = rows.select("station_id", "date", "file_id", "line_no").distinct()
     per_file = per_line.groupBy("station_id", "date", "file_id").agg(F.count(F.lit(1)).alias("lines"))
     return (per_file.groupBy("station_id", "date")
