@@ -115,9 +115,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], update_fie
             value = F.when(in_s, stamp).otherwise(stored)
         elif c in update_fields:
             value = F.when(in_s, incoming).otherwise(stored)
-        elif c in keys:
-            value = F.when(in_t, stored).otherwise(incoming)
         else:
+            # Keys keep their stored spelling; other columns keep their stored value.
             value = F.when(in_t, stored).otherwise(incoming)
         out.append(value.cast(target.schema[c].dataType).alias(c))
     action = F.when(in_t & in_s, F.lit(UPDATED)).when(in_s, F.lit(CREATED))
