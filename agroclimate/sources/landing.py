@@ -47,8 +47,12 @@ def spread(lines: DataFrame) -> DataFrame:
     landing table arrives in many splits and is left alone; a small one held
     in a single row group would otherwise be parsed by one task.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+    try:
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        splits = lines.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan's own splits
+        return lines
+    return lines.repartition(cores) if splits < cores else lines
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

@@ -239,3 +239,24 @@ def batch_counts(spark: SparkSession, out: str) -> DataFrame:
     schema = T.StructType([T.StructField("created", T.LongType()), T.StructField("updated", T.LongType()),
                            T.StructField("batch_time", T.TimestampType())])
     return log.one_attempt(log.read_log(spark, f"{out}/counts", schema))
+
+
+# ---------------------------------------------------------------------------
+# Compaction: fold the resolved log into a new base so readers stop resolving it.
+
+
+def compact(spark: SparkSession, base: DataFrame, resolved: DataFrame, target: str) -> DataFrame:
+    """Write base rows plus resolved stream rows as a new base table at ``target``.
+
+    ``resolved`` is :func:`appended_rows` (loads) or :func:`upserted_table`
+    (upserts). Start the next stream with the returned table as its base and a
+    new output folder; the old base and log stay untouched, so a failed
+    compaction loses nothing.
+    """
+    keys = S.WEATHER_KEY if "station_id" in resolved.columns else S.YIELD_KEY
+    if "action" in resolved.columns:
+        resolved = resolved.drop("action")
+    cols = base.columns
+    merged = base.join(resolved.select(*keys), keys, "left_anti").unionByName(resolved.select(*cols))
+    merged.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

@@ -70,3 +70,16 @@ def test_stream_equals_batch_after_restart_and_late_file(spark):
     stream.stream_upsert(spark, landing_dir, base, up, max_files_per_trigger=1)
     table = {(r.station_id, r.date): r.max_temp for r in stream.upserted_table(spark, up, base).collect()}
     assert table == {("S", dt.date(2000, 1, 1)): 9.0, ("S", dt.date(2000, 1, 2)): 8.0}
+
+
+def test_compaction_folds_the_log_into_a_new_base(spark):
+    # Made-up objects for one station.
+    folder = tempfile.mkdtemp(prefix="agro-compact-")
+    landing_dir, out = f"{folder}/landing", f"{folder}/out"
+    base = spark.createDataFrame([("S", dt.date(2000, 1, 2), 0.0, 0.0, 0.0, T0, T0)], S.WEATHER)
+    _landing(spark, landing_dir, [(1, "wx_data/S.txt", T0, 1, "20000101\t1\t1\t1"),
+                                  (1, "wx_data/S.txt", T0, 2, "20000102\t2\t2\t2")])
+    stream.stream_load(spark, landing_dir, base, out, "weather")
+    new_base = stream.compact(spark, base, stream.appended_rows(spark, out, "weather"), f"{folder}/base_v2")
+    got = sorted((str(r.date), r.max_temp) for r in new_base.collect())
+    assert got == [("2000-01-01", 1.0), ("2000-01-02", 0.0)]
