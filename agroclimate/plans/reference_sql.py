@@ -526,3 +526,27 @@ SELECT coalesce(w.station_id, s.station_id) AS station_id, coalesce(w.date, s.da
        CASE WHEN s.station_id IS NOT NULL THEN s.precipitation ELSE w.precipitation END AS precipitation
 FROM wx_store w FULL OUTER JOIN ({_LAST_LINES}) s ON w.station_id = s.station_id AND w.date = s.date
 """
+
+MISSING_VALUE_REPORT = """
+SELECT station_id, CAST(year(date) AS INTEGER) AS year, count(*) AS days,
+       count(*) FILTER (WHERE max_temp IS NULL OR isnan(max_temp) OR max_temp = -9999) AS missing_max_temp,
+       count(*) FILTER (WHERE min_temp IS NULL OR isnan(min_temp) OR min_temp = -9999) AS missing_min_temp,
+       count(*) FILTER (WHERE precipitation IS NULL OR isnan(precipitation) OR precipitation = -9999)
+         AS missing_precipitation,
+       count(*) FILTER (WHERE max_temp <> -9999 AND min_temp <> -9999 AND precipitation <> -9999
+                          AND NOT isnan(max_temp) AND NOT isnan(min_temp) AND NOT isnan(precipitation))
+         AS complete_days,
+       complete_days / count(*) AS complete_share
+FROM wx_store GROUP BY station_id, year(date)
+"""
+
+STATION_COVERAGE = """
+WITH d AS (SELECT DISTINCT station_id, date FROM wx_store),
+g AS (SELECT station_id, date,
+             date_diff('day', date, lead(date) OVER (PARTITION BY station_id ORDER BY date)) - 1 AS gap
+      FROM d)
+SELECT station_id, min(date) AS first_day, max(date) AS last_day, count(*) AS days_present,
+       CAST(date_diff('day', min(date), max(date)) + 1 - count(*) AS BIGINT) AS days_missing,
+       CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap
+FROM g GROUP BY station_id
+"""

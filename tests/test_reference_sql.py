@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from agroclimate.plans import (batches, lines, lookups, merges, publish, reference_sql as R, routing,
-                               statistics, stored)
+from agroclimate.plans import (batches, lines, lookups, merges, publish, quality, reference_sql as R,
+                               routing, statistics, stored)
 from tests.oracle import assert_same, run_sql
 
 CASES = [
@@ -59,6 +59,8 @@ CASES = [
     (lookups.list_yield, R.LIST_YIELD),
     (routing.route_by_prefix, R.ROUTE_BY_PREFIX),
     (batches.upsert_in_batches, R.UPSERT_IN_BATCHES),
+    (quality.missing_values, R.MISSING_VALUE_REPORT),
+    (quality.coverage, R.STATION_COVERAGE),
 ]
 
 
