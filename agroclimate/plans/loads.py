@@ -149,10 +149,16 @@ def weather_audit_frame(spark: SparkSession, r: LoadResult) -> DataFrame:
 # loadable table; loads, quarantine and audit go to a fresh folder of the run.
 
 
+def write_audit(spark: SparkSession, results: list[LoadResult], path: str) -> None:
+    """Keep the audit rows of a job beside its output."""
+    audit_frame(spark, results).coalesce(1).write.mode("errorifexists").parquet(path)
+
+
 def _weather_load(spark: SparkSession, data_dir: str, **kw) -> LoadResult:
     out = run_dir(spark, "weather-load")
     stored = tables.read_weather(spark, data_dir).select(*S.WEATHER.fieldNames())
     result = load_weather(tables.read_lines(spark, data_dir), stored, f"{out}/weather", f"{out}/quarantine", **kw)
+    write_audit(spark, [result], f"{out}/audit")
     result.extra["run_dir"] = out
     return result
 
@@ -174,7 +180,9 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _yield_load(spark: SparkSession, data_dir: str, out: str, **kw) -> LoadResult:
     stored = tables.read_crop(spark, data_dir).select(*S.CROP_YIELD.fieldNames())
-    return load_yield(tables.read_lines(spark, data_dir), stored, f"{out}/crop_yield", f"{out}/quarantine", **kw)
+    result = load_yield(tables.read_lines(spark, data_dir), stored, f"{out}/crop_yield", f"{out}/quarantine", **kw)
+    write_audit(spark, [result], f"{out}/audit/crop_yield")
+    return result
 
 
 def ingest_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,6 +201,7 @@ def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     crop = _yield_load(spark, data_dir, out)
     stored = tables.read_weather(spark, data_dir).select(*S.WEATHER.fieldNames())
     weather = load_weather(tables.read_lines(spark, data_dir), stored, f"{out}/weather", f"{out}/quarantine")
+    write_audit(spark, [weather], f"{out}/audit/weather")
     return audit_frame(spark, [crop, weather])
 
 
