@@ -26,7 +26,7 @@ from agroclimate.operators.ordering import with_positions
 from agroclimate.plans import incoming
 from agroclimate.session import run_dir
 from agroclimate.sinks import files
-from agroclimate.sources import landing, tables
+from agroclimate.sources import tables
 
 BATCH_SIZE = 100
 
@@ -71,7 +71,7 @@ def replay_batches(stored: DataFrame, rows: DataFrame, batch_size: int = BATCH_S
 
 def upsert_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather table after replaying the ordered 100-row batch upsert of all accepted lines."""
-    rows = landing.accepted(incoming.station_lines(spark, data_dir))
+    rows = incoming.distinct_accepted_rows(spark, data_dir)
     stored = tables.read_weather(spark, data_dir).select(*S.WEATHER_PUBLIC)
     table, counts = replay_batches(stored, rows)
     files.write_parquet(counts, f"{run_dir(spark, 'batch-upsert')}/batch_counts")

@@ -123,7 +123,7 @@ def mean_yield_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted incoming lines whose station-day is not stored yet (all of them per new key)."""
-    rows = landing.accepted(incoming.station_lines(spark, data_dir))
+    rows = incoming.distinct_accepted_rows(spark, data_dir)
     return merge.find_new_rows(rows, tables.read_weather(spark, data_dir), S.WEATHER_KEY).select(
         "file_id", "line_no", "station_id", "date", *S.MEASURES)
 
@@ -137,5 +137,5 @@ def match_existing(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored daily rows and incoming parsed rows together, every duplicate kept."""
     stored = tables.read_weather(spark, data_dir).select(F.lit("stored").alias("source"), *S.WEATHER_PUBLIC)
-    rows = landing.accepted(incoming.station_lines(spark, data_dir))
+    rows = incoming.distinct_accepted_rows(spark, data_dir)
     return stored.unionByName(rows.select(F.lit("incoming").alias("source"), *S.WEATHER_PUBLIC))
