@@ -100,3 +100,20 @@ def test_load_audit_counts_match_reference_sql(spark, small_dir):
     appended = len(run_sql(small_dir, R.INGEST_WEATHER))
     assert (result.lines_read, result.lines_rejected, result.rows_added) == (read, rejected, appended)
     assert result.rows_before == len(run_sql(small_dir, "SELECT * FROM wx_store"))
+
+
+def test_process_arrivals_loads_only_announced_objects(spark, small_dir):
+    from agroclimate.plans import routing
+    audit = {r.table_name: r for r in routing.process_arrivals(spark, small_dir).collect()}
+    announced = "SELECT file_id FROM arrivals WHERE starts_with(event_name, 'ObjectCreated:')"
+    new_keys = run_sql(small_dir, f"""
+        SELECT count(DISTINCT (station_id, date)) FROM ({R.STATION_LINES}) s
+        WHERE reject_reason IS NULL AND file_id IN ({announced})
+          AND NOT EXISTS (SELECT 1 FROM wx_store w WHERE w.station_id = s.station_id AND w.date = s.date)""")
+    new_years = run_sql(small_dir, f"""
+        SELECT count(DISTINCT year) FROM ({R.YIELD_LINES}) y
+        WHERE reject_reason IS NULL AND file_id IN ({announced})
+          AND NOT EXISTS (SELECT 1 FROM crop_store c WHERE c.year = y.year)""")
+    assert audit["weather"].rows_added == new_keys.iloc[0, 0]
+    assert audit["crop_yield"].rows_added == new_years.iloc[0, 0]
+    assert audit["crop_yield"].ended_at <= audit["weather"].started_at <= audit["weather_stats"].started_at
