@@ -33,6 +33,20 @@ def find_new_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     return source.join(target.select(*keys), list(keys), "left_anti")
 
 
+def new_rows_of_increment(increment: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of a stored increment whose key the target lacks.
+
+    ``increment`` should be materialized (its size then comes from its files).
+    The target is narrowed to the keys the increment hits with a semi-join
+    whose build side is the increment, so a small increment is probed by
+    broadcast and the stored table is never shuffled; the anti-join then runs
+    between two frames of the increment's size.
+    """
+    keys = list(keys)
+    hits = target.select(*keys).join(increment.select(*keys), keys, "left_semi")
+    return increment.join(hits, keys, "left_anti")
+
+
 def match_existing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows whose key arrives in the source, each once."""
     return target.join(source.select(*keys), list(keys), "left_semi")

@@ -21,7 +21,7 @@ from agroclimate import schemas as S
 from agroclimate.operators import merge
 from agroclimate.operators.dedup import LINE_ORDER, keep_first
 from agroclimate.plans import incoming
-from agroclimate.session import run_dir, run_timestamp
+from agroclimate.session import materialize, run_dir, run_timestamp
 from agroclimate.sinks import files
 from agroclimate.sinks import tables as T
 from agroclimate.sources import landing, tables
@@ -91,10 +91,16 @@ def load_weather(lines: DataFrame, stored: DataFrame, loads_dir: str, quarantine
     counts = quarantine_station_lines(lines, f"{quarantine_dir}/{load_id}", station=station, flat=flat)
     keyed = landing.accepted_station_lines(landing.spread(landing.station_file_lines(lines, flat=flat)),
                                            station=station)
-    new = merge.insert_ignore(stored.select(*S.WEATHER_KEY), keyed, S.WEATHER_KEY, LINE_ORDER)
+    # The increment (first line per key) is written once: the stored table is
+    # probed with it, and later steps read it instead of parsing again.
+    increment = materialize(keep_first(keyed, S.WEATHER_KEY, LINE_ORDER).select(*S.WEATHER_PUBLIC),
+                            "weather-increment")
+    new = merge.new_rows_of_increment(increment, stored, S.WEATHER_KEY)
     appended, added = T.append_load(incoming.with_audit(new.select(*S.WEATHER_PUBLIC), now), loads_dir, load_id)
-    return LoadResult("weather", appended, rows_before, added, counts["lines_read"], counts["lines_rejected"],
-                      started, run_timestamp())
+    result = LoadResult("weather", appended, rows_before, added, counts["lines_read"], counts["lines_rejected"],
+                        started, run_timestamp())
+    result.extra["increment"] = increment
+    return result
 
 
 def yield_rows_to_append(stored: DataFrame, parsed: DataFrame, on_duplicate: str = "first") -> DataFrame:

@@ -107,6 +107,6 @@ def incremental_stats_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     result = loads._weather_load(spark, data_dir)
     stored = tables.read_weather(spark, data_dir).select(*S.WEATHER_PUBLIC)
     weather = stored.unionByName(result.appended.select(*S.WEATHER_PUBLIC))
-    touched = _station_rows(spark, data_dir).select("station_id", F.year("date").alias("year")).distinct()
+    touched = result.extra["increment"].select("station_id", F.year("date").alias("year")).distinct()
     merged = refresh_touched_stats(weather, touched, tables.read_stats(spark, data_dir), result.ended_at)
     return _write_stats(spark, merged, "incremental-stats")

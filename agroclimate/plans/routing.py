@@ -49,7 +49,6 @@ def process_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     from agroclimate.plans import loads, merges
     from agroclimate.session import run_dir, run_timestamp
     from agroclimate.sinks import files
-    from agroclimate.sources import landing
 
     out = run_dir(spark, "arrivals")
     routes = route_arrivals(tables.read_arrivals(spark, data_dir))
@@ -63,8 +62,7 @@ def process_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     started = run_timestamp()
     current = stored.select(*S.WEATHER_PUBLIC).unionByName(weather.appended.select(*S.WEATHER_PUBLIC))
-    touched = (landing.accepted_station_lines(landing.station_file_lines(weather_lines))
-               .select("station_id", F.year("date").alias("year")).distinct())
+    touched = weather.extra["increment"].select("station_id", F.year("date").alias("year")).distinct()
     stored_stats = tables.read_stats(spark, data_dir)
     merged = merges.refresh_touched_stats(current, touched, stored_stats, started)
     written = files.write_parquet(merged, f"{out}/weather_stats")
