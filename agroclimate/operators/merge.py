@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agroclimate.operators.dedup import LINE_ORDER, keep_first, keep_last
+from agroclimate.operators.sizing import fits_broadcast
 
 CREATED = "created"
 UPDATED = "updated"
@@ -112,6 +113,14 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], update_fie
         n = F.count(F.lit(1)).over(Window.partitionBy(*match))
         tgt = tgt.withColumn(match[0], F.when(
             n > 1, F.raise_error(F.lit("stored rows share a case-insensitive key"))).otherwise(F.col(match[0])))
+    untouched = None
+    if not case_insensitive and fits_broadcast(src):
+        # A small source: stored rows it does not touch pass through a broadcast
+        # anti-join untouched, and only the touched ones meet the source in the
+        # merge join, so the stored table is never shuffled.
+        src_keys = F.broadcast(src.select(*match))
+        untouched = tgt.join(src_keys, match, "left_anti").select(*columns, F.lit(None).cast("string").alias("action"))
+        tgt = tgt.join(src_keys, match, "left_semi")
     t = tgt.select(*[F.col(c).alias(f"_t_{c}") for c in columns], *match, F.lit(True).alias("_in_t"))
     s = src.select(*[F.col(c).alias(f"_s_{c}") for c in columns if c in src.columns], *match,
                    F.lit(True).alias("_in_s"))
@@ -134,7 +143,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], update_fie
             value = F.when(in_t, stored).otherwise(incoming)
         out.append(value.cast(target.schema[c].dataType).alias(c))
     action = F.when(in_t & in_s, F.lit(UPDATED)).when(in_s, F.lit(CREATED))
-    return j.select(*out, action.alias("action"))
+    merged = j.select(*out, action.alias("action"))
+    return merged if untouched is None else untouched.unionByName(merged)
 
 
 def change_counts(merged: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agroclimate.operators.sizing import estimated_bytes
 from agroclimate.session import materialize
 
 # monotonically_increasing_id() keeps the partition id above bit 33.
@@ -39,9 +40,8 @@ def range_count(df: DataFrame) -> int:
     floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
     advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "67108864b")
     target = int(advisory.rstrip("bB")) if advisory.rstrip("bB").isdigit() else 64 << 20
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    except Exception:  # plans without statistics keep the configured parallelism
+    size = estimated_bytes(df)
+    if size is None:
         return floor
     return max(floor, min(-(-size // target), 1 << 20))
 

@@ -227,3 +227,29 @@ def test_filter_optional_ignores_empty_parameters(spark):
     assert filters.filter_optional(w, {"station_id": "", "date": None}).count() == 2
     assert filters.filter_optional(w, {"station_id": "B", "date": ""}).count() == 1
     assert filters.filter_optional(w, {"station_id": "b"}).count() == 0
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_upsert_shuffle_plan_gives_the_same_table(kv, no_broadcast):
+    target, source = kv
+    merged = merge.upsert(target, source, ["key"], ["value"], ["seq"])
+    assert "BroadcastExchange" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert table(merged) == [("B", 20.0, "new"), ("a", None, "old"), ("b", 2.0, "old"), ("c", 31.0, "new")]
+    assert {r.action: r.keys for r in merge.change_counts(merged).collect()} == {"created": 2, "updated": 1}
+
+
+def test_upsert_small_source_does_not_shuffle_the_target(kv):
+    from agroclimate.session import materialize
+    target, source = kv
+    merged = merge.upsert(materialize(target, "test-target"), materialize(source, "test-source"),
+                          ["key"], ["value"], ["seq"])
+    assert "BroadcastExchange" in merged._jdf.queryExecution().executedPlan().toString()
+    assert table(merged) == [("B", 20.0, "new"), ("a", None, "old"), ("b", 2.0, "old"), ("c", 31.0, "new")]
+    assert {r.action: r.keys for r in merge.change_counts(merged).collect()} == {"created": 2, "updated": 1}
