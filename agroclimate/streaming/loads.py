@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agroclimate import schemas as S
-from agroclimate.operators import stats
+from agroclimate.operators import merge, stats
 from agroclimate.operators.dedup import LINE_ORDER, keep_first, keep_last
 from agroclimate.session import run_timestamp
 from agroclimate.sources import files, landing
@@ -53,6 +53,18 @@ def run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], N
            .trigger(availableNow=True).start().awaitTermination())
 
 
+def _sized(df: DataFrame) -> DataFrame:
+    """Cache a batch-sized frame and fill it, so the planner knows its real size.
+
+    Frames built from a micro-batch carry no size estimate; once cached, a
+    small one is broadcast into joins with the stored tables, which are then
+    scanned but never shuffled.
+    """
+    df = df.persist()
+    df.count()
+    return df
+
+
 def _ordered(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     return rows.select(*keys, *values, *[F.col(c).alias(f"_{c}") for c in LINE_ORDER])
 
@@ -66,6 +78,7 @@ def _load_batch(batch: DataFrame, batch_id: int, out: str, base_keys: DataFrame,
     if log.committed(spark, f"{out}/audit", batch_id):
         return
     now = run_timestamp()
+    stamp = F.lit(now).cast("timestamp")
     lines = landing.distinct_lines(batch)
     if kind == "weather":
         parsed = landing.parse_station_lines(landing.station_file_lines(lines))
@@ -74,23 +87,22 @@ def _load_batch(batch: DataFrame, batch_id: int, out: str, base_keys: DataFrame,
         parsed = landing.parse_yield_lines(landing.yield_file_lines(lines))
         keys, values = S.YIELD_KEY, ["corn_yield"]
     parsed = parsed.persist()
+    first = _sized(_ordered(keep_first(landing.accepted(parsed), keys, LINE_ORDER), keys, values))
     try:
-        ok = landing.accepted(parsed)
-        first = keep_first(ok, keys, LINE_ORDER)
-        candidates = _ordered(first, keys, values).join(base_keys, keys, "left_anti")
-        stamp = F.lit(now).cast("timestamp")
+        candidates = merge.new_rows_of_increment(first, base_keys, keys)
         log.write_batch(candidates.select("*", stamp.alias("batch_time")), f"{out}/candidates", batch_id)
         log.write_batch(landing.rejected(parsed).select(*QUARANTINE), f"{out}/quarantine", batch_id)
         # Keys this batch added: candidates whose key no earlier batch had appended.
         written = log.read_log(spark, f"{out}/candidates", candidate_schema(kind))
         mine = written.where(F.col("batch") == F.lit(batch_id)).select(*keys).distinct()
         earlier = written.where(F.col("batch") < F.lit(batch_id)).select(*keys)
-        added = mine.join(earlier, keys, "left_anti").agg(F.count(F.lit(1))).scalar()
+        added = merge.new_rows_of_increment(mine, earlier, keys).agg(F.count(F.lit(1))).scalar()
         counts = parsed.agg(F.count(F.lit(1)).alias("lines_read"),
                             F.count_if(F.col("reject_reason").isNotNull()).alias("lines_rejected"),
                             added.alias("rows_added"), stamp.alias("batch_time"))
         log.write_batch(counts, f"{out}/audit", batch_id)
     finally:
+        first.unpersist()
         parsed.unpersist()
 
 
@@ -153,14 +165,17 @@ def refresh_stats_batch(batch: DataFrame, batch_id: int, out: str, base_weather:
     if log.committed(spark, f"{out}/stats_updates", batch_id):
         return
     now = run_timestamp()
-    touched = (landing.accepted_station_lines(landing.station_file_lines(batch))
-               .select("station_id", F.year("date").alias("year")).distinct())
-    weather = base_weather.select(*S.WEATHER_PUBLIC).unionByName(
-        appended_rows(spark, out, "weather").select(*S.WEATHER_PUBLIC))
-    days = weather.withColumn("year", F.year("date")).join(touched, S.STATS_KEY, "left_semi").drop("year")
-    fresh = stats.yearly_stats(days, missing="listwise")
-    log.write_batch(fresh.select("*", F.lit(now).cast("timestamp").alias("batch_time")),
-                    f"{out}/stats_updates", batch_id)
+    touched = _sized(landing.accepted_station_lines(landing.station_file_lines(batch))
+                     .select("station_id", F.year("date").alias("year")).distinct())
+    try:
+        weather = base_weather.select(*S.WEATHER_PUBLIC).unionByName(
+            appended_rows(spark, out, "weather").select(*S.WEATHER_PUBLIC))
+        days = weather.withColumn("year", F.year("date")).join(touched, S.STATS_KEY, "left_semi").drop("year")
+        fresh = stats.yearly_stats(days, missing="listwise")
+        log.write_batch(fresh.select("*", F.lit(now).cast("timestamp").alias("batch_time")),
+                        f"{out}/stats_updates", batch_id)
+    finally:
+        touched.unpersist()
 
 
 def stats_table(spark: SparkSession, out: str, base_stats: DataFrame) -> DataFrame:
@@ -191,14 +206,16 @@ def _upsert_batch(batch: DataFrame, batch_id: int, out: str, base_keys: DataFram
         return
     now = run_timestamp()
     ok = landing.accepted_station_lines(landing.station_file_lines(batch))
-    last = _ordered(keep_last(ok, S.WEATHER_KEY, LINE_ORDER), S.WEATHER_KEY, S.MEASURES)
-    last = last.persist()
+    last = _sized(_ordered(keep_last(ok, S.WEATHER_KEY, LINE_ORDER), S.WEATHER_KEY, S.MEASURES))
     try:
         log.write_batch(last.select("*", F.lit(now).cast("timestamp").alias("batch_time")),
                         f"{out}/candidates", batch_id)
         earlier = log.read_log(spark, f"{out}/candidates", candidate_schema("weather")) \
             .where(F.col("batch") < F.lit(batch_id)).select(*S.WEATHER_KEY)
-        known = base_keys.unionByName(earlier).distinct().select(*S.WEATHER_KEY, F.lit(True).alias("_known"))
+        batch_keys = last.select(*S.WEATHER_KEY)
+        hits = (base_keys.join(batch_keys, S.WEATHER_KEY, "left_semi")
+                .unionByName(earlier.join(batch_keys, S.WEATHER_KEY, "left_semi")))
+        known = hits.distinct().select(*S.WEATHER_KEY, F.lit(True).alias("_known"))
         flagged = last.join(known, S.WEATHER_KEY, "left")
         counts = flagged.agg(F.count_if(F.col("_known").isNull()).alias("created"),
                              F.count_if(F.col("_known").isNotNull()).alias("updated"),
