@@ -20,13 +20,23 @@ def filter_optional(df: DataFrame, params: Mapping[str, object]) -> DataFrame:
         if value is None or value == "":
             continue
         out = out.where(F.col(name) == F.lit(value).cast(df.schema[name].dataType))
+        if name == "date" and "year" in df.columns and "year" not in params:
+            # A date also names its year partition.
+            out = out.where(F.col("year") == F.year(F.lit(value).cast("date")))
     return out
 
 
 def filter_station_year(df: DataFrame, station_id: str, year: int) -> DataFrame:
-    """One station's days within one calendar year, as a date range the reader can prune on."""
-    return df.where((F.col("station_id") == F.lit(station_id))
-                    & F.col("date").between(F.lit(_dt.date(year, 1, 1)), F.lit(_dt.date(year, 12, 31))))
+    """One station's days within one calendar year, as a date range the reader can prune on.
+
+    On a table partitioned by ``year`` the year itself is also compared, so
+    only that year's folder is listed and read.
+    """
+    cond = ((F.col("station_id") == F.lit(station_id))
+            & F.col("date").between(F.lit(_dt.date(year, 1, 1)), F.lit(_dt.date(year, 12, 31))))
+    if "year" in df.columns:
+        cond = cond & (F.col("year") == F.lit(year))
+    return df.where(cond)
 
 
 def get_by_key(df: DataFrame, key: Mapping[str, object], columns: Sequence[str]) -> DataFrame:

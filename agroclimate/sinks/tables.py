@@ -75,3 +75,21 @@ def replace_rows(df: DataFrame, name: str) -> None:
     """Replace every row of a catalog table, keeping its definition (columns, key, location)."""
     table_cols = df.sparkSession.table(name).columns
     df.select(*table_cols).write.insertInto(name, overwrite=True)
+
+
+def write_weather_layout(df: DataFrame, path: str, files_per_year: int | None = None) -> DataFrame:
+    """Write daily weather rows partitioned by year and sorted by key within each file.
+
+    Lookups by date or station-year then read one year's folder, and the
+    Parquet min/max statistics of the sorted files let a station filter skip
+    row groups. Rows are range-partitioned on (year, station_id, date) before
+    the write, so a busy year or station is split over several files rather
+    than landing in one task. Returns the table as stored (with ``year``).
+    """
+    spark = df.sparkSession
+    n = files_per_year or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with_year = df.withColumn("year", F.year("date"))
+    (with_year.repartitionByRange(n, "year", "station_id", "date")
+              .sortWithinPartitions("year", "station_id", "date")
+              .write.mode("errorifexists").partitionBy("year").parquet(path))
+    return spark.read.parquet(path)

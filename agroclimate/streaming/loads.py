@@ -28,6 +28,7 @@ from agroclimate import schemas as S
 from agroclimate.operators import merge, stats
 from agroclimate.operators.dedup import LINE_ORDER, keep_first, keep_last
 from agroclimate.session import run_timestamp
+from agroclimate.sinks.tables import write_weather_layout
 from agroclimate.sources import files, landing
 from agroclimate.streaming import log
 
@@ -270,10 +271,13 @@ def compact(spark: SparkSession, base: DataFrame, resolved: DataFrame, target: s
     new output folder; the old base and log stay untouched, so a failed
     compaction loses nothing.
     """
-    keys = S.WEATHER_KEY if "station_id" in resolved.columns else S.YIELD_KEY
+    weather = "station_id" in resolved.columns
+    keys = S.WEATHER_KEY if weather else S.YIELD_KEY
     if "action" in resolved.columns:
         resolved = resolved.drop("action")
-    cols = base.columns
-    merged = base.join(resolved.select(*keys), keys, "left_anti").unionByName(resolved.select(*cols))
+    cols = [c for c in base.columns if c != "year"]
+    merged = base.select(*cols).join(resolved.select(*keys), keys, "left_anti").unionByName(resolved.select(*cols))
+    if weather:
+        return write_weather_layout(merged, target).select(*cols)
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

@@ -35,3 +35,19 @@ def test_flagship_has_no_unpartitioned_window(spark, small_dir):
 def test_grid_uses_no_join(spark, small_dir):
     text = plan(statistics.station_year_grid(spark, small_dir))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_year_layout_prunes_station_year_and_date_lookups(spark, small_dir):
+    from agroclimate.operators import filters
+    from agroclimate.session import run_dir
+    from agroclimate.sinks.tables import write_weather_layout
+    import datetime as dt
+    src = stored.project_columns(spark, small_dir)
+    table = write_weather_layout(src, f"{run_dir(spark, 'test-layout')}/weather")
+    one = filters.filter_station_year(table, "USW00009412", 2022)
+    text = plan(one)
+    assert "PartitionFilters: [isnotnull(year" in text and "(year#" in text
+    assert one.count() == filters.filter_station_year(src, "USW00009412", 2022).count()
+    by_date = filters.filter_optional(table, {"date": dt.date(2020, 5, 1)})
+    assert "PartitionFilters: [isnotnull(year" in plan(by_date)
+    assert by_date.count() == filters.filter_optional(src, {"date": dt.date(2020, 5, 1)}).count()
