@@ -81,7 +81,7 @@ def station_from_path(path: Column | str, suffix: str = ".txt") -> Column:
 
 
 def station_from_stem(path: Column | str) -> Column:
-    """Station id the local loader uses: the file name up to its first dot (``a.b.txt`` -> ``a``)."""
+    """Station id by the stem rule: the file name up to its first dot (``a.b.txt`` -> ``a``)."""
     return F.substring_index(file_name(path), ".", 1)
 
 

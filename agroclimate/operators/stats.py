@@ -1,7 +1,7 @@
 """Yearly per-station statistics with explicit missing-value semantics.
 
-Three ways to treat the ``-9999`` marker are offered, because the two
-historical implementations disagree:
+Three ways to treat the ``-9999`` marker are offered, because they give
+different numbers and each has users:
 
 * ``listwise`` drops a day when any of its three measures is missing (NULL and
   NaN count as missing too) and gives no row for a station-year without a
@@ -46,7 +46,7 @@ def drop_missing_rows(weather: DataFrame) -> DataFrame:
 
 
 def gated_measures(weather: DataFrame) -> DataFrame:
-    """Measures gated the local way: temperatures on ``max_temp``, precipitation on itself."""
+    """Measures gated the max-gated way: temperatures on ``max_temp``, precipitation on itself."""
     max_ok = F.col("max_temp") != F.lit(S.MISSING)
     return weather.select(
         "station_id", "date",

@@ -1,6 +1,6 @@
-"""The historical batch upsert, replayed exactly but computed in parallel.
+"""The ordered batch upsert, computed exactly but in parallel.
 
-The original upsert walks the input in order, 100 rows at a time; within a
+The batch upsert walks the input in order, 100 rows at a time; within a
 batch the last row per key wins; a stored key gets that row's temperatures
 and an absent key is created with all of its values. Its result depends only
 on each key's own rows and the batch each row falls in:

@@ -66,7 +66,7 @@ def station_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_from_stem(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station file's station as the local loader names it: the name up to its first dot."""
+    """Each station file's station by the stem rule: the name up to its first dot."""
     return _station_files(spark, data_dir).select("file_path", P.station_from_stem("file_path").alias("station_id"))
 
 

@@ -31,7 +31,7 @@ def drop_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mask_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored day with its measures gated the way the local statistics gate them."""
+    """Each stored day with its measures gated as the max-gated statistics gate them."""
     return stats.gated_measures(tables.read_weather(spark, data_dir))
 
 

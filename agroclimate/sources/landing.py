@@ -29,7 +29,7 @@ BAD_YEAR = "bad_year"
 def station_file_lines(lines: DataFrame, flat: bool = False) -> DataFrame:
     """Lines of station files: under ``wx_data/`` and ending in ``.txt``.
 
-    ``flat`` keeps only files directly in the folder, as the local loader does.
+    ``flat`` keeps only files directly in the folder.
     """
     test = (P.is_flat_data_file if flat else P.is_data_file)("file_path", S.STATION_PREFIX, S.DATA_SUFFIX)
     return lines.where(test)

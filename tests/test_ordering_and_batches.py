@@ -23,7 +23,7 @@ def test_positions_are_a_total_order_even_with_a_hot_key(spark):
 
 
 def _sequential(stored, rows, size):
-    """The original algorithm: ordered rows in batches, last per key within a batch."""
+    """The batch upsert run literally: ordered rows in batches, last per key within a batch."""
     table = {k: dict(v) for k, v in stored.items()}
     counts = []
     for start in range(0, len(rows), size):
