@@ -29,3 +29,14 @@ def fits_broadcast(df: DataFrame) -> bool:
     """True only when the estimate is known and under the broadcast threshold."""
     size = estimated_bytes(df)
     return size is not None and size <= broadcast_limit(df)
+
+
+def small_against(df: DataFrame, other: DataFrame, ratio: int = 10) -> bool:
+    """True when ``df`` fits a broadcast and is estimated at most 1/``ratio`` of ``other``.
+
+    Probing a large table with a small frame saves shuffling the large one;
+    when the two are of similar size a plain shuffle join is cheaper.
+    """
+    size, other_size = estimated_bytes(df), estimated_bytes(other)
+    return (size is not None and other_size is not None
+            and size <= broadcast_limit(df) and size * ratio <= other_size)

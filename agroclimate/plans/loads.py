@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from agroclimate import schemas as S
 from agroclimate.operators import merge
 from agroclimate.operators.dedup import LINE_ORDER, keep_first
+from agroclimate.operators.sizing import small_against
 from agroclimate.plans import incoming
 from agroclimate.session import materialize, run_dir, run_timestamp
 from agroclimate.sinks import files
@@ -91,11 +92,15 @@ def load_weather(lines: DataFrame, stored: DataFrame, loads_dir: str, quarantine
     counts = quarantine_station_lines(lines, f"{quarantine_dir}/{load_id}", station=station, flat=flat)
     keyed = landing.accepted_station_lines(landing.spread(landing.station_file_lines(lines, flat=flat)),
                                            station=station)
-    # The increment (first line per key) is written once: the stored table is
-    # probed with it, and later steps read it instead of parsing again.
-    increment = materialize(keep_first(keyed, S.WEATHER_KEY, LINE_ORDER).select(*S.WEATHER_PUBLIC),
-                            "weather-increment")
-    new = merge.new_rows_of_increment(increment, stored, S.WEATHER_KEY)
+    increment = keep_first(keyed, S.WEATHER_KEY, LINE_ORDER).select(*S.WEATHER_PUBLIC)
+    if small_against(keyed, stored):
+        # A small increment is written once: the stored table is probed with it
+        # by broadcast (never shuffled), and later steps read it instead of
+        # parsing the lines again.
+        increment = materialize(increment, "weather-increment")
+        new = merge.new_rows_of_increment(increment, stored, S.WEATHER_KEY)
+    else:
+        new = merge.find_new_rows(increment, stored, S.WEATHER_KEY)
     appended, added = T.append_load(incoming.with_audit(new.select(*S.WEATHER_PUBLIC), now), loads_dir, load_id)
     result = LoadResult("weather", appended, rows_before, added, counts["lines_read"], counts["lines_rejected"],
                         started, run_timestamp())

@@ -83,3 +83,28 @@ def test_compaction_folds_the_log_into_a_new_base(spark):
     new_base = stream.compact(spark, base, stream.appended_rows(spark, out, "weather"), f"{folder}/base_v2")
     got = sorted((str(r.date), r.max_temp) for r in new_base.collect())
     assert got == [("2000-01-01", 1.0), ("2000-01-02", 0.0)]
+
+
+def test_small_increment_probes_the_stored_table(spark, medium_dir):
+    from agroclimate.session import materialize
+    lines = spark.read.schema(S.BUCKET_LINES).parquet(f"{medium_dir}/bucket_lines.parquet")
+    one_file = lines.where(F.col("file_id") == lines.where(F.col("file_path").startswith("wx_data/2024/"))
+                           .agg(F.min("file_id")).scalar())
+    small = materialize(one_file, "test-increment-lines")
+    base = spark.read.parquet(f"{medium_dir}/wx_store.parquet").select(*S.WEATHER.fieldNames())
+    out = run_dir(spark, "test-probe")
+    probed = loads.load_weather(small, base, f"{out}/a", f"{out}/qa")
+    # The increment was written once and is read back from the shared folder.
+    assert "weather-increment" in probed.extra["increment"]._jdf.queryExecution().executedPlan().toString()
+    direct = merge_direct(spark, small, base)
+    got = probed.appended.select(*S.WEATHER_PUBLIC)
+    assert got.exceptAll(direct).count() == 0 and direct.exceptAll(got).count() == 0
+
+
+def merge_direct(spark, lines, base):
+    from agroclimate.operators import merge
+    from agroclimate.operators.dedup import LINE_ORDER, keep_first
+    from agroclimate.sources import landing
+    keyed = landing.accepted_station_lines(landing.station_file_lines(lines))
+    first = keep_first(keyed, S.WEATHER_KEY, LINE_ORDER).select(*S.WEATHER_PUBLIC)
+    return merge.find_new_rows(first, base, S.WEATHER_KEY)
