@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from agroclimate.operators.dedup import LINE_ORDER, keep_first, keep_last
 from agroclimate.operators.sizing import fits_broadcast
+from agroclimate.session import materialize
 
 CREATED = "created"
 UPDATED = "updated"
@@ -117,7 +118,9 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], update_fie
     if not case_insensitive and fits_broadcast(src):
         # A small source: stored rows it does not touch pass through a broadcast
         # anti-join untouched, and only the touched ones meet the source in the
-        # merge join, so the stored table is never shuffled.
+        # merge join, so the stored table is never shuffled. The source is used
+        # three times, so it is written once rather than recomputed.
+        src = materialize(src, "upsert-source")
         src_keys = F.broadcast(src.select(*match))
         untouched = tgt.join(src_keys, match, "left_anti").select(*columns, F.lit(None).cast("string").alias("action"))
         tgt = tgt.join(src_keys, match, "left_semi")

@@ -104,9 +104,9 @@ def refresh_touched_stats(weather: DataFrame, touched: DataFrame, stored_stats:
 
 def incremental_stats_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landing files, then refresh statistics of the station-years they touched."""
-    result = loads._weather_load(spark, data_dir)
+    result = loads._weather_load(spark, data_dir, keep_increment=True)
     stored = tables.read_weather(spark, data_dir).select(*S.WEATHER_PUBLIC)
     weather = stored.unionByName(result.appended.select(*S.WEATHER_PUBLIC))
-    touched = result.extra["increment"].select("station_id", F.year("date").alias("year")).distinct()
+    touched = result.extra["touched"]
     merged = refresh_touched_stats(weather, touched, tables.read_stats(spark, data_dir), result.ended_at)
     return _write_stats(spark, merged, "incremental-stats")

@@ -58,11 +58,11 @@ def process_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
                             f"{out}/crop_yield", f"{out}/quarantine")
     stored = tables.read_weather(spark, data_dir).select(*S.WEATHER.fieldNames())
     weather_lines = routed_lines(lines, routes, "weather")
-    weather = loads.load_weather(weather_lines, stored, f"{out}/weather", f"{out}/quarantine")
+    weather = loads.load_weather(weather_lines, stored, f"{out}/weather", f"{out}/quarantine", keep_increment=True)
 
     started = run_timestamp()
     current = stored.select(*S.WEATHER_PUBLIC).unionByName(weather.appended.select(*S.WEATHER_PUBLIC))
-    touched = weather.extra["increment"].select("station_id", F.year("date").alias("year")).distinct()
+    touched = weather.extra["touched"]
     stored_stats = tables.read_stats(spark, data_dir)
     merged = merges.refresh_touched_stats(current, touched, stored_stats, started)
     written = files.write_parquet(merged, f"{out}/weather_stats")
