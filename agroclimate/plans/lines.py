@@ -77,9 +77,15 @@ def quarantine(station: DataFrame, yields: DataFrame) -> DataFrame:
 
 
 def check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the quarantine of rejected station and yield lines and return it as written."""
+    """Write the quarantine of rejected station and yield lines and return it as written.
+
+    Station lines are filtered by the acceptance test before deduplication,
+    so only the rejected ones are shuffled.
+    """
     out = f"{run_dir(spark, 'quarantine')}/quarantine"
-    q = quarantine(incoming.station_lines(spark, data_dir), incoming.yield_lines(spark, data_dir))
+    lines = tables.read_lines(spark, data_dir)
+    bad_station = landing.distinct_lines(landing.rejected_station_lines(landing.station_file_lines(lines)))
+    q = quarantine(bad_station, incoming.yield_lines(spark, data_dir))
     return files.write_parquet(q, out)
 
 
