@@ -29,8 +29,8 @@ def keyed_station_rows(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 
 def distinct_accepted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted station lines, one row per distinct line, parsed by the cheap acceptance test."""
-    lines = landing.distinct_lines(landing.station_file_lines(tables.read_lines(spark, data_dir)))
-    return landing.accepted_station_lines(lines)
+    lines = landing.station_file_lines(tables.read_lines(spark, data_dir))
+    return landing.distinct_lines(landing.accepted_station_lines(lines))
 
 
 def weather_rows_to_append(stored: DataFrame, rows: DataFrame) -> DataFrame:
