@@ -130,7 +130,8 @@ def appended_rows(spark: SparkSession, out: str, kind: str) -> DataFrame:
     """The rows the stream appended so far: per key the winning candidate, with its batch's time."""
     keys, values = (S.WEATHER_KEY, S.MEASURES) if kind == "weather" else (S.YIELD_KEY, ["corn_yield"])
     cands = log.read_log(spark, f"{out}/candidates", candidate_schema(kind))
-    win = keep_first(cands, keys, ORDER)
+    # A replayed batch can leave two identical attempts; the earlier one wins.
+    win = keep_first(cands, keys, ORDER + ["batch_time"])
     return win.select(*keys, *values, F.col("batch_time").alias("created_timestamp"),
                       F.col("batch_time").alias("updated_timestamp"))
 
