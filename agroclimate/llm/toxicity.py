@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agroclimate.llm.words import ALPHANUMERIC, mixed, split_words, text_blocks
+from agroclimate.llm.words import ALPHANUMERIC, distinct, mixed, split_words, text_blocks
 from agroclimate.sources.tables import read_table
 
 HASH_BITS = 20
@@ -71,7 +71,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
         rows = []
         for batch in text_blocks(batches):
             owner, feature = features(batch.column("text"))
-            both = np.unique((owner << HASH_BITS) | feature)
+            both = distinct((owner << HASH_BITS) | feature)
             edges = np.searchsorted(both, np.arange(batch.num_rows + 1) << HASH_BITS)
             rows += [(np.append(both[a:b] & ((1 << HASH_BITS) - 1), BIAS).astype(np.int32), label, order)
                      for a, b, label, order in zip(edges[:-1], edges[1:], batch.column("toxic").to_pylist(),
@@ -108,7 +108,7 @@ def score(docs: DataFrame, weights: np.ndarray, *carry: str) -> DataFrame:
         for batch in text_blocks(batches):
             owner, feature = features(batch.column("text"))
             told = table[feature] != 0
-            both = np.unique((owner[told] << HASH_BITS) | feature[told])
+            both = distinct((owner[told] << HASH_BITS) | feature[told])
             total = np.bincount(both >> HASH_BITS, table[both & ((1 << HASH_BITS) - 1)], batch.num_rows) + table[BIAS]
             yield pa.record_batch([*(batch.column(c) for c in carry), pa.array(1 / (1 + np.exp(-total)))], [*carry, "score"])
 

@@ -31,6 +31,23 @@ def mixed(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(32))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order, by one sort."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
+def summed(keys: np.ndarray, counts: np.ndarray, *told: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The different keys in ascending order, the sum of the counts of each, and what else each key tells."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    sums = np.add.reduceat(counts[order], new) if len(keys) else counts
+    return keys[new], sums, *(x[order[new]] for x in told)
+
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_VALUES = mixed(np.array([ord(chr(b).lower()) if b < 128 else b for b in range(256)], np.uint64) + _BASE)
