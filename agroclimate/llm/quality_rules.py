@@ -201,13 +201,13 @@ def learn_rules(labelled: DataFrame) -> list[Rule]:
     return rules
 
 
-def rate_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def rate_documents(docs: DataFrame, labels: DataFrame, *carry: str) -> DataFrame:
     """Statistics and verdict of every row of ``docs`` (doc_id, text): kept if neither fixed nor learned rules reject it.
 
     ``labels`` holds doc_id and quality (1 good, 0 bad); rows without either have no effect. Repeated
     rows are rated alike; no documents, no rows.
     """
-    rated = materialize(statistics(docs.select("doc_id", "text"), "doc_id"), "quality-statistics")
+    rated = materialize(statistics(docs, "doc_id", *carry), "quality-statistics")
     failed = rated.withColumn("base_failed", base_failed())
     rules = learn_rules(failed.where("not base_failed").join(labels.select("doc_id", "quality"), "doc_id"))
     return failed.withColumn("kept", ~F.col("base_failed") & verdict(rules))
@@ -215,11 +215,9 @@ def rate_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the fixed rules and the rules learned from ``labels`` keep, columns unchanged."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    marked = labels.select("doc_id", "quality")
-    learning = materialize(statistics(docs.select("doc_id", "text"), "doc_id").join(marked, "doc_id"), "quality-statistics")
-    rules = learn_rules(learning.where(~base_failed()))
-    return statistics(rows, "row").where(~base_failed() & verdict(rules)).select("row.*")
+    key = F.xxhash64("doc_id", "text").alias("_key")
+    rated = rate_documents(docs.select("doc_id", "text", key), labels, "_key")
+    return docs.select("*", key).join(rated.where("not kept").select("_key").distinct(), "_key", "left_anti").drop("_key")
 
 
 def rated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
