@@ -1,8 +1,8 @@
 """Token ids in Arrow files of equal-length sequences.
 
-A file holds record batches with two fixed-size-list columns: ``ids`` (16 bits wide if the vocabulary
-allows it) and ``mask`` (0: padding, 1: token, 2: last token of a document). Sequence k of a batch starts at
-k times the length, so a reader that maps the file gets any sequence without copying or parsing. Documents
+A file holds record batches with three fixed-size-list columns: ``ids`` (16 bits wide if the vocabulary
+allows it) and, a bit each, ``mask`` (false: padding) and ``ends`` (true: last token of a document).
+Sequence k of a batch starts at k times the length, so a reader that maps the file gets any sequence without copying or parsing. Documents
 follow one another without gaps; only the last sequence of a file is padded. A second Arrow file
 beside it names the documents in the same order.
 """
@@ -80,9 +80,9 @@ class SequenceWriter:
     def __init__(self, folder: str, name: str, width: type, length: int):
         self.files, path = fs.FileSystem.from_uri(folder)
         self.files.create_dir(path)
-        self.length, self.ids, self.mask, self.held, self.tokens = length, [], [], 0, 0
+        self.length, self.ids, self.ends, self.held, self.tokens = length, [], [], 0, 0
         self.width = width
-        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(width), length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(width), length)), *((name, pa.list_(pa.bool_(), length)) for name in ("mask", "ends"))])
         self.sinks = [self.files.open_output_stream(f"{path}/{name}{kind}") for kind in (".arrow", ".documents.arrow")]
         self.names = pa.schema([("doc_id", pa.int64())])
         self.sequences, self.documents = pa.ipc.new_file(self.sinks[0], self.schema), pa.ipc.new_file(self.sinks[1], self.names)
@@ -90,29 +90,28 @@ class SequenceWriter:
     def add(self, doc_ids: pa.Array, documents: list[np.ndarray], end_id: int) -> None:
         self.documents.write_batch(pa.record_batch([doc_ids], schema=self.names))
         for own in documents:
-            mask = np.ones(len(own) + 1, np.uint8)
-            mask[-1] = 2
             self.ids += [own, np.array([end_id], self.width)]
-            self.mask.append(mask)
-            self.held += len(mask)
-            self.tokens += len(mask)
+            self.ends += [np.zeros(len(own), bool), np.ones(1, bool)]
+            self.held += len(own) + 1
+            self.tokens += len(own) + 1
         if self.held >= self.length * SEQUENCES_PER_BATCH:
             self._write(self.held // self.length)
 
     def _write(self, sequences: int) -> None:
-        ids, mask = np.concatenate(self.ids), np.concatenate(self.mask)
+        ids, ends = np.concatenate(self.ids), np.concatenate(self.ends)
+        mask = np.arange(len(ids)) < self.held
         for at in range(0, sequences, SEQUENCES_PER_BATCH):
             cut = slice(at * self.length, min(sequences, at + SEQUENCES_PER_BATCH) * self.length)
-            columns = [pa.FixedSizeListArray.from_arrays(pa.array(x[cut]), self.length) for x in (ids, mask)]
+            columns = [pa.FixedSizeListArray.from_arrays(pa.array(x[cut]), self.length) for x in (ids, mask, ends)]
             self.sequences.write_batch(pa.record_batch(columns, schema=self.schema))
-        self.ids, self.mask = [ids[sequences * self.length:]], [mask[sequences * self.length:]]
+        self.ids, self.ends = [ids[sequences * self.length:]], [ends[sequences * self.length:]]
         self.held = len(self.ids[0])
 
     def close(self) -> None:
         if self.held:
             padding = -self.held % self.length
             self.ids.append(np.zeros(padding, self.width))
-            self.mask.append(np.zeros(padding, np.uint8))
+            self.ends.append(np.zeros(padding, bool))
             self._write((self.held + padding) // self.length)
         for x in (self.sequences, self.documents, *self.sinks):
             x.close()
@@ -169,12 +168,12 @@ def _documents(file: pa.ipc.RecordBatchFileReader) -> Iterator[tuple[int, int]]:
     """Length and checksum of each document; one that spans batches is summed up piece by piece."""
     size = checksum = 0
     for i in range(file.num_record_batches):
-        ids, mask = (column.values.to_numpy() for column in file.get_batch(i).columns)
+        ids, mask, ends = (column.values.to_numpy(zero_copy_only=False) for column in file.get_batch(i).columns)
         ids, at = ids.astype("<u4"), 0
-        for end in (np.flatnonzero(mask == 2) + 1).tolist():
+        for end in (np.flatnonzero(ends) + 1).tolist():
             yield size + end - at, zlib.crc32(ids[at:end], checksum)
             size, checksum, at = 0, 0, end
-        rest = ids[at:][mask[at:] > 0]
+        rest = ids[at:][mask[at:]]
         size, checksum = size + len(rest), zlib.crc32(rest, checksum)
 
 
