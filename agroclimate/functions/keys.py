@@ -9,8 +9,11 @@ from agroclimate.functions import parsing as P
 
 
 def station_key(c: Column | str) -> Column:
-    """Station id lower-cased, spaces kept; NULL stays NULL."""
-    return F.lower(F.col(c) if isinstance(c, str) else c)
+    """Station id in Unicode simple lower case, letter by letter, spaces kept; NULL stays NULL.
+
+    ``lower`` alone writes the dotted capital I as two characters and picks the sigma by its place in the word.
+    """
+    return F.lower(F.translate(F.col(c) if isinstance(c, str) else c, "\u0130\u03a3", "i\u03c3"))
 
 
 def year_key(c: Column | str) -> Column:

@@ -47,6 +47,6 @@ def get_by_key(df: DataFrame, key: Mapping[str, object], columns: Sequence[str])
     """
     matches = filter_optional(df, key)
     agg = matches.agg(F.count(F.lit(1)).alias("_n"), F.first(F.struct(*columns)).alias("_row"))
-    row = F.when(F.col("_n") == 1, F.col("_row")).otherwise(
-        F.raise_error(F.concat(F.lit("expected exactly one row for the key, found "), F.col("_n").cast("string"))))
-    return agg.select(row.alias("_row")).select("_row.*")
+    one = F.when(F.col("_n") == 1, F.lit(True)).otherwise(F.raise_error(
+        F.concat(F.lit("expected exactly one row for the key, found "), F.col("_n").cast("string"))).cast("boolean"))
+    return agg.where(one).select("_row.*")

@@ -16,9 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agroclimate.functions.keys import station_key
 from agroclimate.operators.dedup import LINE_ORDER, keep_first, keep_last
-from agroclimate.operators.sizing import fits_broadcast
-from agroclimate.session import materialize
 
 CREATED = "created"
 UPDATED = "updated"
@@ -101,30 +100,22 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], update_fie
     match = [f"_m_{i}" for i in range(len(keys))]
 
     def match_cols(df: DataFrame) -> DataFrame:
-        return df.select("*", *[(F.lower(F.col(k)) if k in case_insensitive else F.col(k)).alias(m)
+        return df.select("*", *[(station_key(k) if k in case_insensitive else F.col(k)).alias(m)
                                 for k, m in zip(keys, match)])
 
     src = match_cols(source)
     if order_by is not None:
         src = keep_last(src, match, order_by)
     tgt = match_cols(target)
+    stored_once = F.lit(True)
     if case_insensitive:
-        # Two stored rows on one lower-cased key would make the match ambiguous.
-        # The check rides on the match key itself so the optimizer cannot prune it.
+        # Two stored rows on one lower-cased key would make the match ambiguous. The check decides whether a row
+        # counts as stored, which every output needs, and leaves the match key as the window has dealt it.
         n = F.count(F.lit(1)).over(Window.partitionBy(*match))
-        tgt = tgt.withColumn(match[0], F.when(
-            n > 1, F.raise_error(F.lit("stored rows share a case-insensitive key"))).otherwise(F.col(match[0])))
-    untouched = None
-    if not case_insensitive and fits_broadcast(src):
-        # A small source: stored rows it does not touch pass through a broadcast
-        # anti-join untouched, and only the touched ones meet the source in the
-        # merge join, so the stored table is never shuffled. The source is used
-        # three times, so it is written once rather than recomputed.
-        src = materialize(src, "upsert-source")
-        src_keys = F.broadcast(src.select(*match))
-        untouched = tgt.join(src_keys, match, "left_anti").select(*columns, F.lit(None).cast("string").alias("action"))
-        tgt = tgt.join(src_keys, match, "left_semi")
-    t = tgt.select(*[F.col(c).alias(f"_t_{c}") for c in columns], *match, F.lit(True).alias("_in_t"))
+        tgt = tgt.withColumn("_n", n)
+        stored_once = F.when(F.col("_n") > 1, F.raise_error(
+            F.lit("stored rows share a case-insensitive key")).cast("boolean")).otherwise(F.lit(True))
+    t = tgt.select(*[F.col(c).alias(f"_t_{c}") for c in columns], *match, stored_once.alias("_in_t"))
     s = src.select(*[F.col(c).alias(f"_s_{c}") for c in columns if c in src.columns], *match,
                    F.lit(True).alias("_in_s"))
     j = t.join(s, match, "full_outer")
@@ -146,8 +137,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], update_fie
             value = F.when(in_t, stored).otherwise(incoming)
         out.append(value.cast(target.schema[c].dataType).alias(c))
     action = F.when(in_t & in_s, F.lit(UPDATED)).when(in_s, F.lit(CREATED))
-    merged = j.select(*out, action.alias("action"))
-    return merged if untouched is None else untouched.unionByName(merged)
+    return j.select(*out, action.alias("action"))
 
 
 def change_counts(merged: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def range_count(df: DataFrame) -> int:
     size = estimated_bytes(df)
     if size is None:
         return floor
-    return max(floor, min(-(-size // target), 1 << 20))
+    return max(floor, -(-size // target))
 
 
 def with_positions(df: DataFrame, order_by: Sequence[str | Column], name: str = "position",

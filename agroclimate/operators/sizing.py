@@ -1,42 +1,18 @@
-"""Size estimates that decide between a broadcast plan and a shuffle plan."""
+"""Size estimates, for dealing rows out into partitions of a fitting size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-DEFAULT_BROADCAST_BYTES = 10 << 20
+
+# Rows that come from no file count as the largest possible table, and joins multiply that.
+UNKNOWN_BYTES = 1 << 60
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of ``df``, or None when the session cannot give one."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     except Exception:  # sessions without plan access give no estimate
         return None
-
-
-def broadcast_limit(df: DataFrame) -> int:
-    """The session's broadcast threshold in bytes (0 when broadcasting is disabled)."""
-    raw = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", str(DEFAULT_BROADCAST_BYTES))
-    raw = raw.strip().lower().rstrip("b")
-    try:
-        return max(int(raw), 0)
-    except ValueError:
-        return DEFAULT_BROADCAST_BYTES
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """True only when the estimate is known and under the broadcast threshold."""
-    size = estimated_bytes(df)
-    return size is not None and size <= broadcast_limit(df)
-
-
-def small_against(df: DataFrame, other: DataFrame, ratio: int = 10) -> bool:
-    """True when ``df`` fits a broadcast and is estimated at most 1/``ratio`` of ``other``.
-
-    Probing a large table with a small frame saves shuffling the large one;
-    when the two are of similar size a plain shuffle join is cheaper.
-    """
-    size, other_size = estimated_bytes(df), estimated_bytes(other)
-    return (size is not None and other_size is not None
-            and size <= broadcast_limit(df) and size * ratio <= other_size)
+    return size if size < UNKNOWN_BYTES else None

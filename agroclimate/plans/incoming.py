@@ -23,7 +23,7 @@ def yield_lines(spark: SparkSession, data_dir: str, distinct: bool = True) -> Da
 
 def keyed_station_rows(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     """Accepted station lines for per-key work; repeated copies of a line are kept."""
-    src = landing.spread(landing.station_file_lines(tables.read_lines(spark, data_dir), flat=kw.pop("flat", False)))
+    src = landing.station_file_lines(tables.read_lines(spark, data_dir), flat=kw.pop("flat", False))
     return landing.accepted_station_lines(src, **kw)
 
 

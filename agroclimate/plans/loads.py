@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from agroclimate import schemas as S
 from agroclimate.operators import merge
 from agroclimate.operators.dedup import LINE_ORDER, keep_first
-from agroclimate.operators.sizing import small_against
 from agroclimate.plans import incoming
 from agroclimate.session import materialize, run_dir, run_timestamp
 from agroclimate.sinks import files
@@ -79,41 +78,27 @@ def quarantine_station_lines(lines: DataFrame, path: str, station: str = "path",
 
 
 def load_weather(lines: DataFrame, stored: DataFrame, loads_dir: str, quarantine_dir: str,
-                 now: _dt.datetime | None = None, station: str = "path", flat: bool = False,
-                 keep_increment: bool = False) -> LoadResult:
+                 now: _dt.datetime | None = None, station: str = "path", flat: bool = False) -> LoadResult:
     """Append new station-days from landing lines to a weather table.
 
     ``stored`` is the table as it stands (seven columns); ``loads_dir`` is the
     table's load folder. A rerun over the same lines appends nothing.
-    ``keep_increment`` writes the per-key increment even when it is large, for
-    callers that go on to use the touched station-years.
     """
     started = run_timestamp()
     now = now or started
     load_id = f"{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     rows_before = stored.count()
     counts = quarantine_station_lines(lines, f"{quarantine_dir}/{load_id}", station=station, flat=flat)
-    keyed = landing.accepted_station_lines(landing.spread(landing.station_file_lines(lines, flat=flat)),
-                                           station=station)
-    increment = keep_first(keyed, S.WEATHER_KEY, LINE_ORDER).select(*S.WEATHER_PUBLIC)
-    small = small_against(keyed, stored)
-    if small or keep_increment:
-        # The increment is written once and later steps read it instead of
-        # parsing the lines again; a small one also probes the stored table by
-        # broadcast, so the stored table is never shuffled.
-        increment = materialize(increment, "weather-increment")
-        new = (merge.new_rows_of_increment(increment, stored, S.WEATHER_KEY) if small
-               else merge.find_new_rows(increment, stored, S.WEATHER_KEY))
-        touched_from = increment
-    else:
-        new = merge.find_new_rows(increment, stored, S.WEATHER_KEY)
-        touched_from = keyed
+    keyed = landing.accepted_station_lines(landing.station_file_lines(lines, flat=flat), station=station)
+    # The increment is written once; later steps read it instead of parsing the lines again.
+    increment = materialize(keep_first(keyed, S.WEATHER_KEY, LINE_ORDER).select(*S.WEATHER_PUBLIC), "weather-increment")
+    new = merge.new_rows_of_increment(increment, stored, S.WEATHER_KEY)
     appended, added = T.append_load(incoming.with_audit(new.select(*S.WEATHER_PUBLIC), now), loads_dir, load_id)
     result = LoadResult("weather", appended, rows_before, added, counts["lines_read"], counts["lines_rejected"],
                         started, run_timestamp())
     result.extra["increment"] = increment
     # Station-years with an accepted line, for refreshing their statistics.
-    result.extra["touched"] = touched_from.select("station_id", F.year("date").alias("year")).distinct()
+    result.extra["touched"] = increment.select("station_id", F.year("date").alias("year")).distinct()
     return result
 
 

@@ -56,7 +56,10 @@ def upsert_case_insensitive(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which incoming keys the composite-key upsert created and which it updated."""
     merged = _weather_upsert(spark, data_dir, now=run_timestamp())
-    return merged.where(F.col("action").isNotNull()).select("station_id", "date", "action")
+    changes = files.write_parquet(merged.where(F.col("action").isNotNull()).select("station_id", "date", "action"),
+                                  f"{run_dir(spark, 'upsert-changes')}/changes")
+    files.write_parquet(merge.change_counts(changes), f"{run_dir(spark, 'upsert-changes')}/totals")
+    return changes
 
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +107,7 @@ def refresh_touched_stats(weather: DataFrame, touched: DataFrame, stored_stats:
 
 def incremental_stats_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landing files, then refresh statistics of the station-years they touched."""
-    result = loads._weather_load(spark, data_dir, keep_increment=True)
+    result = loads._weather_load(spark, data_dir)
     stored = tables.read_weather(spark, data_dir).select(*S.WEATHER_PUBLIC)
     weather = stored.unionByName(result.appended.select(*S.WEATHER_PUBLIC))
     touched = result.extra["touched"]

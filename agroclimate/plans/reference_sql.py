@@ -436,8 +436,8 @@ _WEATHER_REQUESTS = """
 SELECT request_id,
        CASE WHEN station_id IS NULL OR station_id = '' THEN NULL ELSE station_id END AS st,
        CASE WHEN date IS NULL OR date = '' THEN NULL ELSE date END AS dt,
-       coalesce(CASE WHEN regexp_full_match(trim(page), '[+-]?[0-9]+') THEN TRY_CAST(trim(page) AS INTEGER) END, 1) AS p,
-       coalesce(CASE WHEN regexp_full_match(trim(per_page), '[+-]?[0-9]+') THEN TRY_CAST(trim(per_page) AS INTEGER) END, 10) AS n
+       coalesce(CASE WHEN regexp_full_match(trim(page), '[+-]?[0-9]+') THEN TRY_CAST(trim(page) AS BIGINT) END, 1) AS p,
+       coalesce(CASE WHEN regexp_full_match(trim(per_page), '[+-]?[0-9]+') THEN TRY_CAST(trim(per_page) AS BIGINT) END, 10) AS n
 FROM lookup_requests WHERE endpoint = '/api/weather'
 """
 
@@ -458,7 +458,7 @@ SELECT request_id,
        CASE WHEN station_id IS NULL OR station_id = '' THEN NULL ELSE station_id END AS st,
        year IS NOT NULL AND year <> '' AS has_year,
        CASE WHEN regexp_full_match(trim(year), '[+-]?[0-9]+') THEN TRY_CAST(trim(year) AS INTEGER) END AS yr,
-       coalesce(CASE WHEN regexp_full_match(trim(page), '[+-]?[0-9]+') THEN TRY_CAST(trim(page) AS INTEGER) END, 1) AS p
+       coalesce(CASE WHEN regexp_full_match(trim(page), '[+-]?[0-9]+') THEN TRY_CAST(trim(page) AS BIGINT) END, 1) AS p
 FROM lookup_requests WHERE endpoint = '{endpoint}'
 """
 

@@ -35,5 +35,7 @@ def write_single_csv(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> D
     one = df.repartition(1)
     if sort_by:
         one = one.sortWithinPartitions(*sort_by)
-    one.write.mode("errorifexists").option("header", True).option("nullValue", "").csv(path)
-    return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
+    one.write.mode("errorifexists").options(
+        header=True, nullValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, escape='"').csv(path)
+    # Fields without quotes and text are NULL; a mark that no field holds keeps quoted empty text apart from them.
+    return df.sparkSession.read.schema(df.schema).options(header=True, nullValue="\u0001", escape='"').csv(path)

@@ -37,7 +37,13 @@ def scan_jdbc_view(spark: SparkSession, url: str, subquery: str, view: str,
 
 def external_jdbc_table(spark: SparkSession, name: str, url: str, table: str, schema_ddl: str,
                         properties: Mapping[str, str]) -> DataFrame:
-    """Declare a catalog table over a remote table; queries read it in place, so later changes show."""
+    """Declare a catalog table over a remote table; queries read it in place, so later changes show.
+
+    The catalog keeps ``properties``, so a password among them is refused; let the driver or the URL's own
+    credential provider supply it.
+    """
+    if any("password" in name.lower() for name in properties):
+        raise ValueError("a password would be stored in the catalog")
     opts = ", ".join(f"{k} '{v}'" for k, v in {"url": url, "dbtable": table, **properties}.items())
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING jdbc OPTIONS ({opts})")
     return spark.table(name)

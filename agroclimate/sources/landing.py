@@ -40,21 +40,6 @@ def yield_file_lines(lines: DataFrame) -> DataFrame:
     return lines.where(P.is_data_file("file_path", S.YIELD_PREFIX, S.DATA_SUFFIX))
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread lines over every core when the scan yields fewer splits than the cluster has cores.
-
-    Parsing is the CPU-heavy step (long lines, regular expressions). A large
-    landing table arrives in many splits and is left alone; a small one held
-    in a single row group would otherwise be parsed by one task.
-    """
-    try:
-        cores = lines.sparkSession.sparkContext.defaultParallelism
-        splits = lines.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the scan's own splits
-        return lines
-    return lines.repartition(cores) if splits < cores else lines
-
-
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per landing line; repeated copies of a line share (file_id, line_no)."""
     return lines.dropDuplicates(LINE_ID)
@@ -82,7 +67,7 @@ def _station_fields(station: str):
     date = F.try_to_date(P.trimmed_piece(parts, 1), "yyyyMMdd")
     ok = ((F.char_length(sid) >= 1) & (F.char_length(sid) <= S.MAX_STATION_ID_LENGTH)
           & F.col("line").rlike(ACCEPTED_STATION_LINE) & date.isNotNull())
-    measures = [P.trimmed_piece(parts, i + 2).cast("double").alias(m) for i, m in enumerate(S.MEASURES)]
+    measures = [P.trimmed_piece(parts, i + 2).try_cast("double").alias(m) for i, m in enumerate(S.MEASURES)]
     return sid, parts, ok, date, measures
 
 
@@ -174,14 +159,14 @@ def scan_station_files(lines: DataFrame, station: str = "path", flat: bool = Fal
     collapse lines per key anyway skip the extra shuffle that way.
     """
     src = station_file_lines(lines, flat=flat)
-    src = distinct_lines(src) if distinct else spread(src)
+    src = distinct_lines(src) if distinct else src
     return parse_station_lines(src, station=station)
 
 
 def scan_yield_files(lines: DataFrame, distinct: bool = True) -> DataFrame:
     """Every yield-file line, parsed, with its reject reason."""
     src = yield_file_lines(lines)
-    src = distinct_lines(src) if distinct else spread(src)
+    src = distinct_lines(src) if distinct else src
     return parse_yield_lines(src)
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from agroclimate.sinks.tables import path_exists
 
 
 def committed(spark: SparkSession, output: str, batch_id: int) -> bool:
@@ -27,6 +26,13 @@ def committed(spark: SparkSession, output: str, batch_id: int) -> bool:
     return found is not None and len(found) > 0
 
 
+def committed_attempts(spark: SparkSession, output: str) -> list[str]:
+    """Folders of all attempts that wrote their rows completely."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{output}/batch=*/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [status.getPath().getParent().toString() for status in found or []]
+
+
 def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
     """Write one batch's rows as a new attempt folder."""
     df.write.mode("errorifexists").parquet(f"{output}/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
@@ -36,9 +42,10 @@ def read_log(spark: SparkSession, output: str, schema: T.StructType) -> DataFram
     """Every committed batch of ``output`` with ``batch`` and ``attempt`` columns; empty if none yet."""
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType()),
                                          T.StructField("attempt", T.StringType())])
-    if not path_exists(spark, output):
+    attempts = committed_attempts(spark, output)
+    if not attempts:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", output).parquet(output)
+    return spark.read.schema(full).option("basePath", output).parquet(*attempts)
 
 
 def one_attempt(log: DataFrame) -> DataFrame:

@@ -245,11 +245,11 @@ def test_upsert_shuffle_plan_gives_the_same_table(kv, no_broadcast):
     assert {r.action: r.keys for r in merge.change_counts(merged).collect()} == {"created": 2, "updated": 1}
 
 
-def test_upsert_small_source_does_not_shuffle_the_target(kv):
+def test_upsert_has_one_plan_whatever_the_sizes(kv):
     from agroclimate.session import materialize
     target, source = kv
     merged = merge.upsert(materialize(target, "test-target"), materialize(source, "test-source"),
                           ["key"], ["value"], ["seq"])
-    assert "BroadcastExchange" in merged._jdf.queryExecution().executedPlan().toString()
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Join FullOuter") == 1
     assert table(merged) == [("B", 20.0, "new"), ("a", None, "old"), ("b", 2.0, "old"), ("c", 31.0, "new")]
     assert {r.action: r.keys for r in merge.change_counts(merged).collect()} == {"created": 2, "updated": 1}

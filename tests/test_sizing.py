@@ -1,9 +1,9 @@
-"""Size estimates behind plan choices: range counts and the small-increment rule."""
+"""Range counts follow the size estimate."""
 
 from __future__ import annotations
 
 from agroclimate.operators.ordering import range_count
-from agroclimate.operators.sizing import broadcast_limit, estimated_bytes, fits_broadcast, small_against
+from agroclimate.operators.sizing import estimated_bytes
 
 
 def test_range_count_never_below_shuffle_parallelism(spark, medium_dir):
@@ -19,17 +19,3 @@ def test_range_count_grows_with_the_estimate(spark, medium_dir):
         assert range_count(df) >= estimated_bytes(df) // 1024
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
-
-
-def test_small_against_needs_a_much_larger_other_side(spark, data_root):
-    small = spark.read.parquet(f"{data_root}/sf0.001/crop_store.parquet")
-    big = spark.read.parquet(f"{data_root}/sf0.1/bucket_lines.parquet")
-    assert fits_broadcast(small)
-    assert small_against(small, big)
-    assert not small_against(big, small)
-
-
-def test_unknown_sizes_never_count_as_small(spark):
-    rdd_frame = spark.createDataFrame([(1,)], "x int")
-    assert broadcast_limit(rdd_frame) > 0
-    assert not fits_broadcast(rdd_frame)
