@@ -4,6 +4,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import DataFrame
+
+
+def one_task_each(files: DataFrame) -> DataFrame:
+    """Deal a stored table of files out so that each has a task; by size alone, Spark would give all rows to one."""
+    return files.repartition(max(1, files.count()))
+
 
 def as_uri(path: str) -> str:
     """The URI of a folder; a path without a scheme is on a file system that all executors mount."""

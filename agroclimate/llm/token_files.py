@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from agroclimate.llm.files import as_uri
+from agroclimate.llm.files import as_uri, one_task_each
 from agroclimate.llm.words import text_blocks
 from agroclimate.session import materialize, run_dir
 from agroclimate.sources.tables import read_table
@@ -160,7 +160,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                 yield pa.record_batch([doc_ids, pa.array(start), pa.array(sizes), pa.array(sums)],
                                       ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return (files.select("file", "before").repartition("file")
+    return (one_task_each(files.select("file", "before"))
             .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 

@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agroclimate.llm.files import as_uri
+from agroclimate.llm.files import as_uri, one_task_each
 from agroclimate.session import materialize, run_dir, run_timestamp
 from agroclimate.sources.tables import read_table
 
@@ -179,7 +179,7 @@ def normalise(files: DataFrame, source: str, target: str) -> DataFrame:
                         index.write(json.dumps(entry).encode() + b"\n")
                 yield pa.record_batch([pa.array([file]), pa.array([name]), pa.array([n])], ["file", "name", "records"])
 
-    return materialize(files.repartition("file").mapInArrow(run, "file string, name string, records long"), "normalised-archives")
+    return materialize(one_task_each(materialize(files, "revisits")).mapInArrow(run, "file string, name string, records long"), "normalised-archives")
 
 
 def read_record(archive: BinaryIO, offset: int, length: int) -> tuple[Headers, bytes]:
@@ -221,7 +221,7 @@ def read_pages(archives: DataFrame, folder: str) -> DataFrame:
                                  "url": headers.get("WARC-Target-URI")})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("name").repartition("name").mapInArrow(
+    return one_task_each(archives.select("name")).mapInArrow(
         run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string")
 
 
