@@ -12,7 +12,9 @@ on each key's own rows and the batch each row falls in:
   stored, and as updated otherwise.
 
 So the replay needs a global row number (for the batch index), two grouped
-aggregations and one merge join; no batch is processed on its own.
+aggregations and one merge join; no batch is processed on its own. The rows per
+key and batch and the merged table are written once, and the counts are taken
+from them.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from agroclimate import schemas as S
 from agroclimate.operators.dedup import LINE_ORDER
 from agroclimate.operators.ordering import with_positions
 from agroclimate.plans import incoming
-from agroclimate.session import run_dir
+from agroclimate.session import materialize, run_dir
 from agroclimate.sinks import files
 from agroclimate.sources import tables
 
@@ -41,14 +43,14 @@ def replay_batches(stored: DataFrame, rows: DataFrame, batch_size: int = BATCH_S
     keys = S.WEATHER_KEY
     seq = with_positions(rows.select(*LINE_ORDER, *keys, *S.MEASURES), LINE_ORDER, name="_seq")
     seq = seq.withColumn("_batch", F.floor((F.col("_seq") - 1) / batch_size))
-    per_batch = seq.groupBy(*keys, "_batch").agg(
-        F.max_by(F.struct(*S.MEASURES), F.col("_seq")).alias("_last"))
+    per_batch = materialize(seq.groupBy(*keys, "_batch").agg(
+        F.max_by(F.struct(*S.MEASURES), F.col("_seq")).alias("_last")), "batch-rows")
     per_key = per_batch.groupBy(*keys).agg(
         F.min("_batch").alias("_first_batch"),
         F.max_by(F.col("_last"), F.col("_batch")).alias("_final"),
         F.min_by(F.col("_last"), F.col("_batch")).alias("_first"))
     t = stored.select(*S.WEATHER_PUBLIC, F.lit(True).alias("_in_t"))
-    s = per_key.select(*keys, "_final", "_first", F.lit(True).alias("_in_s"))
+    s = per_key.select(*keys, "_final", "_first", "_first_batch", F.lit(True).alias("_in_s"))
     j = t.join(s, keys, "full_outer")
     in_t = F.coalesce(F.col("_in_t"), F.lit(False))
     in_s = F.coalesce(F.col("_in_s"), F.lit(False))
@@ -58,15 +60,16 @@ def replay_batches(stored: DataFrame, rows: DataFrame, batch_size: int = BATCH_S
             out.append(F.when(in_s, F.col(f"_final.{m}")).otherwise(F.col(m)).alias(m))
         else:
             out.append(F.when(in_t, F.col(m)).otherwise(F.col(f"_first.{m}")).alias(m))
-    table = j.select(*out)
+    merged = materialize(j.select(*out, F.when(~in_t, F.col("_first_batch")).alias("_created_in")), "batch-upsert")
 
-    stored_keys = stored.select(*keys, F.lit(True).alias("_stored"))
-    pairs = (per_batch.join(per_key.select(*keys, "_first_batch"), keys)
-                      .join(stored_keys, keys, "left"))
-    created = F.col("_stored").isNull() & (F.col("_batch") == F.col("_first_batch"))
-    counts = pairs.groupBy(F.col("_batch").cast("bigint").alias("batch")).agg(
-        F.count_if(created).alias("created"), F.count_if(~created).alias("updated"))
-    return table, counts
+    # Every key of a batch is created or updated there.
+    keys_of = per_batch.groupBy("_batch").agg(F.count(F.lit(1)).alias("_keys"))
+    created = merged.where("_created_in is not null").groupBy(F.col("_created_in").alias("_batch")).agg(
+        F.count(F.lit(1)).alias("_created"))
+    n = F.coalesce("_created", F.lit(0)).cast("bigint")
+    counts = keys_of.join(created, "_batch", "left").select(
+        F.col("_batch").cast("bigint").alias("batch"), n.alias("created"), (F.col("_keys") - n).alias("updated"))
+    return merged.drop("_created_in"), counts
 
 
 def upsert_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:

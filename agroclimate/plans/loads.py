@@ -1,11 +1,11 @@
 """Load jobs: landing lines into the weather and yield tables, with quarantine and audit.
 
-A load reads the landing lines once per output, keeps accepted lines, picks
-the first line per key (earliest modification time, then path, then line
-number), drops keys the table already holds and appends the rest as a new load
-partition. Rejected lines go to a quarantine folder with their reason. The
-audit counts come from the writes themselves (``observe``), not from
-recomputation.
+A load reads and parses the landing lines once and writes the typed rows.
+From these it picks the first accepted line per key (earliest modification
+time, then path, then line number), drops keys the table already holds and
+appends the rest as a new load partition. Rejected lines go to a quarantine
+folder with their reason. The numbers of appended and rejected rows come from
+the writes themselves (``observe``), not from recomputation.
 """
 
 from __future__ import annotations
@@ -63,20 +63,6 @@ def write_quarantine(parsed: DataFrame, path: str) -> dict[str, int]:
     return {"lines_read": int(got["lines_read"]), "lines_rejected": int(got["lines_rejected"])}
 
 
-def quarantine_station_lines(lines: DataFrame, path: str, station: str = "path",
-                             flat: bool = False) -> dict[str, int]:
-    """Count the distinct station lines and write the rejected ones with their reason.
-
-    The count shuffles only the two id columns; only lines that fail the
-    acceptance test are deduplicated and checked in detail.
-    """
-    src = landing.station_file_lines(lines, flat=flat)
-    lines_read = src.select(*landing.LINE_ID).distinct().count()
-    bad = landing.distinct_lines(landing.rejected_station_lines(src, station=station))
-    rejected = files.write_parquet_counted(bad.select(*QUARANTINE_COLUMNS), path)
-    return {"lines_read": lines_read, "lines_rejected": rejected}
-
-
 def load_weather(lines: DataFrame, stored: DataFrame, loads_dir: str, quarantine_dir: str,
                  now: _dt.datetime | None = None, station: str = "path", flat: bool = False) -> LoadResult:
     """Append new station-days from landing lines to a weather table.
@@ -88,14 +74,18 @@ def load_weather(lines: DataFrame, stored: DataFrame, loads_dir: str, quarantine
     now = now or started
     load_id = f"{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     rows_before = stored.count()
-    counts = quarantine_station_lines(lines, f"{quarantine_dir}/{load_id}", station=station, flat=flat)
-    keyed = landing.accepted_station_lines(landing.station_file_lines(lines, flat=flat), station=station)
-    # The increment is written once; later steps read it instead of parsing the lines again.
-    increment = materialize(keep_first(keyed, S.WEATHER_KEY, LINE_ORDER).select(*S.WEATHER_PUBLIC), "weather-increment")
+    parsed = landing.scan_station_files(lines, station=station, flat=flat, distinct=False)
+    # Only rejected lines are needed as text again.
+    typed = materialize(parsed.withColumn("line", F.when(F.col("reject_reason").isNotNull(), F.col("line"))), "typed-lines")
+    lines_read = typed.select(*landing.LINE_ID).distinct().count()
+    bad = landing.distinct_lines(landing.rejected(typed)).select(*QUARANTINE_COLUMNS)
+    lines_rejected = files.write_parquet_counted(bad, f"{quarantine_dir}/{load_id}")
+    first = keep_first(landing.accepted(typed), S.WEATHER_KEY, LINE_ORDER)
+    increment = materialize(first.select(*S.WEATHER_PUBLIC, "file_id"), "weather-increment")
     new = merge.new_rows_of_increment(increment, stored, S.WEATHER_KEY)
     appended, added = T.append_load(incoming.with_audit(new.select(*S.WEATHER_PUBLIC), now), loads_dir, load_id)
-    result = LoadResult("weather", appended, rows_before, added, counts["lines_read"], counts["lines_rejected"],
-                        started, run_timestamp())
+    result = LoadResult("weather", appended, rows_before, added, lines_read, lines_rejected, started, run_timestamp())
+    result.extra["typed"] = typed
     result.extra["increment"] = increment
     # Station-years with an accepted line, for refreshing their statistics.
     result.extra["touched"] = increment.select("station_id", F.year("date").alias("year")).distinct()
@@ -121,13 +111,12 @@ def load_yield(lines: DataFrame, stored: DataFrame, loads_dir: str, quarantine_d
     now = now or started
     load_id = f"{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     rows_before = stored.count()
-    counts = write_quarantine(landing.scan_yield_files(lines), f"{quarantine_dir}/{load_id}")
-    # The mean counts every distinct line once, so that path keeps the deduplication.
-    parsed = landing.scan_yield_files(lines, distinct=on_duplicate == "mean")
-    new = yield_rows_to_append(stored.select(*S.YIELD_KEY), parsed, on_duplicate)
+    typed = materialize(landing.scan_yield_files(lines), "typed-lines")
+    counts = write_quarantine(typed, f"{quarantine_dir}/{load_id}")
+    new = yield_rows_to_append(stored.select(*S.YIELD_KEY), typed, on_duplicate)
     appended, added = T.append_load(incoming.with_audit(new.select(*S.YIELD_PUBLIC), now), loads_dir, load_id)
     return LoadResult("crop_yield", appended, rows_before, added, counts["lines_read"], counts["lines_rejected"],
-                      started, run_timestamp())
+                      started, run_timestamp(), {"typed": typed})
 
 
 def audit_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
@@ -200,14 +189,19 @@ def ingest_yield_averaged(spark: SparkSession, data_dir: str) -> DataFrame:
     return _yield_load(spark, data_dir, run_dir(spark, "yield-load"), on_duplicate="mean").appended
 
 
-def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yield load, then the weather load, in one job; one audit row per table."""
+def load_all(spark: SparkSession, data_dir: str) -> tuple[LoadResult, LoadResult]:
+    """The yield load, then the weather load."""
     out = run_dir(spark, "load-all")
     crop = _yield_load(spark, data_dir, out)
     stored = tables.read_weather(spark, data_dir).select(*S.WEATHER.fieldNames())
     weather = load_weather(tables.read_lines(spark, data_dir), stored, f"{out}/weather", f"{out}/quarantine")
     write_audit(spark, [weather], f"{out}/audit/weather")
-    return audit_frame(spark, [crop, weather])
+    return crop, weather
+
+
+def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yield load, then the weather load, in one job; one audit row per table."""
+    return audit_frame(spark, list(load_all(spark, data_dir)))
 
 
 def load_once(spark: SparkSession, data_dir: str) -> DataFrame:

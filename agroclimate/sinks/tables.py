@@ -10,12 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from agroclimate.operators.ordering import range_count
+
 LOAD_COLUMN = "load_id"
 
+# Folders of the layout for lookups by station.
+STATION_GROUPS = 64
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
@@ -77,19 +82,35 @@ def replace_rows(df: DataFrame, name: str) -> None:
     df.select(*table_cols).write.insertInto(name, overwrite=True)
 
 
-def write_weather_layout(df: DataFrame, path: str, files_per_year: int | None = None) -> DataFrame:
+def write_weather_layout(df: DataFrame, path: str, ranges: int | None = None) -> DataFrame:
     """Write daily weather rows partitioned by year and sorted by key within each file.
 
     Lookups by date or station-year then read one year's folder, and the
     Parquet min/max statistics of the sorted files let a station filter skip
     row groups. Rows are range-partitioned on (year, station_id, date) before
     the write, so a busy year or station is split over several files rather
-    than landing in one task. Returns the table as stored (with ``year``).
+    than landing in one task; ``ranges`` defaults to one for each advisory
+    partition size. Returns the table as stored (with ``year``).
+    """
+    return _write_sorted(df.withColumn("year", F.year("date")), path, "year", ranges)
+
+
+def station_group(station_id: Column) -> Column:
+    """The folder of a station in the layout for lookups by station."""
+    return F.pmod(F.xxhash64(station_id), F.lit(STATION_GROUPS)).cast("int")
+
+
+def write_station_layout(df: DataFrame, path: str, ranges: int | None = None) -> DataFrame:
+    """Write daily weather rows in folders of stations, sorted by station and date within each file.
+
+    A lookup of one station reads one folder, and of that only the row groups that can hold its
+    days. A busy station is split over several files. Returns the table as stored (with ``station_group``).
     """
-    spark = df.sparkSession
-    n = files_per_year or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    with_year = df.withColumn("year", F.year("date"))
-    (with_year.repartitionByRange(n, "year", "station_id", "date")
-              .sortWithinPartitions("year", "station_id", "date")
-              .write.mode("errorifexists").partitionBy("year").parquet(path))
-    return spark.read.parquet(path)
+    return _write_sorted(df.withColumn("station_group", station_group(F.col("station_id"))), path, "station_group", ranges)
+
+
+def _write_sorted(df: DataFrame, path: str, folder: str, ranges: int | None) -> DataFrame:
+    order = [folder, "station_id", "date"]
+    (df.repartitionByRange(ranges or range_count(df), *order).sortWithinPartitions(*order)
+       .write.mode("errorifexists").partitionBy(folder).parquet(path))
+    return df.sparkSession.read.parquet(path)

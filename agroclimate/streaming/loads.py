@@ -126,10 +126,15 @@ def candidate_schema(kind: str) -> T.StructType:
                                   T.StructField("batch_time", T.TimestampType())])
 
 
-def appended_rows(spark: SparkSession, out: str, kind: str) -> DataFrame:
-    """The rows the stream appended so far: per key the winning candidate, with its batch's time."""
+def appended_rows(spark: SparkSession, out: str, kind: str, station_years: DataFrame | None = None) -> DataFrame:
+    """The rows the stream appended so far: per key the winning candidate, with its batch's time.
+
+    With ``station_years`` only the weather rows of those, which are picked out before candidates are ranked.
+    """
     keys, values = (S.WEATHER_KEY, S.MEASURES) if kind == "weather" else (S.YIELD_KEY, ["corn_yield"])
     cands = log.read_log(spark, f"{out}/candidates", candidate_schema(kind))
+    if station_years is not None:
+        cands = cands.withColumn("year", F.year("date")).join(station_years, S.STATS_KEY, "left_semi")
     # A replayed batch can leave two identical attempts; the earlier one wins.
     win = keep_first(cands, keys, ORDER + ["batch_time"])
     return win.select(*keys, *values, F.col("batch_time").alias("created_timestamp"),
@@ -170,9 +175,9 @@ def refresh_stats_batch(batch: DataFrame, batch_id: int, out: str, base_weather:
     touched = _sized(landing.accepted_station_lines(landing.station_file_lines(batch))
                      .select("station_id", F.year("date").alias("year")).distinct())
     try:
-        weather = base_weather.select(*S.WEATHER_PUBLIC).unionByName(
-            appended_rows(spark, out, "weather").select(*S.WEATHER_PUBLIC))
-        days = weather.withColumn("year", F.year("date")).join(touched, S.STATS_KEY, "left_semi").drop("year")
+        stored = base_weather.select(*S.WEATHER_PUBLIC, F.year("date").alias("year")).join(touched, S.STATS_KEY, "left_semi")
+        days = stored.select(*S.WEATHER_PUBLIC).unionByName(
+            appended_rows(spark, out, "weather", touched).select(*S.WEATHER_PUBLIC))
         fresh = stats.yearly_stats(days, missing="listwise")
         log.write_batch(fresh.select("*", F.lit(now).cast("timestamp").alias("batch_time")),
                         f"{out}/stats_updates", batch_id)
