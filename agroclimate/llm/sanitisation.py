@@ -6,9 +6,9 @@ their pointwise mutual information as a share of all the information in ``c``::
 
     disclosure = log(p(c, t) / (p(c) p(t))) / -log p(c)        (1: the term occurs with this entity only)
 
-Probabilities come from all documents: how many have the term, how many have the entity, and in how many
-different contexts both stand together. Contexts that are equal word for word, as in copies of a document,
-count once. Terms above a first threshold are generalised to a placeholder, above a second removed.
+Probabilities come from all different documents: how many have the term, how many have the entity, and in how
+many the term stands beside the entity. Copies of a text count as one document. Terms above a first threshold are
+generalised to a placeholder, above a second removed.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agroclimate.llm.words import ALPHANUMERIC, split_words, text_blocks
+from agroclimate.llm.words import ALPHANUMERIC, split_words, summed, text_blocks
 from agroclimate.session import materialize
 from agroclimate.sources.tables import read_table
 
@@ -32,7 +32,7 @@ KINDS = ["email", "ip", "card", "phone", "general", "removed"]
 MASKS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "general": "[TERM]", "removed": ""}
 
 CONTEXT_WORDS = 5
-MIN_CONTEXTS = 3
+MIN_DOCUMENTS = 3
 GENERALISE_FROM = 0.9
 REMOVE_FROM = 0.99
 
@@ -43,7 +43,8 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 
-FILTER_BITS = 20
+FILTER_BITS = 22
+HELD_TERMS = 1 << 20
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -82,6 +83,11 @@ def _code(value: str) -> int:
     return int.from_bytes(hashlib.blake2b(value.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
+def _entity_code(text: str, entity: tuple[int, int, int]) -> int:
+    kind, a, b = entity
+    return _code(f"{kind}:{text[a:b]}")
+
+
 def find_contexts(text: str, entities: list[tuple[int, int, int]]) -> list[dict]:
     """The terms within ``CONTEXT_WORDS`` words of each entity, outside all entities."""
     if not entities:
@@ -98,71 +104,90 @@ def find_contexts(text: str, entities: list[tuple[int, int, int]]) -> list[dict]
     codes = split_words(pa.array(w.decode("utf-8", "replace") for w in lowered), ALPHANUMERIC).codes().view(np.int64).tolist() \
         if words else []
     out = []
-    for kind, a, b in entities:
-        at = bisect_left(starts, a)
+    for found in entities:
+        at = bisect_left(starts, found[1])
         near = range(max(0, at - CONTEXT_WORDS), min(len(words), at + CONTEXT_WORDS))
-        context = _code(" ".join(str(codes[j]) for j in near))
-        entity = _code(f"{kind}:{text[a:b]}")
-        out += [{"entity": entity, "term": codes[j], "context": context, "start": words[j][0], "end": words[j][1]} for j in near]
+        entity = _entity_code(text, found)
+        out += [{"entity": entity, "term": codes[j], "start": words[j][0], "end": words[j][1]} for j in near]
     return out
 
 
 SPAN = pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())])
-CONTEXT = pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("context", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
-FOUND = ("doc_id long, key long, spans array<struct<kind:int,start:long,end:long>>, "
-         "contexts array<struct<entity:long,term:long,context:long,start:long,end:long>>")
+CONTEXT = pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+FOUND = ("doc_id long, key long, copy long, spans array<struct<kind:int,start:long,end:long>>, entities array<long>, "
+         "contexts array<struct<entity:long,term:long,start:long,end:long>>")
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_blocks(batches):
         texts = batch.column("text")
-        spans, contexts = [[]] * len(texts), [[]] * len(texts)
+        spans, codes, contexts = [[]] * len(texts), [[]] * len(texts), [[]] * len(texts)
         for i in np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, "[0-9@]"), False).to_numpy(zero_copy_only=False)):
             text = texts[int(i)].as_py()
             entities = find_entities(text)
             spans[i] = [{"kind": k, "start": a, "end": b} for k, a, b in entities]
+            codes[i] = sorted({_entity_code(text, entity) for entity in entities})
             contexts[i] = find_contexts(text, entities)
-        yield pa.record_batch([batch.column("doc_id"), batch.column("key"), pa.array(spans, pa.list_(SPAN)),
-                               pa.array(contexts, pa.list_(CONTEXT))], ["doc_id", "key", "spans", "contexts"])
+        yield pa.record_batch([batch.column("doc_id"), batch.column("key"), batch.column("copy"), pa.array(spans, pa.list_(SPAN)),
+                               pa.array(codes, pa.list_(pa.int64())), pa.array(contexts, pa.list_(CONTEXT))],
+                              ["doc_id", "key", "copy", "spans", "entities", "contexts"])
+
+
+def _marked(codes: DataFrame) -> np.ndarray:
+    """Which hash buckets hold one of the codes in the only column of ``codes``; a table of fixed size."""
+    bucket = F.pmod(F.col(codes.columns[0]), F.lit(1 << FILTER_BITS)).alias("bucket")
+    out = np.zeros(1 << FILTER_BITS, bool)
+    out[codes.select(bucket).distinct().toArrow().column(0).to_numpy()] = True
+    return out
 
 
-def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, documents) for every row of ``terms``: in how many documents it occurs.
+def _documents_with(docs: DataFrame, terms: DataFrame, repeated: DataFrame) -> DataFrame:
+    """(term, documents) for every row of ``terms`` and some more: in how many different documents it occurs.
 
-    A table of fixed size marks which hash buckets hold a wanted term; words in other buckets are
-    dropped where they are read, the join drops what shares a bucket by chance.
+    Words whose hash bucket holds no wanted term are dropped where they are read; what shares a bucket by
+    chance is left for the caller's join. Likewise only texts in a bucket of ``repeated`` ones can have copies
+    elsewhere: their terms are sent with the text's code, those of all others are added up at once.
     """
-    buckets = terms.select(F.pmod("term", F.lit(1 << FILTER_BITS)).alias("bucket")).distinct().toArrow()
-    wanted = np.zeros(1 << FILTER_BITS, bool)
-    wanted[buckets.column(0).to_numpy()] = True
-    sent = docs.sparkSession.sparkContext.broadcast(wanted)
+    sent = docs.sparkSession.sparkContext.broadcast((_marked(terms), _marked(repeated)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (wanted, copied), last = sent.value, (1 << FILTER_BITS) - 1
+        pack = lambda term, n, copy: pa.record_batch([pa.array(term), pa.array(n), copy], ["term", "documents", "copy"])
+        held = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in text_blocks(batches):
-            words = split_words(batch.column(0), ALPHANUMERIC)
-            codes, rows = words.codes().view(np.int64), words.rows()
-            kept = sent.value[codes & ((1 << FILTER_BITS) - 1)]
-            once = np.unique(np.stack([codes[kept], rows[kept]], axis=1), axis=0)[:, 0]
-            term, n = np.unique(once, return_counts=True)
-            yield pa.record_batch([pa.array(term), pa.array(n)], ["term", "documents"])
-
-    counts = docs.select("text").mapInArrow(count, "term long, documents long")
-    return counts.join(terms, "term", "left_semi").groupBy("term").agg(F.sum("documents").alias("documents"))
+            words = split_words(batch.column("text"), ALPHANUMERIC)
+            codes, copy = words.codes().view(np.int64), batch.column("copy").to_numpy()[words.rows()]
+            kept = wanted[codes & last]
+            once = np.unique(np.stack([codes[kept], copy[kept]], axis=1), axis=0)
+            several = copied[once[:, 1] & last]
+            term, copy = once[several].T
+            yield pack(term, np.ones(len(term), np.int64), pa.array(copy))
+            term = once[~several, 0]
+            held = summed(np.append(held[0], term), np.append(held[1], np.ones(len(term), np.int64)))
+            if len(held[0]) > HELD_TERMS:
+                yield pack(*held, pa.nulls(len(held[0]), pa.int64()))
+                held = held[0][:0], held[1][:0]
+        yield pack(*held, pa.nulls(len(held[0]), pa.int64()))
+
+    counts = docs.select("text", "copy").mapInArrow(count, "term long, documents long, copy long")
+    each = F.when(F.col("copy").isNull(), F.sum("documents")).otherwise(F.lit(1))
+    return counts.groupBy("term", "copy").agg(each.alias("documents")).groupBy("term").agg(F.sum("documents").alias("documents"))
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """(entity, term, disclosure) of terms that stand beside an entity in ``MIN_CONTEXTS`` different contexts or more."""
-    beside = found.select("key", F.explode("contexts").alias("c")).select("key", "c.*")
-    pairs = materialize(beside.groupBy("entity", "term").agg(F.count_distinct("context").alias("together"))
-                        .where(F.col("together") >= MIN_CONTEXTS), "term-pairs")
-    having = (beside.select("entity", "key").distinct().groupBy("entity").agg(F.count("*").alias("having"))
+    """(entity, term, disclosure) of terms that stand beside an entity in ``MIN_DOCUMENTS`` different documents or more."""
+    beside = found.select("copy", F.explode("contexts").alias("c")).select("copy", "c.entity", "c.term")
+    pairs = materialize(beside.distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
+                        .where(F.col("together") >= MIN_DOCUMENTS), "term-pairs")
+    having = (found.select("copy", F.explode("entities").alias("entity")).distinct().groupBy("entity").agg(F.count("*").alias("having"))
               .join(pairs.select("entity").distinct(), "entity", "left_semi"))
-    total = max(2, found.count())
+    texts = found.groupBy("copy").agg(F.count("*").alias("n"))
+    total = max(2, texts.count())
     share = lambda n: F.least(F.lit(1.0), F.col(n) / F.lit(total))
     information = -F.log(F.least(share("having"), F.lit(1 - 1 / total)))
-    joint = F.least(share("together"), share("having"), share("documents"))
-    return (pairs.join(_documents_with(docs, pairs.select("term").distinct()), "term").join(having, "entity")
-            .select("entity", "term", (F.log(joint / (share("having") * share("documents"))) / information).alias("disclosure")))
+    documents = _documents_with(docs, pairs.select("term").distinct(), texts.where("n > 1").select("copy"))
+    return (pairs.join(documents, "term").join(having, "entity").select(
+        "entity", "term", (F.log(share("together") / (share("having") * share("documents"))) / information).alias("disclosure")))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -172,7 +197,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     code points. ``key`` identifies a row by doc_id and text. Null texts are empty. Repeated rows
     get the same spans.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("key"))
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("key"),
+                       F.xxhash64(F.coalesce("text", F.lit(""))).alias("copy"))
     found = materialize(docs.mapInArrow(_scan, FOUND), "personal-data")
     terms = disclosing_terms(docs, found).where(F.col("disclosure") >= GENERALISE_FROM)
     kind = F.when(F.col("disclosure") >= REMOVE_FROM, KINDS.index("removed")).otherwise(KINDS.index("general"))

@@ -128,6 +128,19 @@ def test_personal_data_and_disclosing_terms(spark):
     assert all(clean[i].text == t for i, t in rows[11:])
 
 
+def test_disclosing_terms_are_found_however_often_their_text_repeats(spark):
+    # All names and addresses are invented for the test.
+    footer = "Kindly contact Quixote at ann@mail.example or call the front desk today"
+    copied = [f"{text(s, 9)} Panza bob@mail.example {text(s + 50, 9)}" for s in range(3)]
+    twice = ["Dulcinea eve@mail.example", "Dulcinea eve@mail.example "]
+    rows = [f"{text(s, 30)} {footer}" for s in range(200, 220)] + copied * 40 + twice * 30 + [text(s, 50) for s in range(300, 500)]
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    clean = found(sanitisation.sanitise(frame))
+    assert not any("Quixote" in clean[i].text for i in range(20))
+    assert not any("Panza" in clean[i].text for i in range(20, 140))
+    assert all("Dulcinea" in clean[i].text for i in range(140, 200))
+
+
 def model() -> bytes:
     return pieces.default_model()
 
