@@ -1,21 +1,22 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The root holds the frequency of every word. A node is a context of one or two words; it is kept if it is
-frequent and its next-word distribution diverges from that of the context one word shorter. A word
-is scored in the longest context that the tree has. Words that often follow the context have the
-probability counted there; the rest of the probability, one count added, goes to all other words in
-proportion to their probability in the shorter context.
-
-Shares of the corpus, not fixed numbers, decide what is frequent, so no more than ``1 / NEXT_SHARE`` counts
-per length ever leave the cluster's tables. Frequent words are looked up in a table of at most
-``1 / COMMON_SHARE`` entries that every task has; rare words, which no context holds, meet the full word
-counts in a join.
+The root holds the frequency of every word. A node is a context of one or more words; it is kept if its
+next-word distribution diverges from that of the context one word shorter. Contexts grow for as long as any is
+kept, and one word further, as a word that always stands there can hide one that matters. A word is scored in the longest context that the tree has. Words counted at
+least ``MIN_COUNT`` times after the context have the probability counted there; the rest of the probability, one
+count added, goes to all other words in proportion to their probability in the shorter context.
+
+So a text's score is a sum: the logarithm of every word's frequency, a gain for every kept context in the text and
+another for every next word known there. The gains form a table that grows with the corpus and is joined with
+what the texts hold. Two tables of fixed size spare most of that work without a say in the result: one has the gains
+of the most frequent entries, the other marks the hash buckets of all entries.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +30,13 @@ from agroclimate.session import materialize
 from agroclimate.sources.tables import read_table
 
 COMMON_SHARE = 1e-6
-CONTEXT_SHARE = 1e-5
-NEXT_SHARE = 1e-6
-DEPTH = 2
+MIN_COUNT = 5
 MIN_DIVERGENCE = 0.02
 
 END = np.uint64(0xE0F)
 HELD_KEYS = 1 << 21
+MARKS = 1 << 27
+BITMAP_BYTES = 4096
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,88 +99,93 @@ def _collected(counts: DataFrame, least: float) -> tuple[np.ndarray, ...]:
     return tuple(c[order] if name == "n" else c[order].view(np.uint64) for name, c in zip(found.column_names, columns))
 
 
-@dataclass
-class Level:
-    """Kept contexts of one length with the factor for other words, and what often follows them with its probability."""
+def _marks(keys: DataFrame) -> np.ndarray:
+    """One bit for each of ``MARKS`` hash buckets, set if the bucket holds a key."""
+    at = F.pmod("key", F.lit(MARKS)) + 1
+    maps = keys.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).toArrow()
+    out = np.zeros((MARKS // 8 // BITMAP_BYTES, BITMAP_BYTES), np.uint8)
+    for part, bits in zip(maps["part"].to_pylist(), maps["bits"]):
+        out[part - 1] = np.frombuffer(bits.as_py(), np.uint8)
+    return out.ravel()
+
 
-    context: np.ndarray
-    other: np.ndarray
-    next: np.ndarray
-    p: np.ndarray
+def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys & np.uint64(MARKS - 1)
+    return (marks[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 @dataclass
 class SuffixTree:
+    """``nodes`` has (key, n, gain) of every kept context and of the words that follow it."""
+
     n: int
     distinct: int
     common: np.ndarray
     common_count: np.ndarray
-    levels: list[Level] = field(default_factory=list)
+    depth: int
+    nodes: DataFrame
 
     def root(self, count: np.ndarray) -> np.ndarray:
         """Probability of words by their count; one count is added for each word and one for all unknown ones."""
         return (count + 1) / (self.n + self.distinct + 1)
 
-    def gains(self, codes: np.ndarray, context_of: list[np.ndarray], p: np.ndarray) -> np.ndarray:
-        """p(word in its longest context) / p(word); ``context_of`` has the codes of the contexts of each length.
-
-        ``p`` only matters for common words, as no others have a probability of their own in a context.
-        """
-        gain = np.ones(len(codes))
-        for level, context in zip(self.levels, context_of):
-            node = _position(level.context, context)
-            on = np.flatnonzero(node >= 0)
-            found = _position(level.next, followed(context[on], codes[on]))
-            gain[on] *= level.other[node[on]]
-            own = found >= 0
-            gain[on[own]] = level.p[found[own]] / p[on[own]]
-        return gain
-
-    def grow(self, context: np.ndarray, total: np.ndarray, entries: tuple[np.ndarray, ...]) -> None:
-        """Add a level of those contexts whose next words diverge from the shorter context's."""
-        key, n, of, code, shorter = entries
-        at = _position(context, of)
-        p = n / (total[at] + 1)
-        root = self.root(self.common_count[_position(self.common, code)])
-        before = root * self.gains(code, [shorter] * len(self.levels), root)
-        add = lambda values: np.bincount(at, values, len(context))
-        other, other_before = (np.clip(1 - add(x), 1e-9, 1) for x in (p, before))
-        divergence = add(p * np.log(p / before)) + other * np.log(other / other_before)
-        kept = divergence >= MIN_DIVERGENCE
-        self.levels.append(Level(context[kept], (other / other_before)[kept], key[kept[at]], p[kept[at]]))
+
+def _grown(docs: DataFrame, length: int, known: DataFrame) -> DataFrame:
+    """(key, n, p, gain, kept) of the contexts of ``length`` words that may grow and of the words after them.
+
+    ``known`` has the same of those one word shorter. ``p`` is null for contexts. A context that is not kept gives
+    words the probability of the shorter one, and may grow if that one is kept.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(_marks(known))
+
+    def find(texts: pa.Array) -> tuple[np.ndarray, ...]:
+        codes, first = tokens(texts)
+        own, shorter = contexts(codes, first, length), contexts(codes, first, length - 1)
+        on = own != 0
+        if length > 1:
+            on &= _marked(sent.value, shorter)
+        own, back = own[on], followed(shorter[on], codes[on]) if length > 1 else codes[on]
+        next_word = _marked(sent.value, back)
+        of = own[next_word]
+        return (np.append(own, followed(of, codes[on][next_word])), np.append(own, of),
+                np.append(np.zeros(len(own), np.uint64), back[next_word]))
+
+    counts = materialize(_count(docs, find, "context", "back").where(F.col("n") >= MIN_COUNT), "phrase-counts")
+    totals = counts.where("key = context").select("context", F.col("n").alias("total"))
+    words = (counts.where("key != context").join(totals, "context")
+             .join(known.where("p IS NOT NULL").select(F.col("key").alias("back"), F.col("p").alias("before"),
+                                                            F.col("kept").alias("open")), "back")
+             .select("key", "n", "context", "total", "before", "open", (F.col("n") / (F.col("total") + 1)).alias("p")))
+    rest = lambda name: F.least(F.lit(1.0), F.greatest(F.lit(1e-9), 1 - F.sum(name)))
+    factor = F.col("other") / F.col("other_before")
+    nodes = (words.groupBy("context").agg(F.first("total").alias("n"), F.first("open").alias("open"), rest("p").alias("other"),
+                                          rest("before").alias("other_before"),
+                                          F.sum(F.col("p") * F.log(F.col("p") / F.col("before"))).alias("told"))
+             .withColumn("kept", F.col("told") + F.col("other") * F.log(factor) >= MIN_DIVERGENCE).where("kept OR open")
+             .select("context", "n", F.when(F.col("kept"), F.log10(factor)).otherwise(0.0).alias("gain"), "kept"))
+    p = F.when(F.col("kept"), F.col("p")).otherwise(F.col("before"))
+    after = words.join(nodes.drop("n"), "context").select(
+        "key", "n", p.alias("p"), (F.log10(p / F.col("before")) - F.col("gain")).alias("gain"), "kept")
+    return materialize(after.unionByName(nodes.select(F.col("context").alias("key"), "n", F.lit(None).cast("double").alias("p"), "gain", "kept")),
+                       "suffix-tree")
 
 
 def learn(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
     """The tree and the table (key, n) of all word counts, from the texts of ``docs``."""
     counts = materialize(_count(docs, lambda texts: tokens(texts)[:1]), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
-    tree = SuffixTree(total.n, total.distinct, *_collected(counts, COMMON_SHARE * total.n))
-    often, least = max(2.0, CONTEXT_SHARE * tree.n), max(2.0, NEXT_SHARE * tree.n)
-    frequent = (tree.common_count >= often) & (tree.common != END)
-    context, total_of = mixed(tree.common[frequent]), tree.common_count[frequent]
-    allowed = tree.common[tree.common_count >= least]
-    for length in range(1, DEPTH + 1):
-        order = np.argsort(context)
-        context, total_of = context[order], total_of[order]
-        sent = docs.sparkSession.sparkContext.broadcast((context, allowed))
-
-        def find(texts: pa.Array, length=length, sent=sent) -> tuple[np.ndarray, ...]:
-            codes, first = tokens(texts)
-            own, shorter = contexts(codes, first, length), contexts(codes, first, length - 1)
-            on = np.flatnonzero(_position(sent.value[0], own) >= 0)
-            on = on[_position(sent.value[1], followed(shorter[on], codes[on]) if length > 1 else codes[on]) >= 0]
-            return followed(own[on], codes[on]), own[on], codes[on], shorter[on]
-
-        entries = _collected(_count(docs, find, "context", "code", "shorter"), least)
-        tree.grow(context, total_of, entries)
-        allowed, n, of, code, _ = entries
-        longer = (n >= often) & (code != END)
-        context, total_of = mixed(of[longer] * np.uint64(3) + code[longer]), n[longer]
-    return tree, counts
+    known = counts.where(F.col("n") >= MIN_COUNT).select("key", ((F.col("n") + 1) / F.lit(total.n + total.distinct + 1)).alias("p"),
+                                                        F.lit(True).alias("kept"))
+    levels = [_grown(docs, 1, known)]
+    while not levels[-1].isEmpty():
+        levels.append(_grown(docs, len(levels) + 1, levels[-1]))
+    common = _collected(counts, COMMON_SHARE * total.n)
+    nodes = reduce(DataFrame.unionByName, levels).where("kept").select("key", "n", "gain")
+    return SuffixTree(total.n, total.distinct, *common, len(levels) - 1, nodes), counts
 
 
 FOUND = ("doc_id long, row long, n_tokens long, n_known long, base double, gain double, "
-         "rare array<struct<key:long,n:int>>")
+         "others array<struct<key:long,n:int>>")
 
 
 def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
@@ -188,43 +194,61 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
     ``base_score`` takes every word alone, ``score`` in its context. The end of a text counts as a word, so an
     empty or null text has one. Repeated rows get equal scores.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(tree)
-    rare_type = pa.struct([("key", pa.int64()), ("n", pa.int32())])
+    often = _collected(tree.nodes, COMMON_SHARE * tree.n * max(1, tree.depth))
+    frequent, gains = often[0], often[2].view(np.float64)
+    words, p_word, unknown, depth = tree.common, tree.root(tree.common_count), tree.root(0), tree.depth
+    sent = docs.sparkSession.sparkContext.broadcast((words, p_word, frequent, gains, _marks(tree.nodes)))
+    other_type = pa.struct([("key", pa.int64()), ("n", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, done = sent.value, TaskContext.get().partitionId() << 40
+        (words, p_word, frequent, gains, marks), done = sent.value, TaskContext.get().partitionId() << 40
         for batch in text_blocks(batches):
             codes, first = tokens(batch.column("text"))
             owner = np.repeat(np.arange(batch.num_rows), np.diff(first))
-            at = _position(tree.common, codes)
+            at = _position(words, codes)
             common = at >= 0
-            p = np.where(common, tree.root(tree.common_count[at] if len(tree.common) else np.zeros(len(at))), 1.0)
-            gain = tree.gains(codes, [contexts(codes, first, n) for n in range(1, len(tree.levels) + 1)], p)
+            p = np.full(len(codes), unknown)
+            p[common] = p_word[at[common]]
+            gain, others = np.zeros(batch.num_rows), [(codes[~common], owner[~common])]
+            on, kept = np.arange(len(codes)), np.ones(len(codes), bool)
+            for length in range(1, depth + 1):
+                context = contexts(codes, first, length)[on]
+                inside = (context != 0) & _marked(marks, context)
+                context, at = context[inside], on[inside]
+                word = followed(context, codes[at])
+                known = _marked(marks, word)
+                key, row = np.append(context, word[known]), owner[np.append(at, at[known])]
+                on, kept = on[inside | kept], inside[inside | kept]
+                at = _position(frequent, key)
+                gain += np.bincount(row[at >= 0], gains[at[at >= 0]], batch.num_rows)
+                others.append((key[at < 0], row[at < 0]))
             add = lambda values: np.bincount(owner, values, batch.num_rows)
-            key, row = codes[~common].view(np.int64), owner[~common]
+            key, row = map(np.concatenate, zip(*others))
+            key = key.view(np.int64)
             order = np.lexsort((key, row))
             key, row = key[order], row[order]
             new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (row[1:] != row[:-1]))[:len(key)])
-            rare = pa.StructArray.from_arrays([pa.array(key[new]), pa.array(np.diff(np.append(new, len(key))).astype(np.int32))],
-                                              fields=list(rare_type))
+            found = pa.StructArray.from_arrays([pa.array(key[new]), pa.array(np.diff(np.append(new, len(key))).astype(np.int32))],
+                                               fields=list(other_type))
             edges = np.searchsorted(row[new], np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.record_batch(
                 [batch.column("doc_id"), pa.array(done + np.arange(batch.num_rows)), pa.array(np.diff(first)),
-                 pa.array(add(common).astype(np.int64)), pa.array(add(np.log10(p))), pa.array(add(np.log10(gain))),
-                 pa.ListArray.from_arrays(pa.array(edges), rare)],
-                ["doc_id", "row", "n_tokens", "n_known", "base", "gain", "rare"])
+                 pa.array(add(common).astype(np.int64)), pa.array(add(np.log10(p))), pa.array(gain),
+                 pa.ListArray.from_arrays(pa.array(edges), found)],
+                ["doc_id", "row", "n_tokens", "n_known", "base", "gain", "others"])
             done += batch.num_rows
 
     found = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, FOUND), "scored-words")
-    rare = found.select("row", F.explode("rare").alias("word")).select("row", "word.key", F.col("word.n").alias("times"))
-    unknown = float(np.log10(tree.root(0)))
-    added = (rare.join(counts, "key", "left").groupBy("row").agg(
-        F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 1) + unknown)).alias("more"),
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("known")))
-    base = F.col("base") + F.coalesce("more", F.lit(0.0))
-    return found.drop("rare").join(added, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        base.alias("base_score"), (base + F.col("gain")).alias("score"))
+    others = found.select("row", F.explode("others").alias("o")).select("row", "o.key", F.col("o.n").alias("times"))
+    table = counts.select("key", F.log10(F.col("n") + 1).alias("word"), F.lit(1).alias("known"), F.lit(0.0).alias("context")).unionByName(
+        tree.nodes.select("key", F.lit(0.0).alias("word"), F.lit(0).alias("known"), F.col("gain").alias("context")))
+    added = others.join(table, "key").groupBy("row").agg(
+        *(F.sum(F.col("times") * F.col(name)).alias(name) for name in ("word", "known", "context")))
+    more = lambda name: F.coalesce(name, F.lit(0))
+    base = F.col("base") + more("word")
+    return found.drop("others").join(added, "row", "left").select(
+        "doc_id", "n_tokens", (F.col("n_known") + more("known")).alias("n_known"),
+        base.alias("base_score"), (base + F.col("gain") + more("context")).alias("score"))
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:

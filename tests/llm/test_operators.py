@@ -206,12 +206,26 @@ def test_language_model_base_scores_and_contexts(docs):
         base = sum(np.log10((c[w] + 1) / (n + len(c) + 1)) for w in words)
         assert (got[i].n_tokens, got[i].n_known) == (len(words), len(words))
         assert got[i].base_score == pytest.approx(base)
-    codes = np.array([suffix_tree_lm.END, *tree.common[tree.common != suffix_tree_lm.END]], np.uint64)
-    p = tree.root(tree.common_count[np.searchsorted(tree.common, codes)])
-    for level in tree.levels[:1]:
-        for context in level.context[:5]:
-            gain = tree.gains(codes, [np.full(len(codes), context)], p)
-            assert (p * gain).sum() == pytest.approx(1, abs=0.02)
+    p = tree.root(tree.common_count)
+    gains = {np.uint64(r.key & (1 << 64) - 1): r.gain for r in tree.nodes.collect()}
+    kept = [c for c in suffix_tree_lm.mixed(tree.common) if c in gains]
+    assert kept
+    for context in kept:
+        after = suffix_tree_lm.followed(np.full(len(p), context), tree.common)
+        assert (p * 10 ** np.array([gains[context] + gains.get(key, 0) for key in after])).sum() == pytest.approx(1, abs=0.02)
+
+
+def test_language_model_knows_long_contexts_at_any_corpus_size(spark):
+    # Only the word three before tells what follows "saw kite".
+    phrases = ["ann saw kite rise", "bob saw kite fall"] * 12
+    for size in (100, 2000):
+        rows = list(enumerate([*phrases, *(text(s, 100) for s in range(size)), "ann saw kite rise", "ann saw kite fall"]))
+        frame = spark.createDataFrame(rows, "doc_id long, text string")
+        tree, counts = suffix_tree_lm.learn(frame.where(frame.doc_id < len(rows) - 2))
+        got = found(suffix_tree_lm.score(frame, tree, counts))
+        right, wrong = got[len(rows) - 2], got[len(rows) - 1]
+        assert right.base_score == pytest.approx(wrong.base_score)
+        assert right.score > wrong.score + 1
 
 
 def test_classifiers_find_what_labels_mark(spark):
