@@ -431,6 +431,11 @@ SELECT 'table' AS sink, * FROM ({YEARLY_STATS_STORED}) a
 UNION ALL SELECT 'csv' AS sink, * FROM ({YEARLY_STATS_STORED}) b
 """
 
+REPUBLISH_STATS = f"""
+SELECT 'table' AS sink, * FROM ({YEARLY_STATS_LISTWISE}) a
+UNION ALL SELECT 'csv' AS sink, * FROM ({YEARLY_STATS_LISTWISE}) b
+"""
+
 # Lookup requests: each request's page of its filtered rows, by brute force over every request.
 _WEATHER_REQUESTS = """
 SELECT request_id,

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from agroclimate.session import run_dir
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to a new Parquet location and return the rows as stored there."""
@@ -32,10 +34,25 @@ def write_single_csv(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> D
     one task. NULL is written as an empty field. Returns the file read back
     with the frame's schema.
     """
+    return _write_one(df, path, sort_by, "errorifexists")
+
+
+class CsvFolder:
+    """A folder with one CSV file that every write replaces. It makes the folder itself, so nothing of others is lost."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._path = f"{run_dir(spark, label)}/csv"
+
+    def replace(self, df: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
+        """Write ``df`` as ``write_single_csv`` does, in place of the rows written before."""
+        return _write_one(df, self._path, sort_by, "overwrite")
+
+
+def _write_one(df: DataFrame, path: str, sort_by: Sequence[str], mode: str) -> DataFrame:
     one = df.repartition(1)
     if sort_by:
         one = one.sortWithinPartitions(*sort_by)
-    one.write.mode("errorifexists").options(
+    one.write.mode(mode).options(
         header=True, nullValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, escape='"').csv(path)
     # Fields without quotes and text are NULL; a mark that no field holds keeps quoted empty text apart from them.
     return df.sparkSession.read.schema(df.schema).options(header=True, nullValue="\u0001", escape='"').csv(path)

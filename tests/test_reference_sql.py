@@ -77,6 +77,11 @@ def test_matches_reference_sql_medium(spark, medium_dir, job, sql):
     assert_same(job(spark, medium_dir).toPandas(), run_sql(medium_dir, sql))
 
 
+def test_republished_statistics_replace_those_of_every_earlier_run(spark, small_dir):
+    for _ in range(2):
+        assert_same(publish.republish_stats(spark, small_dir).toPandas(), run_sql(small_dir, R.REPUBLISH_STATS))
+
+
 def test_load_outputs_match_reference_sql(spark, small_dir):
     from agroclimate.plans import loads
     cols = ["station_id", "date", "max_temp", "min_temp", "precipitation"]
