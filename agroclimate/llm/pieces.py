@@ -1,9 +1,11 @@
 """SentencePiece encoding and decoding of text columns.
 
 All pieces of the model form one Aho-Corasick automaton. A single pass over the text yields every piece
-that ends at each position (the automaton follows its output links), and each one relaxes the best score
-there: Viterbi without a lattice. No piece has a word mark inside, so words are solved one by one and
-each task remembers those it has met.
+that ends at each position, the longest first, as the automaton follows its output links; each one relaxes the best
+score there: Viterbi without a lattice. The model is a list of merges, so its scores do not add up: what counts is
+whether a piece may follow the last one of the text before it, which is so if merging the two leaves both as they are.
+All other steps are impossible. No piece has a word mark inside, so words are solved one by one and each task
+remembers those it has met.
 """
 
 from __future__ import annotations
@@ -22,11 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from agroclimate.llm.words import text_blocks
+from agroclimate.llm.words import forget, text_blocks
 from agroclimate.sources.tables import read_table
 
 MARK = "▁"
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 19
+LONGEST_REMEMBERED = 64
+ALONE = -1
+IMPOSSIBLE = float("-inf")
 
 
 class Pieces:
@@ -41,38 +46,62 @@ class Pieces:
         vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(vocabulary.get_piece_size())
         special = {i for i in ids if vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i)}
-        plain = [(vocabulary.id_to_piece(i), vocabulary.get_score(i), i) for i in ids if i not in special]
+        self.texts = {i: vocabulary.id_to_piece(i) for i in ids if i not in special}
+        self.scores = {text: vocabulary.get_score(i) for i, text in self.texts.items()}
         self.automaton = ahocorasick.Automaton()
-        for piece, score, i in plain:
-            self.automaton.add_word(piece, (len(piece), score, i))
+        for i, text in self.texts.items():
+            self.automaton.add_word(text, (len(text), i))
         self.automaton.make_automaton()
-        self.unknown, self.unknown_score = vocabulary.unk_id(), min(score for _, score, _ in plain) - 10
+        self.unknown = vocabulary.unk_id()
         self.bytes = {int(vocabulary.id_to_piece(i)[3:5], 16): i for i in ids if vocabulary.is_byte(i)}
         self.written = [b""] * len(ids)
-        for piece, _, i in plain:
-            self.written[i] = piece.replace(MARK, " ").encode()
+        for i, text in self.texts.items():
+            self.written[i] = text.replace(MARK, " ").encode()
         for value, i in self.bytes.items():
             self.written[i] = bytes([value])
-        line_end = "" if any("\n" in piece for piece, _, _ in plain) else "\n"
+        line_end = "" if any("\n" in text for text in self.scores) else "\n"
         self.words = re.compile(f"{MARK}*[^{MARK}{line_end}]+|{MARK}+|\n")
         self.known: dict[str, bytes] = {}
+        self.neighbours: dict[tuple[int, int], bool] = {}
+
+    def merged(self, text: str) -> list[str]:
+        """Join neighbours, always the pair with the best score, the first of equals, until no pair is a piece."""
+        parts, scores = list(text), self.scores
+        joined = [scores.get(a + b, IMPOSSIBLE) for a, b in zip(parts, parts[1:])]
+        while joined and (best := max(joined)) > IMPOSSIBLE:
+            at = joined.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del joined[at]
+            for pair in range(max(at - 1, 0), min(at + 1, len(joined))):
+                joined[pair] = scores.get(parts[pair] + parts[pair + 1], IMPOSSIBLE)
+        return parts
+
+    def may_follow(self, left: int, right: int) -> bool:
+        """Whether merging leaves the two pieces side by side; after a character that no piece covers, any may stand."""
+        if (left, right) not in self.neighbours:
+            if len(self.neighbours) > REMEMBERED_WORDS:
+                self.neighbours.clear()
+            pair = [self.texts[i] for i in (left, right) if i != ALONE]
+            self.neighbours[left, right] = self.merged("".join(pair)) == pair
+        return self.neighbours[left, right]
 
     def best(self, text: str) -> list[int]:
-        """Ids of the segmentation with the highest total score; of equal ones, that found first."""
-        score, back = [0.0], [(0, -1)]  # of every position reached so far, from the start of the text
-        for last, (length, gain, i) in self.automaton.iter(text):
-            while len(score) <= last + 1:  # each position is open at first to the character before it alone
-                back.append((len(score) - 1, -1))
-                score.append(score[-1] + self.unknown_score)
-            start = last + 1 - length
-            if score[start] + gain > score[last + 1]:
-                score[last + 1], back[last + 1] = score[start] + gain, (start, i)
-        back += [(at, -1) for at in range(len(back) - 1, len(text))]
+        """Ids of the one segmentation whose neighbours may all stand side by side."""
+        last = [ALONE]  # the last piece of the text up to each position
+        for end, (length, i) in self.automaton.iter(text):
+            while len(last) <= end + 1:
+                last.append(ALONE)
+            if last[end + 1] == ALONE and self.may_follow(last[end + 1 - length], i):
+                last[end + 1] = i
+        last += [ALONE] * (len(text) + 1 - len(last))
         out, at = [], len(text)
         while at:
-            start, i = back[at]
-            out += [i] if i >= 0 else reversed(self.spelled(text[start:at]))
-            at = start
+            if last[at] == ALONE:
+                out += reversed(self.spelled(text[at - 1]))
+                at -= 1
+            else:
+                out.append(last[at])
+                at -= len(self.texts[last[at]])
         return out[::-1]
 
     def spelled(self, character: str) -> list[int]:
@@ -94,11 +123,11 @@ class Pieces:
 
     def _encode(self, marked: str) -> np.ndarray:
         words, known = self.words.findall(marked), self.known
-        for word in set(words).difference(known):
+        new = set(words).difference(known)
+        for word in new:
             known[word] = array("i", self.best(word)).tobytes()
         out = np.frombuffer(b"".join([known[w] for w in words]), np.int32)
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
+        forget(known, new, REMEMBERED_WORDS, LONGEST_REMEMBERED)
         return out
 
     def decode(self, ids: np.ndarray) -> str:
@@ -118,6 +147,12 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
+def id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    """One list of ids per text."""
+    offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
+
+
 def encode(docs: DataFrame, model: bytes, *carry: str) -> DataFrame:
     """Return the columns named in ``carry`` and ``ids``, the pieces of every row's whole ``text``.
 
@@ -127,9 +162,7 @@ def encode(docs: DataFrame, model: bytes, *carry: str) -> DataFrame:
         pieces = _loaded(model)
         for batch in text_blocks(batches):
             ids = [pieces.encode(t.as_py() or "") for t in batch.column("text")]
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-            column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
-            yield pa.record_batch([*(batch.column(c) for c in carry), column], [*carry, "ids"])
+            yield pa.record_batch([*(batch.column(c) for c in carry), id_lists(ids)], [*carry, "ids"])
 
     return docs.select(*carry, *{"text"}.difference(carry)).mapInArrow(run, docs.select(*carry).schema.add("ids", ArrayType(IntegerType())))
 
@@ -139,19 +172,28 @@ def decode(encoded: DataFrame, model: bytes, *carry: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _loaded(model)
         for batch in batches:
-            texts = (pieces.decode(x.values.to_numpy()) if x.is_valid else "" for x in batch.column("ids"))
-            for at, text in enumerate(texts):
-                yield pa.record_batch([*(batch.column(c).slice(at, 1) for c in carry), pa.array([text])], [*carry, "decoded"])
+            texts = [pieces.decode(x.values.to_numpy()) if x.is_valid else "" for x in batch.column("ids")]
+            yield pa.record_batch([*(batch.column(c) for c in carry), pa.array(texts, pa.string())], [*carry, "decoded"])
 
     return encoded.select(*carry, "ids").mapInArrow(run, encoded.select(*carry).schema.add("decoded", "string"))
 
 
 def encoded_corpus(docs: DataFrame, model: bytes) -> DataFrame:
-    """(doc_id, n_pieces, ids, restored) of every row; ``restored`` tells whether decoding gives the text back."""
-    rows = encode(docs.select("doc_id", "text"), model, "doc_id", "text")
-    restored = decode(rows.select("doc_id", "text", "ids", F.col("ids").alias("kept")), model, "doc_id", "text", "kept")
-    return restored.select("doc_id", F.size("kept").cast("long").alias("n_pieces"), F.col("kept").alias("ids"),
-                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    """(doc_id, n_pieces, ids, restored) of every row; ``restored`` tells whether decoding gives the text back.
+
+    Null and empty texts have no pieces and are restored as empty ones.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _loaded(model)
+        for batch in text_blocks(batches):
+            texts = [t.as_py() or "" for t in batch.column("text")]
+            ids = [pieces.encode(text) for text in texts]
+            restored = [pieces.decode(x) == text for x, text in zip(ids, texts)]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(map(len, ids), pa.int64()), id_lists(ids), pa.array(restored)],
+                                  ["doc_id", "n_pieces", "ids", "restored"])
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return rows.mapInArrow(run, "doc_id long, n_pieces long, ids array<int>, restored boolean")
 
 
 def default_model(tokenizer_dir: str | None = None) -> bytes:

@@ -24,14 +24,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from agroclimate.llm.files import as_uri, one_task_each
-from agroclimate.llm.words import text_blocks
+from agroclimate.llm.words import forget, text_blocks
 from agroclimate.session import materialize, run_dir
 from agroclimate.sources.tables import read_table
 
 END_ID = 2
 LENGTH = 1024
 SEQUENCES_PER_BATCH = 256
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 19
+LONGEST_REMEMBERED = 64
 
 ODD_SPACE = re.compile(r" (?:\s|$)")
 WORD_START = re.compile(r"(?= \S)")
@@ -41,12 +42,12 @@ class Encoder:
     """Byte-level BPE that encodes each distinct word of a task once.
 
     The tokenizer never joins what stands before a space with the visible character after it, so text can
-    be cut there; the ids of the pieces are those of the whole text.
+    be cut there; the ids of the pieces are those of the whole text. Special tokens written out in a text get
+    their own ids, as the library does by default.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
         self.width = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.known: dict[str, bytes] = {}
 
@@ -58,14 +59,14 @@ class Encoder:
         return [first, *[" " + word for word in rest]] if first else [" " + word for word in rest]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
         cut = [self.cut(text) for text in texts]
         new = list(set().union(*cut).difference(self.known))
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, self.width).tobytes()
         known = self.known
-        return [np.frombuffer(b"".join([known[word] for word in words]), self.width) for words in cut]
+        ids = [np.frombuffer(b"".join([known[word] for word in words]), self.width) for words in cut]
+        forget(known, new, REMEMBERED_WORDS, LONGEST_REMEMBERED)
+        return ids
 
 
 @lru_cache(maxsize=1)

@@ -7,8 +7,9 @@ A-Z lower-cased; two different words share a code with a chance of about 2**-64.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -145,3 +146,12 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             to = max(at + 1, int(np.searchsorted(sizes, before + max_bytes, "right")))
             yield batch.slice(at, to - at)
             at = to
+
+
+def forget(known: dict[str, bytes], new: Iterable[str], most: int, longest: int) -> None:
+    """Keep what a task remembers of words small: drop the long ones among the new, and the older half beyond ``most``."""
+    for word in [word for word in new if len(word) > longest]:
+        del known[word]
+    if len(known) > most:
+        for word in list(islice(known, len(known) // 2)):
+            del known[word]
