@@ -24,6 +24,7 @@ from agroclimate.plans import incoming
 from agroclimate.session import materialize, run_dir, run_timestamp
 from agroclimate.sinks import files
 from agroclimate.sinks import tables as T
+from agroclimate.sources import files as files_in
 from agroclimate.sources import landing, tables
 
 QUARANTINE_COLUMNS = ["file_id", "file_path", "line_no", "line", "reject_reason"]
@@ -81,7 +82,7 @@ def load_weather(lines: DataFrame, stored: DataFrame, loads_dir: str, quarantine
     bad = landing.distinct_lines(landing.rejected(typed)).select(*QUARANTINE_COLUMNS)
     lines_rejected = files.write_parquet_counted(bad, f"{quarantine_dir}/{load_id}")
     first = keep_first(landing.accepted(typed), S.WEATHER_KEY, LINE_ORDER)
-    increment = materialize(first.select(*S.WEATHER_PUBLIC, "file_id"), "weather-increment")
+    increment = materialize(first.select(*S.WEATHER_PUBLIC, *landing.LINE_ID), "weather-increment")
     new = merge.new_rows_of_increment(increment, stored, S.WEATHER_KEY)
     appended, added = T.append_load(incoming.with_audit(new.select(*S.WEATHER_PUBLIC), now), loads_dir, load_id)
     result = LoadResult("weather", appended, rows_before, added, lines_read, lines_rejected, started, run_timestamp())
@@ -162,6 +163,20 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return _weather_load(spark, data_dir).appended
 
 
+def load_station_folder(spark: SparkSession, root: str, stored: DataFrame, out: str) -> DataFrame:
+    """Load the station files of a folder into the weather table and tell what became of each of their lines.
+
+    ``stored`` is the table as it stands; new rows, quarantine and audit go to folders under ``out``. Returns
+    file_path, line_no, the parsed fields, reject_reason, and ``loaded``: true for the lines whose rows were appended.
+    """
+    result = load_weather(files_in.read_landing_files(spark, root), stored, f"{out}/weather", f"{out}/quarantine")
+    write_audit(spark, [result], f"{out}/audit")
+    won = result.extra["increment"].join(result.appended.select(*S.WEATHER_KEY), S.WEATHER_KEY, "left_semi")
+    lines = result.extra["typed"].join(won.select(*landing.LINE_ID, F.lit(True).alias("loaded")), landing.LINE_ID, "left")
+    return lines.select("file_path", F.col("line_no").cast("long").alias("line_no"), *S.WEATHER_PUBLIC, "reject_reason",
+                        F.coalesce("loaded", F.lit(False)).alias("loaded"))
+
+
 def ingest_weather_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local-path load: only files directly in ``wx_data/``, station named up to the first dot."""
     return _weather_load(spark, data_dir, station="stem", flat=True).appended

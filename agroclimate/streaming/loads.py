@@ -13,7 +13,9 @@ candidate that wins under the line order (earliest for loads, latest for
 upserts). The result is therefore the same for any grouping of objects into
 batches, for replays and for restarts. Statistics refreshes recompute the
 station-years a batch touched from the resolved weather table and log them;
-the newest refresh of a station-year wins.
+the newest refresh of a station-year wins. A late line can make the only
+complete day incomplete, so a refresh without complete days is logged as well:
+it withdraws what earlier batches found, and the base row counts again.
 """
 
 from __future__ import annotations
@@ -163,7 +165,7 @@ def stream_load(spark: SparkSession, landing_dir: str, base: DataFrame, out: str
 def _stats_schema() -> T.StructType:
     return T.StructType([T.StructField("station_id", T.StringType()), T.StructField("year", T.IntegerType())]
                         + [T.StructField(m, T.DoubleType()) for m in S.STAT_MEASURES]
-                        + [T.StructField("batch_time", T.TimestampType())])
+                        + [T.StructField("withdrawn", T.BooleanType()), T.StructField("batch_time", T.TimestampType())])
 
 
 def refresh_stats_batch(batch: DataFrame, batch_id: int, out: str, base_weather: DataFrame) -> None:
@@ -178,7 +180,8 @@ def refresh_stats_batch(batch: DataFrame, batch_id: int, out: str, base_weather:
         stored = base_weather.select(*S.WEATHER_PUBLIC, F.year("date").alias("year")).join(touched, S.STATS_KEY, "left_semi")
         days = stored.select(*S.WEATHER_PUBLIC).unionByName(
             appended_rows(spark, out, "weather", touched).select(*S.WEATHER_PUBLIC))
-        fresh = stats.yearly_stats(days, missing="listwise")
+        fresh = stats.yearly_stats(days, missing="listwise").withColumn("withdrawn", F.lit(False))
+        fresh = touched.join(fresh, S.STATS_KEY, "left").fillna(True, ["withdrawn"])
         log.write_batch(fresh.select("*", F.lit(now).cast("timestamp").alias("batch_time")),
                         f"{out}/stats_updates", batch_id)
     finally:
@@ -188,8 +191,8 @@ def refresh_stats_batch(batch: DataFrame, batch_id: int, out: str, base_weather:
 def stats_table(spark: SparkSession, out: str, base_stats: DataFrame) -> DataFrame:
     """The statistics table: the base with each refreshed station-year's newest row."""
     updates = log.read_log(spark, f"{out}/stats_updates", _stats_schema())
-    newest = keep_last(updates, S.STATS_KEY, ["batch"])
-    first_time = updates.groupBy(*S.STATS_KEY).agg(F.min("batch_time").alias("_first_time"))
+    newest = keep_last(updates, S.STATS_KEY, ["batch"]).where("not withdrawn")
+    first_time = updates.where("not withdrawn").groupBy(*S.STATS_KEY).agg(F.min("batch_time").alias("_first_time"))
     fresh = newest.join(first_time, S.STATS_KEY).select(
         *S.STATS_KEY, *[F.col(m).alias(f"_n_{m}") for m in S.STAT_MEASURES], "batch_time", "_first_time",
         F.lit(True).alias("_new"))
