@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import numpy as np
+
+from agroclimate import schemas as S
+from agroclimate.plans import loads
 from agroclimate.sources import files, landing
 
 
@@ -64,3 +69,26 @@ def test_text_file_stream_loads_like_batch(spark):
     stream.stream_load(spark, root, base, out, "weather", max_files_per_trigger=2, text_files=True)
     got = sorted((r.station_id, str(r.date), r.max_temp) for r in stream.appended_rows(spark, out, "weather").collect())
     assert got == [("USC1", "1985-01-01", 1.0), ("a b+c", "1990-01-01", 1.0), ("a b+c", "1990-01-03", 7.0)]
+
+
+def test_large_files_are_cut_without_losing_count(spark, tmp_path):
+    # Made-up files: blank lines, carriage returns, letters of several bytes, no final newline, names that Spark skips.
+    random = np.random.default_rng(4)
+    want = []
+    for name, n, end in [("wx_data/_a.txt", 40, "\n"), (".b/ü c+%20.txt", 7, "\n"), ("long.txt", 150, "z")]:
+        lines = ["".join(random.choice(list("ab\r é"), size)) for size in random.choice([0, 0, 1, 5, 90], n)]
+        _write(tmp_path, name, "\n".join(lines) + end)
+        lines[-1] += end.strip("\n")
+        want += [(name, i + 1, line) for i, line in enumerate(lines)]
+    for size in (50, 1 << 20):
+        got = files.read_landing_files(spark, str(tmp_path), range_bytes=size).collect()
+        assert sorted((r.file_path, r.line_no, r.line) for r in got) == sorted(want)
+
+
+def test_folder_load_tells_the_fate_of_every_line(spark, tmp_path):
+    _write(tmp_path / "in", "wx_data/S.txt", "20000101\t1\t2\t3\n\n20000101\t4\t5\t6\n20000102\t1\t2\t3\n")
+    stamp = dt.datetime(2024, 1, 1)
+    stored = spark.createDataFrame([("S", dt.date(2000, 1, 2), 0.0, 0.0, 0.0, stamp, stamp)], S.WEATHER)
+    lines = loads.load_station_folder(spark, str(tmp_path / "in"), stored, str(tmp_path / "out")).collect()
+    assert [(r.line_no, r.reject_reason, r.loaded) for r in sorted(lines, key=lambda r: r.line_no)] == [
+        (1, None, True), (2, "field_count", False), (3, None, False), (4, None, False)]

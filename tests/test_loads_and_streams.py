@@ -72,6 +72,26 @@ def test_stream_equals_batch_after_restart_and_late_file(spark):
     assert table == {("S", dt.date(2000, 1, 1)): 9.0, ("S", dt.date(2000, 1, 2)): 8.0}
 
 
+def test_refreshed_statistics_do_not_depend_on_batches(spark):
+    # Made-up objects: a later upload holds an earlier, incomplete version of the only complete day of 2000.
+    complete = [(2, "wx_data/2024/S.txt", T0 + dt.timedelta(days=5), 1, "20000101\t9\t9\t9"),
+                (2, "wx_data/2024/S.txt", T0 + dt.timedelta(days=5), 2, "20010101\t4\t2\t1")]
+    incomplete = [(1, "wx_data/S.txt", T0, 1, "20000101\t1\t-9999\t1")]
+    base = spark.createDataFrame([], S.WEATHER)
+    results = []
+    for batches in ([complete, incomplete], [complete + incomplete]):
+        folder = tempfile.mkdtemp(prefix="agro-refresh-")
+        for rows in batches:
+            _landing(spark, f"{folder}/landing", rows)
+            stream.stream_load(spark, f"{folder}/landing", base, f"{folder}/out", "weather",
+                               after_batch=lambda b, i: stream.refresh_stats_batch(b, i, f"{folder}/out", base))
+        for year in (1999, 2000):  # with and without a stored row for the year
+            stored = spark.createDataFrame([("S", year, 5.0, 5.0, 5.0, T0, T0)], S.WEATHER_STATS)
+            table = stream.stats_table(spark, f"{folder}/out", stored)
+            results.append(sorted((r.year, r.avg_max_temp) for r in table.collect()))
+    assert results == [[(1999, 5.0), (2001, 4.0)], [(2000, 5.0), (2001, 4.0)]] * 2
+
+
 def test_compaction_folds_the_log_into_a_new_base(spark):
     # Made-up objects for one station.
     folder = tempfile.mkdtemp(prefix="agro-compact-")

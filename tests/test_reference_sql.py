@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from agroclimate.plans import (batches, lines, lookups, merges, publish, quality, reference_sql as R,
-                               routing, statistics, stored)
+from agroclimate.plans import (batches, history, lines, lookups, merges, publish, quality, reference_sql as R,
+                               routing, seasons, statistics, stored)
 from tests.oracle import assert_same, run_sql
 
 CASES = [
@@ -57,6 +57,10 @@ CASES = [
     (lookups.list_weather, R.LIST_WEATHER),
     (lookups.list_stats, R.LIST_STATS),
     (lookups.list_yield, R.LIST_YIELD),
+    (lookups.empty_lookups, lookups.EMPTY_LOOKUPS_SQL),
+    (seasons.growing_season, seasons.GROWING_SEASON_SQL),
+    (history.measurement_history, history.MEASUREMENT_HISTORY_SQL),
+    (history.merge_station_spellings, history.MERGE_STATION_SPELLINGS_SQL),
     (routing.route_by_prefix, R.ROUTE_BY_PREFIX),
     (batches.upsert_in_batches, R.UPSERT_IN_BATCHES),
     (quality.missing_values, R.MISSING_VALUE_REPORT),
