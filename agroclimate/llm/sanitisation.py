@@ -44,7 +44,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 
 FILTER_BITS = 22
-HELD_TERMS = 1 << 20
+HELD_TERMS = 1 << 18
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -146,32 +146,38 @@ def _documents_with(docs: DataFrame, terms: DataFrame, repeated: DataFrame) -> D
 
     Words whose hash bucket holds no wanted term are dropped where they are read; what shares a bucket by
     chance is left for the caller's join. Likewise only texts in a bucket of ``repeated`` ones can have copies
-    elsewhere: their terms are sent with the text's code, those of all others are added up at once.
+    elsewhere: each sends one row with all its terms, of which one per text counts. Those of all others are added up
+    at once.
     """
     sent = docs.sparkSession.sparkContext.broadcast((_marked(terms), _marked(repeated)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (wanted, copied), last = sent.value, (1 << FILTER_BITS) - 1
-        pack = lambda term, n, copy: pa.record_batch([pa.array(term), pa.array(n), copy], ["term", "documents", "copy"])
+        lists = lambda values, ends: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+        pack = lambda copy, terms, counts, ends: pa.record_batch([copy, lists(terms, ends), lists(counts, ends)], ["copy", "terms", "counts"])
         held = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in text_blocks(batches):
             words = split_words(batch.column("text"), ALPHANUMERIC)
             codes, copy = words.codes().view(np.int64), batch.column("copy").to_numpy()[words.rows()]
             kept = wanted[codes & last]
-            once = np.unique(np.stack([codes[kept], copy[kept]], axis=1), axis=0)
-            several = copied[once[:, 1] & last]
-            term, copy = once[several].T
-            yield pack(term, np.ones(len(term), np.int64), pa.array(copy))
-            term = once[~several, 0]
+            once = np.unique(np.stack([copy[kept], codes[kept]], axis=1), axis=0)
+            several = copied[once[:, 0] & last]
+            copy, term = once[several].T
+            copies, starts = np.unique(copy, return_index=True)
+            if len(copies):
+                yield pack(pa.array(copies), np.ascontiguousarray(term), np.ones(len(term), np.int64), np.append(starts, len(term)))
+            term = once[~several, 1]
             held = summed(np.append(held[0], term), np.append(held[1], np.ones(len(term), np.int64)))
             if len(held[0]) > HELD_TERMS:
-                yield pack(*held, pa.nulls(len(held[0]), pa.int64()))
+                yield pack(pa.nulls(1, pa.int64()), *held, [0, len(held[0])])
                 held = held[0][:0], held[1][:0]
-        yield pack(*held, pa.nulls(len(held[0]), pa.int64()))
+        yield pack(pa.nulls(1, pa.int64()), *held, [0, len(held[0])])
 
-    counts = docs.select("text", "copy").mapInArrow(count, "term long, documents long, copy long")
-    each = F.when(F.col("copy").isNull(), F.sum("documents")).otherwise(F.lit(1))
-    return counts.groupBy("term", "copy").agg(each.alias("documents")).groupBy("term").agg(F.sum("documents").alias("documents"))
+    counts = materialize(docs.select("text", "copy").mapInArrow(count, "copy long, terms array<long>, counts array<long>"), "term-counts")
+    single = counts.where("copy is not null").groupBy("copy").agg(F.first("terms").alias("terms"), F.first("counts").alias("counts"))
+    each = F.explode(F.arrays_zip("terms", "counts")).alias("of")
+    rows = counts.where("copy is null").select(each).union(single.select(each))
+    return rows.groupBy(F.col("of.terms").alias("term")).agg(F.sum("of.counts").alias("documents"))
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
