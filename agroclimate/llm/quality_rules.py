@@ -45,8 +45,9 @@ def statistics(docs: DataFrame, *carry: str) -> DataFrame:
     ratios. ``n_dup_lines`` counts lines with a word that equal an earlier one, ``n_repeat_words`` the words
     inside three-word windows that occur more than once in the text.
 
-    Repeated windows are found by sorting one number per window, its hash above its position: equal
-    windows become neighbours, at a cost that stays near-linear for very long texts.
+    Repeated windows are found by sorting one number per window, the part of its hash that fits above its position:
+    equal windows become neighbours, at a cost that stays near-linear for very long texts. Those that have an equal
+    neighbour are then compared by their whole hash, so the length of a text has no influence on its counts.
     """
     base = docs.select(*carry, F.coalesce("text", F.lit("")).alias("text"))
     base = base.select("*", F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")).alias("flat"))
@@ -58,10 +59,14 @@ def statistics(docs: DataFrame, *carry: str) -> DataFrame:
         "transform(sequence(0, n - 3), i -> shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), k) | i)"
     ))).alias("windows"))
     base = base.select("*", F.expr("""
-        filter(windows, (w, i) -> shiftright(w, k) = shiftright(get(windows, i - 1), k)
-                               OR shiftright(w, k) = shiftright(get(windows, i + 1), k))""").alias("again"))
-    covered = F.expr("""size(array_distinct(flatten(transform(again, w ->
-        transform(array(0, 1, 2), j -> (w & (shiftleft(1L, k) - 1)) + j)))))""")
+        transform(filter(windows, (w, i) -> shiftright(w, k) = shiftright(get(windows, i - 1), k)
+                                         OR shiftright(w, k) = shiftright(get(windows, i + 1), k)),
+                  w -> cast(w & (shiftleft(1L, k) - 1) AS INT))""").alias("places"))
+    base = base.select("*", F.expr("""
+        sort_array(transform(places, at -> struct(xxhash64(words[at], words[at + 1], words[at + 2]) AS hash, at)))""").alias("alike"))
+    covered = F.expr("""size(array_distinct(flatten(transform(
+        filter(alike, (w, i) -> w.hash = get(alike, i - 1).hash OR w.hash = get(alike, i + 1).hash),
+        w -> array(w.at, w.at + 1, w.at + 2)))))""")
     counted = base.select(
         *carry, F.col("n").cast("long").alias("n_words"),
         F.length(F.replace("flat", F.lit(" "), F.lit(""))).cast("long").alias("word_chars"),
