@@ -13,7 +13,7 @@ the counts are taken; both uses then read the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,25 +46,52 @@ def range_count(df: DataFrame) -> int:
     return max(floor, -(-size // target))
 
 
-def with_positions(df: DataFrame, order_by: Sequence[str | Column], name: str = "position",
-                   partitions: int | None = None) -> DataFrame:
-    """Add a 1-based BIGINT position of every row in ``order_by`` order.
+Store = Callable[[DataFrame, str], DataFrame]
 
-    Ties are numbered in an arbitrary but consistent order; make the order
-    total when positions must be reproducible.
-    """
+
+def _in_ranges(df: DataFrame, order_by: Sequence[str | Column], partitions: int | None, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The rows in sorted ranges (``_part``) with their place in the range, and the directory: how many rows each range has."""
     n = partitions or range_count(df)
     order = _order_cols(order_by)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                 .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = materialize(ranged.select(
+    ranged = store(ranged.select(
         "*", F.shiftright("_mid", _ROW_BITS).alias("_part"),
         (F.col("_mid") - F.shiftleft(F.shiftright("_mid", _ROW_BITS), _ROW_BITS)).alias("_local")).drop("_mid"),
         "positions")
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    return ranged, ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+
+
+def with_positions(df: DataFrame, order_by: Sequence[str | Column], name: str = "position",
+                   partitions: int | None = None, store: Store = materialize) -> DataFrame:
+    """Add a 1-based BIGINT position of every row in ``order_by`` order.
+
+    Ties are numbered in an arbitrary but consistent order; make the order
+    total when positions must be reproducible. ``store`` writes the sorted rows
+    and reads them back; one that keeps them spares later calls the sort.
+    """
+    ranged, counts = _in_ranges(df, order_by, partitions, store)
     offsets = counts.select(
         "_part",
         (F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"))
     return (ranged.join(F.broadcast(offsets), "_part")
                   .withColumn(name, F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local") + 1)
                   .drop("_part", "_local", "_before"))
+
+
+def rows_between(df: DataFrame, order_by: Sequence[str | Column], first: int, last: int, name: str = "position",
+                 store: Store = materialize) -> DataFrame:
+    """The rows at the 1-based positions ``first`` to ``last`` in ``order_by`` order, with their positions.
+
+    The directory of ranges, one row each, tells which of them hold these positions. Only those are read: each range is
+    a file of its own, and Parquet knows which ranges a file holds.
+    """
+    ranged, counts = _in_ranges(df, order_by, None, store)
+    wanted, position, before = F.lit(False), F.lit(None).cast("bigint"), 0
+    for part, rows in sorted(store(counts, "directory").collect()):
+        if before < last and before + rows >= first:
+            here = F.col("_part") == part
+            wanted = wanted | (here & F.col("_local").between(first - 1 - before, last - 1 - before))
+            position = F.when(here, F.col("_local") + 1 + before).otherwise(position)
+        before += rows
+    return ranged.where(wanted).withColumn(name, position).drop("_part", "_local")

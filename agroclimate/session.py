@@ -8,11 +8,14 @@ that setting gets a private temporary folder, so tests run anywhere.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import os
+import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -63,3 +66,36 @@ def materialize(df, label: str):
     path = f"{run_dir(spark, label)}/data"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _files(spark: SparkSession, pattern: str) -> list:
+    """What a path pattern finds, as the file system describes it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+
+
+def kept_folder(spark: SparkSession, table: str, label: str) -> tuple[str, bool]:
+    """A folder for something derived from the stored table at ``table``, and whether an earlier run has filled it.
+
+    The folder belongs to the table's files as they are now: their names, sizes and modification times. If they change,
+    the next run gets a new one. A run that fails leaves no complete folder, and of two runs at once both write.
+    """
+    listed = sorted(re.sub("access_time=[0-9]+", "", status.toString()) for pattern in (table, f"{table}/*") for status in _files(spark, pattern))
+    root = f"{shared_dir(spark)}/kept/{label}-{hashlib.sha256(repr(listed).encode()).hexdigest()[:32]}"
+    for done in _files(spark, f"{root}/*/_SUCCESS"):
+        return done.getPath().getParent().toString(), True
+    return f"{root}/{uuid.uuid4().hex}", False
+
+
+def keeping(spark: SparkSession, table: str) -> Callable[[DataFrame, str], DataFrame]:
+    """Like ``materialize``, but for frames derived from the stored table at ``table``: only the first run writes.
+
+    Frames are told apart by their label and columns, so a label stands for one way to derive them.
+    """
+    def store(df: DataFrame, label: str) -> DataFrame:
+        path, filled = kept_folder(spark, table, f"{label}-{'-'.join(df.columns)}")
+        if not filled:
+            df.write.mode("errorifexists").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return store

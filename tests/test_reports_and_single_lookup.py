@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from agroclimate import schemas as S
-from agroclimate.operators import lookup
+from agroclimate.operators import lookup, ordering
 from agroclimate.plans import corrections, loads, lookups, statistics, uploads
-from agroclimate.session import run_dir
+from agroclimate.session import local_path, run_dir, shared_dir
 from agroclimate.sinks.tables import write_station_layout
 
 T0 = dt.datetime(2024, 1, 1)
@@ -109,3 +110,29 @@ def test_station_lookup_reads_one_folder(spark, folder):
     table = write_station_layout(spark.read.parquet(f"{folder}/wx_store.parquet"), f"{run_dir(spark, 'test-layout')}/weather")
     plan = lookups.answer_weather_request(table, "A")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(station_group" in plan and "EqualTo(station_id,A)" in plan
+
+
+def test_later_lookups_find_the_layout_of_the_first(spark, small_dir, tmp_path):
+    source = str(tmp_path / "wx_store.parquet")
+    weather = spark.read.parquet(f"{small_dir}/wx_store.parquet")
+    weather.write.parquet(source)
+    spark.read.parquet(f"{small_dir}/lookup_requests.parquet").write.parquet(str(tmp_path / "lookup_requests.parquet"))
+    kept = lambda: sorted(str(p) for p in pathlib.Path(local_path(shared_dir(spark))).glob("kept/*/*"))
+    jobs = lookups.lookup_weather, lookups.list_weather
+    before = kept()
+    first = [sorted(map(str, job(spark, str(tmp_path)).collect())) for job in jobs]
+    layouts = kept()
+    assert len(layouts) == len(before) + 2
+    assert first == [sorted(map(str, job(spark, str(tmp_path)).collect())) for job in jobs]
+    assert kept() == layouts
+    weather.limit(5).write.mode("append").parquet(source)
+    lookups.lookup_weather(spark, str(tmp_path))
+    assert len(kept()) == len(layouts) + 1
+
+
+def test_deep_pages_read_only_their_ranges(spark):
+    table = spark.range(1000).select((F.col("id") * 7 % 1000).alias("k"))
+    got = ordering.rows_between(table, ["k"], 501, 520)
+    assert sorted((r.k, r.position) for r in got.collect()) == [(k, k + 1) for k in range(500, 520)]
+    assert "_part" in got._jdf.queryExecution().executedPlan().toString().split("PushedFilters")[1]
+    assert ordering.rows_between(table, ["k"], 1001, 1010).count() == 0
