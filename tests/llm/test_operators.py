@@ -13,6 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+import sentencepiece
 from tokenizers import Tokenizer
 
 from agroclimate.llm import (components, decontamination, pieces, quality_classifier, quality_rules, sanitisation, simhash,
@@ -145,21 +146,13 @@ def model() -> bytes:
     return pieces.default_model()
 
 
-def test_pieces_are_the_best_segmentation_and_restore_every_text(docs):
-    tool = pieces.Pieces(model())
-    scores = {}
-    for piece in tool.automaton.keys():
-        scores[piece] = tool.automaton.get(piece)[1:]
-
-    def best(word: str) -> float:
-        total = [0.0]
-        for end in range(1, len(word) + 1):
-            total.append(max([total[-1] + tool.unknown_score, *(total[a] + scores[word[a:end]][0] for a in range(end) if word[a:end] in scores)]))
-        return total[-1]
-
-    by_id = {i: score for score, i in scores.values()}
-    for word in ["▁the", "▁bridges", "▁unbelievable", "▁▁▁x", "étoile"]:
-        assert sum(by_id[i] for i in tool.best(word)) == pytest.approx(best(word))
+def test_pieces_are_those_of_plain_merging_and_restore_every_text(docs):
+    tool, library = pieces.Pieces(model()), sentencepiece.SentencePieceProcessor(model_proto=model())
+    random = np.random.default_rng(3)
+    for word in ["▁the", "▁bridges", "▁unbelievable", "▁▁▁x", "étoile", *("▁" + "".join(random.choice(list("aeinorst"), 12)) for _ in range(300))]:
+        assert [tool.texts[i] for i in tool.best(word)] == tool.merged(word)
+        if word.startswith("▁"):
+            assert tool.best(word) == library.encode(word[1:].replace("▁", " "))
     got = found(pieces.encoded_corpus(docs, model()))
     assert len(got) == len(TEXTS) and all(r.restored for r in got.values())
     for odd in ["▁ ▁▁", "<s>\x00\x01", "日本 😀  ", "<0x41>"]:
