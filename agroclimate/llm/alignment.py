@@ -29,7 +29,7 @@ from agroclimate.session import materialize
 from agroclimate.sources.tables import read_table
 
 COMMON_PAIRS = 1 << 19
-REMEMBERED_BYTES = 100 << 20
+REMEMBERED_BYTES = 200 << 20
 WORD_BYTES = 500
 
 ODD_SPACE = re.compile(r" (?:\s|$)")
@@ -90,8 +90,6 @@ class Aligner:
 
     def _learn(self, words: list[str]) -> None:
         """Align words, each after one space, and remember them; None stands for words that a tokenizer changes."""
-        if self.held > REMEMBERED_BYTES:
-            self.known, self.held = dict(list(self.known.items())[len(self.known) // 2:]), self.held // 2
         spaced = [" " + word for word in words]
         kept, a_ids, b_ids = [], [], []
         for word, text, found, b in zip(words, spaced, self.a.encode_batch_fast(spaced, add_special_tokens=False),
@@ -133,6 +131,8 @@ class Aligner:
             else:
                 a, b, groups, written, pairs = zip(*found)
                 out.append((sum(a), sum(b), sum(groups), ";".join(written), b"".join(pairs)))
+        if self.held > REMEMBERED_BYTES:
+            self.known, self.held = dict(list(self.known.items())[len(self.known) // 2:]), self.held // 2
         return out
 
 

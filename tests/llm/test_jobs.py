@@ -196,6 +196,16 @@ def test_alignment_equals_a_walk_over_both_token_lists(spark, folder):
                                   hashlib.sha256(written.encode()).hexdigest() if n_a else "")
 
 
+def test_words_that_do_not_fit_are_aligned_again(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    texts = [words(s, 20) for s in range(6)]
+    want = alignment.Aligner(tokenizer, pieces.default_model()).align(texts)
+    monkeypatch.setattr(alignment, "REMEMBERED_BYTES", 1)
+    small = alignment.Aligner(tokenizer, pieces.default_model())
+    assert [small.align([text])[0] for text in texts] == want
+
+
 def test_rare_pairs_are_joined_with_the_same_result(spark):
     links = spark.createDataFrame([(1, [5, 5, 7]), (2, [5, 9]), (3, [])], "row long, links array<long>")
     pairs = alignment.pair_counts(links)
