@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,9 @@ from agroclimate.session import materialize
 from agroclimate.sources.tables import read_table
 
 COMMON_PAIRS = 1 << 19
-REMEMBERED_BYTES = 200 << 20
-WORD_BYTES = 500
+REMEMBERED_BYTES = 150 << 20
+WORD_BYTES = 400
+WORDS_AT_ONCE = 5000
 
 ODD_SPACE = re.compile(r" (?:\s|$)")
 WORD_START = re.compile(r"(?<! )(?= \S)")
@@ -81,48 +83,58 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         letters = byte_alphabet()
-        self.a_bytes = {i: bytes(letters[c] for c in token) if set(token) <= letters.keys() else token.encode()
-                        for token, i in self.a.get_vocab().items()}
+        a_bytes = {i: bytes(letters[c] for c in token) if set(token) <= letters.keys() else token.encode()
+                   for token, i in self.a.get_vocab().items()}
+        self.a_bytes = [a_bytes.get(i, b"") for i in range(max(a_bytes) + 1)]
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(MARK, " ").encode()
                         for i, piece in enumerate(map(self.b.id_to_piece, range(len(self.b))))]
+        self.sizes = [np.array([len(x) for x in written]) for written in (self.a_bytes, self.b_bytes)]
+        # Every id as it is written inside a group and at the end of its side: "7," and "7|", or "7," and "7;".
+        self.written = [np.array([f"{i}{sign}" for sign in signs for i in range(len(sizes))], object) for signs, sizes in zip((",|", ",;"), self.sizes)]
+        self.lengths = [np.array([len(x) for x in written]) for written in self.written]
         self.known: dict[str, tuple[int, int, int, str, bytes] | None] = {}
         self.held = 0
 
     def _learn(self, words: list[str]) -> None:
         """Align words, each after one space, and remember them; None stands for words that a tokenizer changes."""
         spaced = [" " + word for word in words]
-        kept, a_ids, b_ids = [], [], []
-        for word, text, found, b in zip(words, spaced, self.a.encode_batch_fast(spaced, add_special_tokens=False),
-                                        self.b.encode(words, num_threads=1)):
-            a, same = found.ids, text.encode()
-            if b"".join([self.a_bytes[i] for i in a]) == same == b"".join([self.b_bytes[i] for i in b]):
-                kept.append(word)
-                a_ids.append(a)
-                b_ids.append(b)
-            else:
-                self.known[word] = None
-        if not kept:
+        a_ids = [found.ids for found in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
+        b_ids = self.b.encode(words, num_threads=1)
+        whole = [text.encode() for text in spaced]
+        spelled = lambda written, side: b"".join([written[i] for i in chain.from_iterable(side)])
+        if not b"".join(whole) == spelled(self.a_bytes, a_ids) == spelled(self.b_bytes, b_ids):
+            same = [text == spelled(self.a_bytes, [a]) == spelled(self.b_bytes, [b]) for text, a, b in zip(whole, a_ids, b_ids)]
+            self.known |= {word: None for word, kept in zip(words, same) if not kept}
+            words, a_ids, b_ids = (list(compress(x, same)) for x in (words, a_ids, b_ids))
+        if not words:
             return
-        ids = [np.fromiter((i for word in side for i in word), np.int64) for side in (a_ids, b_ids)]
-        ends = [np.cumsum([len(written[i]) for i in side.tolist()]) for side, written in zip(ids, (self.a_bytes, self.b_bytes))]
+        ids = [np.array(list(chain.from_iterable(side))) for side in (a_ids, b_ids)]
+        ends = [np.cumsum(sizes[i]) for sizes, i in zip(self.sizes, ids)]
         groups, links = groups_of(*ends), links_of(*ends)
-        pairs = (ids[0][links[0]] << 32) | ids[1][links[1]]
         first = [np.cumsum([0, *map(len, side)]) for side in (a_ids, b_ids)]
-        first_link = np.searchsorted(links[0], first[0])
-        for k, word in enumerate(kept):
-            a, b = (side[at[k]:at[k + 1]] for side, at in zip(groups, first))
-            written = _written(a_ids[k], b_ids[k], (a - a[0]).tolist(), (b - a[0]).tolist())
-            of_word = pairs[first_link[k]:first_link[k + 1]].tobytes()
-            self.known[word] = (len(a), len(b), int(a[-1] - a[0]) + 1, written, of_word)
-            self.held += WORD_BYTES + len(written) + len(of_word)
+        last = [np.append(group[1:] != group[:-1], True) for group in groups]
+        shown = [i + at_end * len(sizes) for i, at_end, sizes in zip(ids, last, self.sizes)]
+        order = np.argsort(np.concatenate([2 * groups[0], 2 * groups[1] + 1]), kind="stable")
+        text = "".join(np.concatenate([written[x] for written, x in zip(self.written, shown)])[order])
+        ends_of = np.cumsum(np.concatenate([lengths[x] for lengths, x in zip(self.lengths, shown)])[order]).tolist()
+        pairs = ((ids[0][links[0]] << 32) | ids[1][links[1]]).tobytes()
+        n_a, n_b = (np.diff(x).tolist() for x in first)
+        n_groups = np.diff(np.append(groups[0][first[0][:-1]], groups[0][-1] + 1)).tolist()
+        link_ends = (8 * np.searchsorted(links[0], first[0][1:])).tolist()
+        start = link_start = 0
+        for word, a, b, n, to, link_end in zip(words, n_a, n_b, n_groups, (first[0] + first[1])[1:].tolist(), link_ends):
+            end = ends_of[to - 1]
+            self.known[word] = a, b, n, text[start:end - 1], pairs[link_start:link_end]
+            self.held += WORD_BYTES + end - start + link_end - link_start
+            start, link_start = end, link_end
 
     def align(self, texts: list[str]) -> list[tuple[int, int, int, str, bytes]]:
         """Per text its tokens of A and B, its groups, the groups as text, and the id pairs of all links."""
         cut = [WORD_START.split(" " + text) if ODD_SPACE.search(" " + text) else text.split(" ") for text in texts]
         cut = [[word[1:] for word in words if word] if ODD_SPACE.search(" " + text) else words for text, words in zip(texts, cut)]
         new = list(set().union(*cut).difference(self.known))
-        if new:
-            self._learn(new)
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            self._learn(new[at:at + WORDS_AT_ONCE])
         out = []
         for text, words in zip(texts, cut):
             found = [self.known[word] for word in words] if text else [None]
@@ -136,15 +148,6 @@ class Aligner:
         return out
 
 
-def _written(a_ids: list[int], b_ids: list[int], a_groups: list[int], b_groups: list[int]) -> str:
-    """``a1,a2|b1;a3|b2,b3``: the ids of each group."""
-    groups = [([], []) for _ in range(a_groups[-1] + 1)]
-    for side, ids, of in ((0, a_ids, a_groups), (1, b_ids, b_groups)):
-        for i, group in zip(ids, of):
-            groups[group][side].append(str(i))
-    return ";".join(f"{','.join(a)}|{','.join(b)}" for a, b in groups)
-
-
 @lru_cache(maxsize=1)
 def _loaded(tokenizer: str, model: bytes) -> Aligner:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
