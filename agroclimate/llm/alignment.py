@@ -30,9 +30,10 @@ from agroclimate.session import materialize
 from agroclimate.sources.tables import read_table
 
 COMMON_PAIRS = 1 << 19
-REMEMBERED_BYTES = 150 << 20
+REMEMBERED_BYTES = 64 << 20
 WORD_BYTES = 400
 WORDS_AT_ONCE = 5000
+LINKS_AT_ONCE = 1 << 19
 
 ODD_SPACE = re.compile(r" (?:\s|$)")
 WORD_START = re.compile(r"(?<! )(?= \S)")
@@ -183,6 +184,17 @@ def pair_counts(links: DataFrame) -> DataFrame:
     return counted.join(counted.groupBy("b").agg(F.max("n").alias("most")), "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
+def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``LINKS_AT_ONCE`` links, or those of one longer text."""
+    for batch in batches:
+        sizes = np.cumsum(batch.column("links").value_lengths().to_numpy(zero_copy_only=False))
+        at = 0
+        while at < batch.num_rows:
+            to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + LINKS_AT_ONCE, "right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def link_totals(rows: DataFrame, pairs: DataFrame, common: int = COMMON_PAIRS) -> DataFrame:
     """(row, n_best, count_sum) of every row of ``rows`` (row, links): its links that are best, and the sum of all counts.
 
@@ -194,9 +206,10 @@ def link_totals(rows: DataFrame, pairs: DataFrame, common: int = COMMON_PAIRS) -
     sent = rows.sparkSession.sparkContext.broadcast(tuple(table.column(c).to_numpy() for c in ("pair", "n", "best")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _loaded.cache_clear()  # a worker that aligned texts before needs its words no more
         pair, n, best = sent.value
         pair, n, best = np.append(pair, -1), np.append(n, 0), np.append(best, False)
-        for batch in batches:
+        for batch in _link_blocks(batches):
             links, ids = batch.column("links"), batch.column("row").to_numpy()
             found = links.flatten().to_numpy()
             of = np.repeat(np.arange(len(ids)), links.value_lengths().to_numpy(zero_copy_only=False))
