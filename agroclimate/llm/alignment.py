@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from agroclimate.llm.files import small_batches
 from agroclimate.llm.pieces import MARK, default_model
 from agroclimate.llm.words import text_blocks
 from agroclimate.session import materialize
@@ -239,9 +240,10 @@ def aligned_corpus(docs: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("row"))
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    rows = materialize(align(rows, tokenizer, model, "doc_id", "row").select(
-        "doc_id", "row", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), digest.alias("groups_sha256"), "links"), "aligned")
-    totals = link_totals(rows, materialize(pair_counts(rows), "id-pairs"))
+    with small_batches(docs.sparkSession):
+        rows = materialize(align(rows, tokenizer, model, "doc_id", "row").select(
+            "doc_id", "row", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), digest.alias("groups_sha256"), "links"), "aligned")
+        totals = link_totals(rows, materialize(pair_counts(rows), "id-pairs"))
     return rows.drop("links").join(totals, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
