@@ -10,6 +10,7 @@ Counted over a corpus, links tell how often a pair of ids stands for the same te
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -26,14 +27,14 @@ from tokenizers import Tokenizer
 
 from agroclimate.llm.files import small_batches
 from agroclimate.llm.pieces import MARK, default_model
-from agroclimate.llm.words import text_blocks
+from agroclimate.llm.words import BLOCK_BYTES, text_blocks
 from agroclimate.session import materialize
 from agroclimate.sources.tables import read_table
 
 COMMON_PAIRS = 1 << 19
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 80 << 20
 WORD_BYTES = 400
-WORDS_AT_ONCE = 5000
+WORDS_AT_ONCE = 2000
 LINKS_AT_ONCE = 1 << 19
 
 ODD_SPACE = re.compile(r" (?:\s|$)")
@@ -156,18 +157,21 @@ def _loaded(tokenizer: str, model: bytes) -> Aligner:
     return Aligner(tokenizer, model)
 
 
-def align(docs: DataFrame, tokenizer: str, model: bytes, *carry: str) -> DataFrame:
+def align(docs: DataFrame, tokenizer: str, model: bytes, *carry: str, digest: bool = False) -> DataFrame:
     """Return the columns named in ``carry`` and the alignment of every row's whole ``text`` after one space.
 
     ``tokenizer`` is the text of a byte-level tokenizer file, ``model`` a SentencePiece model that adds a space in
-    front. New columns: n_a, n_b, n_groups; groups, the ids of all groups as text; links, per pair of overlapping
+    front. New columns: n_a, n_b, n_groups; groups, the ids of all groups as text, or with ``digest`` the SHA-256 of
+    that text, if it has any; links, per pair of overlapping
     tokens the id of the first tokenizer times 2**32 plus that of the second. Null and empty texts, and those that
     either tokenizer does not give back byte by byte, have no tokens. Rows are independent.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _loaded(tokenizer, model)
-        for batch in text_blocks(batches):
+        for batch in text_blocks(batches, max_bytes=BLOCK_BYTES):
             n_a, n_b, groups, written, links = zip(*aligner.align([t.as_py() or "" for t in batch.column("text")]))
+            if digest:
+                written = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in written]
             offsets = np.cumsum([0, *(len(x) // 8 for x in links)]).astype(np.int32)
             links = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(links), np.int64)))
             yield pa.record_batch([*(batch.column(c) for c in carry), *map(pa.array, (n_a, n_b, groups, written)), links],
@@ -239,10 +243,9 @@ def aligned_corpus(docs: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
     digest of the groups. The texts are encoded once; only the links are kept between the steps.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("row"))
-    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     with small_batches(docs.sparkSession):
-        rows = materialize(align(rows, tokenizer, model, "doc_id", "row").select(
-            "doc_id", "row", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), digest.alias("groups_sha256"), "links"), "aligned")
+        rows = materialize(align(rows, tokenizer, model, "doc_id", "row", digest=True).select(
+            "doc_id", "row", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), F.col("groups").alias("groups_sha256"), "links"), "aligned")
         totals = link_totals(rows, materialize(pair_counts(rows), "id-pairs"))
     return rows.drop("links").join(totals, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
