@@ -12,6 +12,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -230,15 +231,25 @@ def test_classifiers_find_what_labels_mark(spark):
                                    "doc_id long, toxic int, quality int")
     got = found(toxicity.score(frame, toxicity.train(frame, labels), "doc_id"))
     assert len(got) == 402 and all((got[i].score >= 0.7) == (i % 3 == 0) for i in range(250, 400))
-    frame = frame.select("doc_id", frame.other.alias("text"))
-    scorer = quality_classifier.train(frame, labels.where("quality = 1"))
-    got = found(quality_classifier.score(frame, scorer))
+    table = quality_classifier.measured(frame.select("doc_id", frame.other.alias("text")))
+    got = found(quality_classifier.score(table, quality_classifier.train(table, labels.where("quality = 1"))))
     assert len(got) == 402 and all((got[i].score >= 0.5) == (i % 4 != 0) for i in range(250, 400))
 
 
+def test_class_prior_comes_from_all_texts(spark):
+    # One text in four is full of symbols; trusted are some of the others.
+    frame = spark.createDataFrame([(i, text(i, 60) if i % 4 else "### $$$ %% || " * 20) for i in range(400)], "doc_id long, text string")
+    table = quality_classifier.measured(frame)
+    shapes = np.array([row["shape"] for row in table.collect()])
+    trusted = quality_classifier.shapes(pa.array([text(i, 60) for i in range(1, 250) if i % 4]))
+    split = quality_classifier.Scorer(shapes.mean(axis=0), shapes.std(axis=0) + 1e-3)
+    assert abs(quality_classifier.estimate_prior(table, trusted, split) - 0.75) < 0.1
+
+
 def test_empty_tables_give_empty_results(spark, docs, tmp_path):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, toxic int, quality int")
     tree, counts = suffix_tree_lm.learn(none)
+    shapes = quality_classifier.measured(none)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         source = file.read()
     folder = as_uri(str(tmp_path))
@@ -246,6 +257,6 @@ def test_empty_tables_give_empty_results(spark, docs, tmp_path):
         simhash.near_duplicates(none), quality_rules.rate_documents(none, labels), sanitisation.sanitise(none),
         decontamination.find_benchmark(none, docs.selectExpr("doc_id AS item_id", "text").limit(0), "doc_id"),
         pieces.encoded_corpus(none, model()), toxicity.score(none, toxicity.train(none, labels), "doc_id"),
-        quality_classifier.score(none, quality_classifier.train(none, labels)), suffix_tree_lm.score(none, tree, counts),
+        quality_classifier.score(shapes, quality_classifier.train(shapes, labels)), suffix_tree_lm.score(none, tree, counts),
         token_files.read_token_files(token_files.write_token_files(none, folder, source), folder)]
     assert [frame.count() for frame in results] == [0] * len(results)
