@@ -33,6 +33,10 @@ LENGTH = 1024
 SEQUENCES_PER_BATCH = 256
 REMEMBERED_WORDS = 1 << 19
 LONGEST_REMEMBERED = 64
+WORDS_AT_ONCE = 512
+
+# How byte-level vocabularies write a space.
+SPACE = "\u0120"
 
 ODD_SPACE = re.compile(r" (?:\s|$)")
 WORD_START = re.compile(r"(?= \S)")
@@ -42,27 +46,45 @@ class Encoder:
     """Byte-level BPE that encodes each distinct word of a task once.
 
     The tokenizer never joins what stands before a space with the visible character after it, so text can
-    be cut there; the ids of the pieces are those of the whole text. Special tokens written out in a text get
-    their own ids, as the library does by default.
+    be cut there; the ids of the pieces are those of the whole text. For the same reason new words are encoded many
+    at a time, as one text: a word's ids begin at the only one that starts with its space. Special tokens written
+    out in a text get their own ids, as the library does by default.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.width = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        vocabulary = self.tokenizer.get_vocab()
+        self.width = np.uint16 if len(vocabulary) <= 1 << 16 else np.uint32
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
         self.known: dict[str, bytes] = {}
 
     @staticmethod
     def cut(text: str) -> list[str]:
+        """The pieces of a text: a word stands for itself after a space, any other piece is marked by one more space."""
         if ODD_SPACE.search(text):
-            return WORD_START.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + word for word in rest]] if first else [" " + word for word in rest]
+            return [" " + piece for piece in WORD_START.split(text)]
+        first, *words = text.split(" ")
+        return [" " + first, *words] if first else words
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, self.width) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: list[str]) -> None:
+        pieces = [piece for piece in new if " " in piece]
+        for piece, ids in zip(pieces, self._ids([piece[1:] for piece in pieces])):
+            self.known[piece] = ids.tobytes()
+        words = [word for word in new if " " not in word]
+        if words:
+            ids = np.concatenate(self._ids([" " + " ".join(words[i:i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]))
+            edges = (np.append(np.flatnonzero(self.after_space[ids]), len(ids)) * ids.itemsize).tolist()
+            data = ids.tobytes()
+            self.known.update((word, data[start:end]) for word, start, end in zip(words, edges, edges[1:]))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         cut = [self.cut(text) for text in texts]
         new = list(set().union(*cut).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, self.width).tobytes()
+        self._learn(new)
         known = self.known
         ids = [np.frombuffer(b"".join([known[word] for word in words]), self.width) for words in cut]
         forget(known, new, REMEMBERED_WORDS, LONGEST_REMEMBERED)
