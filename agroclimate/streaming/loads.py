@@ -68,6 +68,11 @@ def _sized(df: DataFrame) -> DataFrame:
     return df
 
 
+def _of_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Rows of a batch's few stations. Their ids are broadcast, so that a stored table is scanned, but not shuffled whole."""
+    return rows.join(stations, "station_id", "left_semi")
+
+
 def _ordered(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     return rows.select(*keys, *values, *[F.col(c).alias(f"_{c}") for c in LINE_ORDER])
 
@@ -217,14 +222,14 @@ def _upsert_batch(batch: DataFrame, batch_id: int, out: str, base_keys: DataFram
     now = run_timestamp()
     ok = landing.accepted_station_lines(landing.station_file_lines(batch))
     last = _sized(_ordered(keep_last(ok, S.WEATHER_KEY, LINE_ORDER), S.WEATHER_KEY, S.MEASURES))
+    stations = _sized(last.select("station_id").distinct())
     try:
         log.write_batch(last.select("*", F.lit(now).cast("timestamp").alias("batch_time")),
                         f"{out}/candidates", batch_id)
         earlier = log.read_log(spark, f"{out}/candidates", candidate_schema("weather")) \
             .where(F.col("batch") < F.lit(batch_id)).select(*S.WEATHER_KEY)
         batch_keys = last.select(*S.WEATHER_KEY)
-        hits = (base_keys.join(batch_keys, S.WEATHER_KEY, "left_semi")
-                .unionByName(earlier.join(batch_keys, S.WEATHER_KEY, "left_semi")))
+        hits = _of_stations(base_keys.unionByName(earlier), stations).join(batch_keys, S.WEATHER_KEY, "left_semi")
         known = hits.distinct().select(*S.WEATHER_KEY, F.lit(True).alias("_known"))
         flagged = last.join(known, S.WEATHER_KEY, "left")
         counts = flagged.agg(F.count_if(F.col("_known").isNull()).alias("created"),
@@ -232,6 +237,7 @@ def _upsert_batch(batch: DataFrame, batch_id: int, out: str, base_keys: DataFram
                              F.lit(now).cast("timestamp").alias("batch_time"))
         log.write_batch(counts, f"{out}/counts", batch_id)
     finally:
+        stations.unpersist()
         last.unpersist()
 
 
