@@ -97,6 +97,9 @@ def _load_batch(batch: DataFrame, batch_id: int, out: str, base_keys: DataFrame,
     parsed = parsed.persist()
     first = _sized(_ordered(keep_first(landing.accepted(parsed), keys, LINE_ORDER), keys, values))
     try:
+        if kind == "weather":
+            # Station-years with an accepted line, for refreshing their statistics.
+            log.write_batch(first.select("station_id", F.year("date").alias("year")).distinct(), f"{out}/touched", batch_id)
         candidates = merge.new_rows_of_increment(first, base_keys, keys)
         log.write_batch(candidates.select("*", stamp.alias("batch_time")), f"{out}/candidates", batch_id)
         log.write_batch(landing.rejected(parsed).select(*QUARANTINE), f"{out}/quarantine", batch_id)
@@ -167,6 +170,9 @@ def stream_load(spark: SparkSession, landing_dir: str, base: DataFrame, out: str
 # Statistics refresh after each weather batch.
 
 
+TOUCHED = T.StructType([T.StructField("station_id", T.StringType()), T.StructField("year", T.IntegerType())])
+
+
 def _stats_schema() -> T.StructType:
     return T.StructType([T.StructField("station_id", T.StringType()), T.StructField("year", T.IntegerType())]
                         + [T.StructField(m, T.DoubleType()) for m in S.STAT_MEASURES]
@@ -174,13 +180,15 @@ def _stats_schema() -> T.StructType:
 
 
 def refresh_stats_batch(batch: DataFrame, batch_id: int, out: str, base_weather: DataFrame) -> None:
-    """Recompute complete-day statistics of the station-years this batch touched, from the whole table."""
+    """Recompute complete-day statistics of the station-years this batch touched, from the whole table.
+
+    The batch must have been loaded: its load tells the station-years, so its lines are not parsed again.
+    """
     spark = batch.sparkSession
     if log.committed(spark, f"{out}/stats_updates", batch_id):
         return
     now = run_timestamp()
-    touched = _sized(landing.accepted_station_lines(landing.station_file_lines(batch))
-                     .select("station_id", F.year("date").alias("year")).distinct())
+    touched = _sized(log.read_log(spark, f"{out}/touched", TOUCHED).where(F.col("batch") == batch_id).select(*S.STATS_KEY).distinct())
     try:
         stored = base_weather.select(*S.WEATHER_PUBLIC, F.year("date").alias("year")).join(touched, S.STATS_KEY, "left_semi")
         days = stored.select(*S.WEATHER_PUBLIC).unionByName(

@@ -8,9 +8,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from agroclimate import schemas as S
+from agroclimate import session
 from agroclimate.plans import loads
 from agroclimate.session import run_dir
 from agroclimate.sinks import tables as T
+from agroclimate.sources import landing
 from agroclimate.streaming import loads as stream
 
 T0 = dt.datetime(2024, 1, 1)
@@ -92,6 +94,16 @@ def test_refreshed_statistics_do_not_depend_on_batches(spark):
     assert results == [[(1999, 5.0), (2001, 4.0)], [(2000, 5.0), (2001, 4.0)]] * 2
 
 
+def test_refresh_knows_the_station_years_from_the_load(spark):
+    # A made-up object. The refresh gets no lines, so it can't parse them a second time.
+    base, folder = spark.createDataFrame([], S.WEATHER), tempfile.mkdtemp(prefix="agro-touched-")
+    _landing(spark, f"{folder}/landing", [(1, "wx_data/S.txt", T0, 1, "20000101\t9\t9\t9")])
+    stream.stream_load(spark, f"{folder}/landing", base, f"{folder}/out", "weather",
+                       after_batch=lambda b, i: stream.refresh_stats_batch(b.limit(0), i, f"{folder}/out", base))
+    table = stream.stats_table(spark, f"{folder}/out", spark.createDataFrame([], S.WEATHER_STATS))
+    assert [(r.station_id, r.year, r.avg_max_temp) for r in table.collect()] == [("S", 2000, 9.0)]
+
+
 def test_compaction_folds_the_log_into_a_new_base(spark):
     # Made-up objects for one station.
     folder = tempfile.mkdtemp(prefix="agro-compact-")
