@@ -87,12 +87,11 @@ def _load_batch(batch: DataFrame, batch_id: int, out: str, base_keys: DataFrame,
         return
     now = run_timestamp()
     stamp = F.lit(now).cast("timestamp")
-    lines = landing.distinct_lines(batch)
     if kind == "weather":
-        parsed = landing.parse_station_lines(landing.station_file_lines(lines))
+        parsed = landing.scan_station_files(batch)
         keys, values = S.WEATHER_KEY, S.MEASURES
     else:
-        parsed = landing.parse_yield_lines(landing.yield_file_lines(lines))
+        parsed = landing.scan_yield_files(batch)
         keys, values = S.YIELD_KEY, ["corn_yield"]
     parsed = parsed.persist()
     first = _sized(_ordered(keep_first(landing.accepted(parsed), keys, LINE_ORDER), keys, values))

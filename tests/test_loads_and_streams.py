@@ -104,6 +104,17 @@ def test_refresh_knows_the_station_years_from_the_load(spark):
     assert [(r.station_id, r.year, r.avg_max_temp) for r in table.collect()] == [("S", 2000, 9.0)]
 
 
+def test_yield_stream_compares_only_lines_of_yield_files(spark, monkeypatch):
+    # Made-up objects: one of each kind.
+    compared, distinct = [], landing.distinct_lines
+    monkeypatch.setattr(landing, "distinct_lines", lambda lines: compared.extend(r.file_path for r in lines.collect()) or distinct(lines))
+    folder = tempfile.mkdtemp(prefix="agro-yields-")
+    _landing(spark, f"{folder}/landing", [(1, "wx_data/S.txt", T0, 1, "20000101\t9\t9\t9"), (2, "yld_data/y.txt", T0, 1, "2000\t5")])
+    stream.stream_load(spark, f"{folder}/landing", spark.createDataFrame([], S.CROP_YIELD), f"{folder}/out", "yield")
+    assert compared == ["yld_data/y.txt"]
+    assert [r.year for r in stream.appended_rows(spark, f"{folder}/out", "yield").collect()] == [2000]
+
+
 def test_compaction_folds_the_log_into_a_new_base(spark):
     # Made-up objects for one station.
     folder = tempfile.mkdtemp(prefix="agro-compact-")
