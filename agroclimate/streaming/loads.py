@@ -95,8 +95,10 @@ def _load_batch(batch: DataFrame, batch_id: int, out: str, base_keys: DataFrame,
         keys, values = S.YIELD_KEY, ["corn_yield"]
     parsed = parsed.persist()
     first = _sized(_ordered(keep_first(landing.accepted(parsed), keys, LINE_ORDER), keys, values))
+    stations = _sized(first.select(keys[0]).distinct())
     try:
         if kind == "weather":
+            base_keys = _of_stations(base_keys, stations)
             # Station-years with an accepted line, for refreshing their statistics.
             log.write_batch(first.select("station_id", F.year("date").alias("year")).distinct(), f"{out}/touched", batch_id)
         candidates = merge.new_rows_of_increment(first, base_keys, keys)
@@ -112,6 +114,7 @@ def _load_batch(batch: DataFrame, batch_id: int, out: str, base_keys: DataFrame,
                             added.alias("rows_added"), stamp.alias("batch_time"))
         log.write_batch(counts, f"{out}/audit", batch_id)
     finally:
+        stations.unpersist()
         first.unpersist()
         parsed.unpersist()
 
