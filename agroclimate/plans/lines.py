@@ -10,7 +10,7 @@ from agroclimate.functions import parsing as P
 from agroclimate.operators import merge
 from agroclimate.operators.dedup import LINE_ORDER, keep_first, keep_last
 from agroclimate.plans import incoming
-from agroclimate.session import run_dir
+from agroclimate.session import materialize, run_dir, small_splits
 from agroclimate.sources import landing, tables
 from agroclimate.sinks import files
 
@@ -95,13 +95,17 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     Three shrinking aggregations, each combining map-side before its shuffle:
     copies of a line collapse first, then lines per file, then files per key,
     so even a key repeated on a large share of all lines moves few rows.
+    The keys are written and returned as written, and a task reads few enough
+    lines to hold their keys.
     """
     rows = incoming.keyed_station_rows(spark, data_dir)
     per_line = rows.select("station_id", "date", "file_id", "line_no").distinct()
     per_file = per_line.groupBy("station_id", "date", "file_id").agg(F.count(F.lit(1)).alias("lines"))
-    return (per_file.groupBy("station_id", "date")
-                    .agg(F.sum("lines").alias("line_count"), F.count(F.lit(1)).alias("file_count"))
-                    .where(F.col("line_count") > 1))
+    repeated = (per_file.groupBy("station_id", "date")
+                        .agg(F.sum("lines").alias("line_count"), F.count(F.lit(1)).alias("file_count"))
+                        .where(F.col("line_count") > 1))
+    with small_splits(spark):
+        return materialize(repeated, "repeated-keys")
 
 
 def _keyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,6 +115,17 @@ def test_yield_stream_compares_only_lines_of_yield_files(spark, monkeypatch):
     assert [r.year for r in stream.appended_rows(spark, f"{folder}/out", "yield").collect()] == [2000]
 
 
+def test_small_splits_give_tasks_less_to_read(spark, monkeypatch):
+    name = "spark.sql.files.maxPartitionBytes"
+    path, before = f"{run_dir(spark, 'test-splits')}/data", spark.conf.get(name)
+    spark.range(0, 800, 1, 8).write.parquet(path)
+    monkeypatch.setattr(session, "SPLIT_BYTES", 4096)
+    usual = spark.read.parquet(path).rdd.getNumPartitions()
+    with session.small_splits(spark):
+        assert spark.read.parquet(path).rdd.getNumPartitions() == 8 > usual
+    assert spark.conf.get(name) == before
+
+
 def test_compaction_folds_the_log_into_a_new_base(spark):
     # Made-up objects for one station.
     folder = tempfile.mkdtemp(prefix="agro-compact-")
