@@ -10,7 +10,7 @@ from agroclimate.functions.keys import station_key
 from agroclimate.operators.dedup import keep_first
 from agroclimate.plans import incoming, loads
 from agroclimate.plans.reference_sql import INGEST_WEATHER, STATION_LINES
-from agroclimate.session import run_dir
+from agroclimate.session import run_dir, small_splits
 from agroclimate.sinks import files
 from agroclimate.sources import tables
 
@@ -69,9 +69,10 @@ def one_spelling(weather: DataFrame) -> DataFrame:
 
 def merge_station_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the station files, then write the weather table with one id for each station."""
-    appended = loads.ingest_weather(spark, data_dir).select(*S.WEATHER_PUBLIC)
-    weather = tables.read_weather(spark, data_dir).select(*S.WEATHER_PUBLIC).unionByName(appended)
-    return files.write_parquet(one_spelling(weather), f"{run_dir(spark, 'spellings')}/weather")
+    with small_splits(spark):
+        appended = loads.ingest_weather(spark, data_dir).select(*S.WEATHER_PUBLIC)
+        weather = tables.read_weather(spark, data_dir).select(*S.WEATHER_PUBLIC).unionByName(appended)
+        return files.write_parquet(one_spelling(weather), f"{run_dir(spark, 'spellings')}/weather")
 
 
 MERGE_STATION_SPELLINGS_SQL = f"""
