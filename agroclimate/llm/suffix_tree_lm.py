@@ -14,9 +14,10 @@ of the most frequent entries, the other marks the hash buckets of all entries.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +30,16 @@ from agroclimate.llm.words import mixed, split_words, summed, text_blocks
 from agroclimate.session import materialize
 from agroclimate.sources.tables import read_table
 
-COMMON_SHARE = 1e-6
 MIN_COUNT = 5
 MIN_DIVERGENCE = 0.02
 
 END = np.uint64(0xE0F)
-HELD_KEYS = 1 << 21
+GAP = np.uint64(0)
+HELD_KEYS = 1 << 20
+TABLE_KEYS = 1 << 20
 MARKS = 1 << 27
 BITMAP_BYTES = 4096
+PART_TOKENS = 1 << 21
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,55 +48,122 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.codes(), words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def contexts(codes: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
-    """The code of the ``length`` tokens before each token, 0 where the text has fewer."""
-    out = np.zeros(len(codes), np.uint64)
-    at = np.arange(len(codes)) - np.repeat(first[:-1], np.diff(first))
-    full = np.flatnonzero(at >= length)
-    for back in range(length, 0, -1):
-        out[full] = mixed(out[full] * np.uint64(3) + codes[full - back])
-    return out
-
-
 def followed(context: np.ndarray, code: np.ndarray) -> np.ndarray:
     return mixed(context * np.uint64(5) + code)
 
 
+def phrases(codes: np.ndarray, context: np.ndarray | None) -> np.ndarray:
+    """The code of each token together with its context, or of the token alone."""
+    return codes if context is None else followed(context, codes)
+
+
+def longer(codes: np.ndarray, context: np.ndarray | None) -> np.ndarray:
+    """Contexts one token longer than ``context``, which is None for those of no token; 0 where a text or run has fewer."""
+    out = np.zeros(len(codes), np.uint64)
+    inside = (codes[:-1] != END) & (codes[:-1] != GAP)
+    if context is not None:
+        inside &= context[:-1] != 0
+    out[1:] = np.where(inside, mixed(phrases(codes, context)[:-1]), np.uint64(0))
+    return out
+
+
 def _position(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Where each key stands, or -1."""
     if not len(sorted_keys):
         return np.full(len(keys), -1)
+    # Neighbouring keys are found near each other, which spares most reads of a large table.
+    order = np.argsort(keys)
+    keys = keys[order]
     at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-    return np.where(sorted_keys[at] == keys, at, -1)
-
-
-def _count(docs: DataFrame, find: Callable[[pa.Array], tuple[np.ndarray, ...]], *told: str) -> DataFrame:
-    """(key, n, ...) over all documents: how often ``find`` gives each key, and what else it tells of the key.
+    out = np.empty(len(keys), np.int64)
+    out[order] = np.where(sorted_keys[at] == keys, at, -1)
+    return out
 
-    Tasks add up before they send anything, and hold a bounded number of keys.
-    """
-    names = ["key", "n", *told]
 
+def _count_words(docs: DataFrame) -> DataFrame:
+    """(key, n) of all words. Tasks add up before they send anything, and hold a bounded number of words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
-        pack = lambda columns: pa.record_batch([pa.array(c.view(np.int64)) for c in columns], names)
-        for batch in text_blocks(batches):
-            key, *rest = find(batch.column(0))
-            held.append(summed(key, np.ones(len(key), np.int64), *rest))
-            if sum(len(columns[0]) for columns in held) > HELD_KEYS:
-                held = [summed(*map(np.concatenate, zip(*held)))]
-                if len(held[0][0]) > HELD_KEYS // 2:
-                    yield pack(held.pop())
-        if held:
-            yield pack(summed(*map(np.concatenate, zip(*held))))
-
-    return (docs.select("text").mapInArrow(run, ", ".join(f"{name} long" for name in names))
-            .groupBy("key").agg(F.sum("n").alias("n"), *(F.first(name).alias(name) for name in told)))
-
-
-def _collected(counts: DataFrame, least: float) -> tuple[np.ndarray, ...]:
-    """The columns of all keys counted at least ``least`` times, a share of the corpus that bounds their number."""
-    found = counts.where(F.col("n") >= least).toArrow()
+        for key, n in _added_up((tokens(batch.column(0))[0],) for batch in text_blocks(batches)):
+            yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
+
+    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _added_up(blocks: Iterable[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Count the keys of all blocks, (key, ...) each, and give (key, n, ...) whenever too many different ones are held."""
+    held: list[tuple[np.ndarray, ...]] = []
+    for key, *told in blocks:
+        held.append(summed(key, np.ones(len(key), np.int64), *told))
+        if sum(len(columns[0]) for columns in held) > HELD_KEYS:
+            held = [summed(*map(np.concatenate, zip(*held)))]
+            if len(held[0][0]) > HELD_KEYS // 2:
+                yield held.pop()
+    if held:
+        yield summed(*map(np.concatenate, zip(*held)))
+
+
+def _groups(sorted_keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    return np.flatnonzero(np.append(True, sorted_keys[1:] != sorted_keys[:-1])[:len(sorted_keys)])
+
+
+def _squeezed(values: np.ndarray) -> bytes:
+    """The bytes of an array, compressed, after their number."""
+    return values.nbytes.to_bytes(8, "little") + pa.Codec("zstd", compression_level=3).compress(values.tobytes(), asbytes=True)
+
+
+def _restored(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.Codec("zstd").decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True), kind)
+
+
+PACKED = "part int, contexts binary, shorter binary, sizes binary, codes binary, counts binary"
+
+
+def _packed(context: np.ndarray, shorter: np.ndarray, code: np.ndarray, n: np.ndarray, parts: int) -> pa.RecordBatch:
+    """One row for each part of the contexts, with the words that follow each context."""
+    order = np.argsort(context)
+    context, shorter, code, n = (x[order] for x in (context, shorter, code, n))
+    new = _groups(context)
+    sizes = np.diff(np.append(new, len(context)))
+    # Contexts in ascending order are cut into parts of equal width.
+    part = (context[new] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    edges = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+    words = np.append(new, len(context))[edges]
+    cut = lambda values, at: pa.array([_squeezed(values[a:b]) for a, b in zip(at, at[1:])], pa.binary())
+    return pa.record_batch(
+        [pa.array(np.arange(parts, dtype=np.int32)), cut(context[new], edges), cut(shorter[new], edges), cut(sizes.astype(np.uint32), edges),
+         cut(code, words), cut(n.astype(np.uint32), words)],
+        [column.split()[0] for column in PACKED.split(", ")]).filter(pa.array(np.diff(edges) > 0))
+
+
+FREQUENT = "key long, n long, context long, back long, total long"
+
+
+def _add_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up packed rows of the same parts and keep the phrases counted at least ``MIN_COUNT`` times."""
+    rows = pa.Table.from_batches(batches) if (batches := [b for b in batches if b.num_rows]) else None
+    if rows is None:
+        return
+    joined = lambda name, kind: np.concatenate([_restored(data.as_py(), kind) for data in rows[name]])
+    sizes = joined("sizes", np.uint32)
+    context, shorter = (np.repeat(joined(name, np.uint64), sizes) for name in ("contexts", "shorter"))
+    code, n = joined("codes", np.uint64), joined("counts", np.uint32).astype(np.int64)
+    del rows
+    own, total = summed(context, n)
+    _, n, context, shorter, code = summed(followed(context, code), n, context, shorter, code)
+    kept = (n >= MIN_COUNT) & (code != GAP)
+    n, context, shorter, code = n[kept], context[kept], shorter[kept], code[kept]
+    back = np.where(shorter == 0, code, followed(shorter, code))
+    columns = [followed(context, code), n, context, back, total[np.searchsorted(own, context)]]
+    yield pa.record_batch([pa.array(c.view(np.int64)) for c in columns], [column.split()[0] for column in FREQUENT.split(", ")])
+
+
+def _most_frequent(counts: DataFrame) -> tuple[np.ndarray, ...]:
+    """The columns of the keys counted most often, ``TABLE_KEYS`` at most."""
+    step = F.floor(F.log2("n") * 8)
+    sizes = sorted(((row.step, row.keys) for row in counts.groupBy(step.alias("step")).agg(F.count("*").alias("keys")).collect()), reverse=True)
+    fitting = [at for (at, _), keys in zip(sizes, accumulate(keys for _, keys in sizes)) if keys <= TABLE_KEYS]
+    found = (counts.where(step >= fitting[-1]) if fitting else counts.limit(0)).toArrow()
     columns = [found[name].to_numpy() for name in found.column_names]
     order = np.argsort(columns[0].view(np.uint64))
     return tuple(c[order] if name == "n" else c[order].view(np.uint64) for name, c in zip(found.column_names, columns))
@@ -130,31 +200,77 @@ class SuffixTree:
         return (count + 1) / (self.n + self.distinct + 1)
 
 
-def _grown(docs: DataFrame, length: int, known: DataFrame) -> DataFrame:
-    """(key, n, p, gain, kept) of the contexts of ``length`` words that may grow and of the words after them.
+def _token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The tokens of texts, or of runs stored by ``_runs``."""
+    for batch in batches:
+        if batch.schema.names == ["tokens"]:
+            yield from (_restored(data.as_py(), np.uint64) for data in batch.column(0))
+        else:
+            yield from (tokens(block.column(0))[0] for block in text_blocks([batch]))
 
-    ``known`` has the same of those one word shorter. ``p`` is null for contexts. A context that is not kept gives
-    words the probability of the shorter one, and may grow if that one is kept.
+
+def _runs(docs: DataFrame, frequent: DataFrame, length: int) -> DataFrame:
+    """The parts of all texts that hold frequent phrases of ``length`` words, each with the word after it.
+
+    Only these can have longer frequent phrases. A gap follows each part.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(_marks(known))
+    sent = docs.sparkSession.sparkContext.broadcast(_marks(frequent))
 
-    def find(texts: pa.Array) -> tuple[np.ndarray, ...]:
-        codes, first = tokens(texts)
-        own, shorter = contexts(codes, first, length), contexts(codes, first, length - 1)
-        on = own != 0
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes in _token_blocks(batches):
+            context = None
+            for _ in range(length - 1):
+                context = longer(codes, context)
+            last = (context != 0) & _marked(sent.value, followed(context, codes))
+            edges = np.flatnonzero(np.diff(np.concatenate([[False], last, [False]]).astype(np.int8)))
+            start, end = edges[::2] - length + 1, np.minimum(edges[1::2] + 1, len(codes))
+            sizes = end - start + 1
+            to = np.cumsum(sizes)
+            at = np.arange(sizes.sum()) + np.repeat(start - to + sizes, sizes)
+            kept = codes[np.minimum(at, len(codes) - 1)]
+            kept[to - 1] = GAP
+            yield pa.record_batch([pa.array([_squeezed(kept)], pa.binary())], ["tokens"])
+
+    return materialize(docs.select("text").mapInArrow(run, "tokens binary"), "frequent-runs")
+
+
+def _count_phrases(source: DataFrame, length: int, known: DataFrame, parts: int) -> DataFrame:
+    """(key, n, context, back, total) of the frequent phrases of a context of ``length`` words and one after it.
+
+    ``known`` has the contexts that may grow and the words after them. ``back`` is the phrase without its first word,
+    ``total`` how often the context occurs. Phrases travel packed, a context once for all words after it.
+    """
+    sent = source.sparkSession.sparkContext.broadcast(_marks(known))
+
+    def find(codes: np.ndarray) -> tuple[np.ndarray, ...]:
+        shorter, own = None, longer(codes, None)
+        for _ in range(length - 1):
+            shorter, own = own, longer(codes, own)
+        frequent = _marked(sent.value, phrases(codes, shorter))
+        on = (own != 0) & (codes != GAP)
         if length > 1:
             on &= _marked(sent.value, shorter)
-        own, back = own[on], followed(shorter[on], codes[on]) if length > 1 else codes[on]
-        next_word = _marked(sent.value, back)
-        of = own[next_word]
-        return (np.append(own, followed(of, codes[on][next_word])), np.append(own, of),
-                np.append(np.zeros(len(own), np.uint64), back[next_word]))
-
-    counts = materialize(_count(docs, find, "context", "back").where(F.col("n") >= MIN_COUNT), "phrase-counts")
-    totals = counts.where("key = context").select("context", F.col("n").alias("total"))
-    words = (counts.where("key != context").join(totals, "context")
-             .join(known.where("p IS NOT NULL").select(F.col("key").alias("back"), F.col("p").alias("before"),
-                                                            F.col("kept").alias("open")), "back")
+        if length <= 2:
+            # All phrases this short were counted, so a context that is not among them is rare.
+            on[1:] &= frequent[:-1]
+        own, code = own[on], np.where(frequent[on], codes[on], GAP)
+        return followed(own, code), own, np.zeros(len(own), np.uint64) if shorter is None else shorter[on], code
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, n, context, shorter, code in _added_up(map(find, _token_blocks(batches))):
+            yield _packed(context, shorter, code, n, parts)
+
+    return materialize(source.mapInArrow(run, PACKED).repartitionById(parts, "part").mapInArrow(_add_packed, FREQUENT), "phrase-counts")
+
+
+def _grown(counts: DataFrame, known: DataFrame) -> DataFrame:
+    """(key, n, p, gain, kept) of the contexts that may grow and of the words after them, from the counts of their phrases.
+
+    ``known`` has the same of those one word shorter. ``p`` is null for contexts. A context that is not kept gives
+    words the probability of the shorter one, and may grow if that one is kept.
+    """
+    words = (counts.join(known.where("p IS NOT NULL").select(F.col("key").alias("back"), F.col("p").alias("before"),
+                                                             F.col("kept").alias("open")), "back")
              .select("key", "n", "context", "total", "before", "open", (F.col("n") / (F.col("total") + 1)).alias("p")))
     rest = lambda name: F.least(F.lit(1.0), F.greatest(F.lit(1e-9), 1 - F.sum(name)))
     factor = F.col("other") / F.col("other_before")
@@ -172,14 +288,20 @@ def _grown(docs: DataFrame, length: int, known: DataFrame) -> DataFrame:
 
 def learn(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
     """The tree and the table (key, n) of all word counts, from the texts of ``docs``."""
-    counts = materialize(_count(docs, lambda texts: tokens(texts)[:1]), "word-counts")
+    docs = docs.select("text")
+    counts = materialize(_count_words(docs), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     known = counts.where(F.col("n") >= MIN_COUNT).select("key", ((F.col("n") + 1) / F.lit(total.n + total.distinct + 1)).alias("p"),
                                                         F.lit(True).alias("kept"))
-    levels = [_grown(docs, 1, known)]
-    while not levels[-1].isEmpty():
-        levels.append(_grown(docs, len(levels) + 1, levels[-1]))
-    common = _collected(counts, COMMON_SHARE * total.n)
+    parts = 1 + total.n // PART_TOKENS
+    source, levels = docs, []
+    while not levels or not levels[-1].isEmpty():
+        length, before = len(levels) + 1, levels[-1] if levels else known
+        phrase_counts = _count_phrases(source, length, before, parts)
+        levels.append(_grown(phrase_counts, before))
+        if length == 2:
+            source = _runs(docs, phrase_counts, 3)
+    common = _most_frequent(counts)
     nodes = reduce(DataFrame.unionByName, levels).where("kept").select("key", "n", "gain")
     return SuffixTree(total.n, total.distinct, *common, len(levels) - 1, nodes), counts
 
@@ -194,7 +316,7 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
     ``base_score`` takes every word alone, ``score`` in its context. The end of a text counts as a word, so an
     empty or null text has one. Repeated rows get equal scores.
     """
-    often = _collected(tree.nodes, COMMON_SHARE * tree.n * max(1, tree.depth))
+    often = _most_frequent(tree.nodes)
     frequent, gains = often[0], often[2].view(np.float64)
     words, p_word, unknown, depth = tree.common, tree.root(tree.common_count), tree.root(0), tree.depth
     sent = docs.sparkSession.sparkContext.broadcast((words, p_word, frequent, gains, _marks(tree.nodes)))
@@ -210,9 +332,10 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
             p = np.full(len(codes), unknown)
             p[common] = p_word[at[common]]
             gain, others = np.zeros(batch.num_rows), [(codes[~common], owner[~common])]
-            on, kept = np.arange(len(codes)), np.ones(len(codes), bool)
-            for length in range(1, depth + 1):
-                context = contexts(codes, first, length)[on]
+            on, kept, every = np.arange(len(codes)), np.ones(len(codes), bool), None
+            for _ in range(depth):
+                every = longer(codes, every)
+                context = every[on]
                 inside = (context != 0) & _marked(marks, context)
                 context, at = context[inside], on[inside]
                 word = followed(context, codes[at])

@@ -222,6 +222,26 @@ def test_language_model_knows_long_contexts_at_any_corpus_size(spark):
         assert right.score > wrong.score + 1
 
 
+def test_longer_phrases_are_counted_from_the_repeated_parts_alone(spark):
+    # Six copies of one passage made up for the test, each with words of its own around it and one after "river".
+    passage = "the old bridge over the slow river"
+    texts = [f"{' '.join(f'w{i}x{k}' for k in range(200))} {passage} {'ends' if i else 'bends'} y{i}" for i in range(6)]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(2)
+    known = suffix_tree_lm._count_words(frame).where("n >= 5").selectExpr("key")
+    source = frame
+    for length in range(1, 5):
+        counts = suffix_tree_lm._count_phrases(source, length, known, 3)
+        split = [[*t.split(), None] for t in texts]
+        want = Counter(tuple(w[i:i + length + 1]) for w in split for i in range(len(w) - length))
+        contexts = Counter(p[:-1] for p in want.elements())
+        assert sorted((r.n, r.total) for r in counts.collect()) == sorted((n, contexts[p[:-1]]) for p, n in want.items() if n >= 5)
+        known = counts.selectExpr("explode(array(key, context)) AS key").distinct()
+        if length == 2:
+            source = suffix_tree_lm._runs(frame, counts, 3)
+            kept = sum(len(suffix_tree_lm._restored(r.tokens, np.uint64)) for r in source.collect())
+            assert kept <= 6 * 10
+
+
 def test_classifiers_find_what_labels_mark(spark):
     # Texts with the made-up word "grumblex" stand for toxic ones, those full of symbols for bad ones.
     rows = [(i, text(i, 60) + (" grumblex" if i % 3 == 0 else ""), text(i, 60) if i % 4 else "### $$$ %% || " * 20) for i in range(400)]
