@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agroclimate.llm.toxicity import held_out
-from agroclimate.llm.words import mixed, split_words, summed, text_blocks
+from agroclimate.llm.words import mixed, power_tables, split_words, summed, text_blocks
+from agroclimate.operators.sizing import estimated_bytes
 from agroclimate.session import materialize
 from agroclimate.sources.tables import read_table
 
@@ -40,6 +41,8 @@ TABLE_KEYS = 1 << 20
 MARKS = 1 << 27
 BITMAP_BYTES = 4096
 PART_TOKENS = 1 << 21
+LEAST_PARTS = 6
+TEXT_BYTES = 32 << 20
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,14 +60,23 @@ def phrases(codes: np.ndarray, context: np.ndarray | None) -> np.ndarray:
     return codes if context is None else followed(context, codes)
 
 
-def longer(codes: np.ndarray, context: np.ndarray | None) -> np.ndarray:
-    """Contexts one token longer than ``context``, which is None for those of no token; 0 where a text or run has fewer."""
-    out = np.zeros(len(codes), np.uint64)
-    inside = (codes[:-1] != END) & (codes[:-1] != GAP)
-    if context is not None:
-        inside &= context[:-1] != 0
-    out[1:] = np.where(inside, mixed(phrases(codes, context)[:-1]), np.uint64(0))
-    return out
+class Contexts:
+    """The contexts of tokens. Running sums give one of any length in the same time."""
+
+    def __init__(self, codes: np.ndarray):
+        up, self.down = power_tables(len(codes) + 1)
+        self.sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * up[:len(codes)], out=self.sums[1:])
+        # How many tokens of its own text or run stand before each token.
+        at = np.arange(len(codes))
+        begins = np.zeros(len(codes), np.int64)
+        begins[1:] = np.where((codes[:-1] == END) | (codes[:-1] == GAP), at[1:], 0)
+        self.room = at - np.maximum.accumulate(begins)
+
+    def before(self, at: np.ndarray, length: int) -> np.ndarray:
+        """The code of the ``length`` tokens before each position of ``at``; 0 where a text or run has fewer."""
+        start = np.maximum(at - length, 0)
+        return np.where(self.room[at] >= length, mixed((self.sums[at] - self.sums[start]) * self.down[start]), np.uint64(0))
 
 
 def _position(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -218,9 +230,7 @@ def _runs(docs: DataFrame, frequent: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes in _token_blocks(batches):
-            context = None
-            for _ in range(length - 1):
-                context = longer(codes, context)
+            context = Contexts(codes).before(np.arange(len(codes)), length - 1)
             last = (context != 0) & _marked(sent.value, followed(context, codes))
             edges = np.flatnonzero(np.diff(np.concatenate([[False], last, [False]]).astype(np.int8)))
             start, end = edges[::2] - length + 1, np.minimum(edges[1::2] + 1, len(codes))
@@ -243,17 +253,21 @@ def _count_phrases(source: DataFrame, length: int, known: DataFrame, parts: int)
     sent = source.sparkSession.sparkContext.broadcast(_marks(known))
 
     def find(codes: np.ndarray) -> tuple[np.ndarray, ...]:
-        shorter, own = None, longer(codes, None)
-        for _ in range(length - 1):
-            shorter, own = own, longer(codes, own)
-        frequent = _marked(sent.value, phrases(codes, shorter))
-        on = (own != 0) & (codes != GAP)
+        contexts, at, shorter = Contexts(codes), np.arange(len(codes)), None
         if length > 1:
+            shorter = contexts.before(at, length - 1)
+        if length > 2:
+            on = _marked(sent.value, shorter) & (contexts.room >= length)
+            at, shorter = at[on], shorter[on]
+        frequent = _marked(sent.value, phrases(codes[at], shorter))
+        on = (contexts.room[at] >= length) & (codes[at] != GAP)
+        if length == 2:
             on &= _marked(sent.value, shorter)
         if length <= 2:
             # All phrases this short were counted, so a context that is not among them is rare.
             on[1:] &= frequent[:-1]
-        own, code = own[on], np.where(frequent[on], codes[on], GAP)
+        at, code = at[on], np.where(frequent[on], codes[at[on]], GAP)
+        own = contexts.before(at, length)
         return followed(own, code), own, np.zeros(len(own), np.uint64) if shorter is None else shorter[on], code
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,12 +307,13 @@ def learn(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     known = counts.where(F.col("n") >= MIN_COUNT).select("key", ((F.col("n") + 1) / F.lit(total.n + total.distinct + 1)).alias("p"),
                                                         F.lit(True).alias("kept"))
-    parts = 1 + total.n // PART_TOKENS
-    source, levels = docs, []
-    while not levels or not levels[-1].isEmpty():
+    source, levels, reached = docs, [], total.n
+    while reached or not levels:
         length, before = len(levels) + 1, levels[-1] if levels else known
-        phrase_counts = _count_phrases(source, length, before, parts)
+        phrase_counts = _count_phrases(source, length, before, max(LEAST_PARTS, 1 + reached // PART_TOKENS))
         levels.append(_grown(phrase_counts, before))
+        # Only tokens after a context that may grow are looked at next.
+        reached = levels[-1].where("p IS NULL").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
         if length == 2:
             source = _runs(docs, phrase_counts, 3)
     common = _most_frequent(counts)
@@ -306,8 +321,85 @@ def learn(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
     return SuffixTree(total.n, total.distinct, *common, len(levels) - 1, nodes), counts
 
 
-FOUND = ("doc_id long, row long, n_tokens long, n_known long, base double, gain double, "
-         "others array<struct<key:long,n:int>>")
+FOUND = "part int, row long, doc_id long, n_tokens long, n_known long, base double, gain double, keys binary, told binary"
+ADDED = "row long, doc_id long, n_tokens long, n_known long, base double, gain double"
+WORDS, GAINS = -2, -1
+
+
+def _dealt(key: np.ndarray, told: np.ndarray, row: int, parts: int) -> pa.RecordBatch:
+    """One row for each part of the keys, with what each key tells."""
+    order = np.argsort(key)
+    key, told = key[order], told[order]
+    edges = np.searchsorted((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64))
+    cut = lambda values: pa.array([_squeezed(values[a:b]) for a, b in zip(edges, edges[1:])], pa.binary())
+    # Differences of sorted keys compress better than the keys.
+    return _rows(FOUND, parts, part=pa.array(np.arange(parts, dtype=np.int32)), row=pa.array(np.full(parts, row)),
+                 keys=cut(np.diff(key, prepend=np.uint64(0))), told=cut(told)).filter(pa.array(np.diff(edges) > 0))
+
+
+def _rows(schema: str, n: int, **columns: pa.Array) -> pa.RecordBatch:
+    """``n`` rows of a schema, null in all columns but those given."""
+    kinds = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
+    fields = [column.split() for column in schema.split(", ")]
+    return pa.record_batch([columns.get(name, pa.nulls(n, kinds[kind])) for name, kind in fields], [name for name, _ in fields])
+
+
+def _dealt_table(table: DataFrame, kind: int, parts: int) -> DataFrame:
+    """The rows (key, value) of a table, packed for the parts that ask for them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            held.append((batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()))
+            if sum(len(key) for key, _ in held) > HELD_KEYS:
+                yield _dealt(*map(np.concatenate, zip(*held)), kind, parts)
+                held.clear()
+        if held:
+            yield _dealt(*map(np.concatenate, zip(*held)), kind, parts)
+
+    return table.mapInArrow(run, FOUND)
+
+
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the keys of a part add to each text. The part's tables come first, then texts and their keys in any order."""
+    packs: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {WORDS: [], GAINS: []}
+    tables = None
+    for batch in batches:
+        texts = batch.filter(batch.column("keys").is_null())
+        if texts.num_rows:
+            yield _rows(ADDED, texts.num_rows, **{name: texts.column(name) for name in texts.schema.names})
+        for first, keys, told in zip(*(batch.column(name) for name in ("row", "keys", "told"))):
+            if not keys.is_valid:
+                continue
+            first, key = first.as_py(), np.cumsum(_restored(keys.as_py(), np.uint64), dtype=np.uint64)
+            if first < 0:
+                packs[first].append((key, _restored(told.as_py(), np.float64)))
+                continue
+            if tables is None:
+                tables = {kind: _table(pairs) for kind, pairs in packs.items()}
+                packs.clear()
+            row = _restored(told.as_py(), np.uint32)
+            new = _groups(key)
+            value, known = {}, {}
+            for kind, (all_keys, values) in tables.items():
+                at = np.minimum(np.searchsorted(all_keys, key[new]), max(len(all_keys) - 1, 0))
+                found = all_keys[at] == key[new] if len(all_keys) else np.zeros(len(new), bool)
+                sizes = np.diff(np.append(new, len(key)))
+                known[kind] = np.repeat(found, sizes)
+                value[kind] = np.repeat(values[at[found]], sizes[found])
+            # Sums over no keys are integers, whatever is added up.
+            add = lambda kind, values=None: np.bincount(row[known[kind]], values, row.max() + 1).astype(np.float64)
+            n, word, gain = add(WORDS), add(WORDS, value[WORDS]), add(GAINS, value[GAINS])
+            on = np.flatnonzero((n > 0) | (gain != 0))
+            yield _rows(ADDED, len(on), row=pa.array(first + on), n_known=pa.array(n[on].astype(np.int64)), base=pa.array(word[on]), gain=pa.array(gain[on]))
+
+
+def _table(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in ascending order and their values."""
+    if not pairs:
+        return np.zeros(0, np.uint64), np.zeros(0)
+    key, value = map(np.concatenate, zip(*pairs))
+    order = np.argsort(key)
+    return key[order], value[order]
 
 
 def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
@@ -320,10 +412,11 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
     frequent, gains = often[0], often[2].view(np.float64)
     words, p_word, unknown, depth = tree.common, tree.root(tree.common_count), tree.root(0), tree.depth
     sent = docs.sparkSession.sparkContext.broadcast((words, p_word, frequent, gains, _marks(tree.nodes)))
-    other_type = pa.struct([("key", pa.int64()), ("n", pa.int32())])
+    parts = 1 + max(tree.n // (4 * PART_TOKENS), (estimated_bytes(docs) or 0) // TEXT_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (words, p_word, frequent, gains, marks), done = sent.value, TaskContext.get().partitionId() << 40
+        held, first_held = [], done
         for batch in text_blocks(batches):
             codes, first = tokens(batch.column("text"))
             owner = np.repeat(np.arange(batch.num_rows), np.diff(first))
@@ -332,10 +425,9 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
             p = np.full(len(codes), unknown)
             p[common] = p_word[at[common]]
             gain, others = np.zeros(batch.num_rows), [(codes[~common], owner[~common])]
-            on, kept, every = np.arange(len(codes)), np.ones(len(codes), bool), None
-            for _ in range(depth):
-                every = longer(codes, every)
-                context = every[on]
+            contexts, on, kept = Contexts(codes), np.arange(len(codes)), np.ones(len(codes), bool)
+            for length in range(1, depth + 1):
+                context = contexts.before(on, length)
                 inside = (context != 0) & _marked(marks, context)
                 context, at = context[inside], on[inside]
                 word = followed(context, codes[at])
@@ -346,32 +438,25 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
                 gain += np.bincount(row[at >= 0], gains[at[at >= 0]], batch.num_rows)
                 others.append((key[at < 0], row[at < 0]))
             add = lambda values: np.bincount(owner, values, batch.num_rows)
-            key, row = map(np.concatenate, zip(*others))
-            key = key.view(np.int64)
-            order = np.lexsort((key, row))
-            key, row = key[order], row[order]
-            new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (row[1:] != row[:-1]))[:len(key)])
-            found = pa.StructArray.from_arrays([pa.array(key[new]), pa.array(np.diff(np.append(new, len(key))).astype(np.int32))],
-                                               fields=list(other_type))
-            edges = np.searchsorted(row[new], np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(done + np.arange(batch.num_rows)), pa.array(np.diff(first)),
-                 pa.array(add(common).astype(np.int64)), pa.array(add(np.log10(p))), pa.array(gain),
-                 pa.ListArray.from_arrays(pa.array(edges), found)],
-                ["doc_id", "row", "n_tokens", "n_known", "base", "gain", "others"])
+            rows = done + np.arange(batch.num_rows)
+            yield _rows(FOUND, batch.num_rows, part=pa.array((rows % parts).astype(np.int32)), row=pa.array(rows), doc_id=batch.column("doc_id"),
+                        n_tokens=pa.array(np.diff(first)), n_known=pa.array(add(common).astype(np.int64)), base=pa.array(add(np.log10(p))), gain=pa.array(gain))
+            held += [(key, (row + (done - first_held)).astype(np.uint32)) for key, row in others]
             done += batch.num_rows
-
-    found = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, FOUND), "scored-words")
-    others = found.select("row", F.explode("others").alias("o")).select("row", "o.key", F.col("o.n").alias("times"))
-    table = counts.select("key", F.log10(F.col("n") + 1).alias("word"), F.lit(1).alias("known"), F.lit(0.0).alias("context")).unionByName(
-        tree.nodes.select("key", F.lit(0.0).alias("word"), F.lit(0).alias("known"), F.col("gain").alias("context")))
-    added = others.join(table, "key").groupBy("row").agg(
-        *(F.sum(F.col("times") * F.col(name)).alias(name) for name in ("word", "known", "context")))
-    more = lambda name: F.coalesce(name, F.lit(0))
-    base = F.col("base") + more("word")
-    return found.drop("others").join(added, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + more("known")).alias("n_known"),
-        base.alias("base_score"), (base + F.col("gain") + more("context")).alias("score"))
+            if sum(len(key) for key, _ in held) > HELD_KEYS:
+                yield _dealt(*map(np.concatenate, zip(*held)), first_held, parts)
+                held, first_held = [], done
+        if held:
+            yield _dealt(*map(np.concatenate, zip(*held)), first_held, parts)
+
+    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, FOUND)
+    # An unknown word's probability is in the base score already.
+    asked = found.unionByName(_dealt_table(counts.select("key", F.log10(F.col("n") + 1).alias("value")), WORDS, parts)).unionByName(
+        _dealt_table(tree.nodes.select("key", "gain"), GAINS, parts))
+    added = asked.repartitionById(parts, "part").sortWithinPartitions("row").mapInArrow(_look_up, ADDED)
+    return materialize(added.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), *(F.sum(name).alias(name) for name in ("n_tokens", "n_known")), F.sum("base").alias("base_score"),
+        (F.sum("base") + F.sum("gain")).alias("score")).drop("row"), "scored-texts")
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,8 +63,8 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _tables: dict[str, np.ndarray] = {}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse; only a single word longer than a block makes them grow."""
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse; they grow if a word or a row of values is longer than a block."""
     if not _tables or len(_tables["up"]) < n:
         size = max(n, BLOCK_BYTES + 1)
         _tables.update(up=_powers(_BASE, size), down=_powers(_BASE_INVERSE, size))
@@ -94,7 +94,7 @@ class Words:
             base = self.start[i]
             j = max(i + 1, int(np.searchsorted(self.end, base + BLOCK_BYTES, "right")))
             block = self.data[base:self.end[j - 1]]
-            up, down = _power_tables(len(block) + 1)
+            up, down = power_tables(len(block) + 1)
             sums = np.zeros(len(block) + 1, np.uint64)
             np.cumsum(_BYTE_VALUES[block] * up[:len(block)], out=sums[1:])
             a, b = self.start[i:j] - base, end[i:j] - base

@@ -280,3 +280,13 @@ def test_empty_tables_give_empty_results(spark, docs, tmp_path):
         quality_classifier.score(shapes, quality_classifier.train(shapes, labels)), suffix_tree_lm.score(none, tree, counts),
         token_files.read_token_files(token_files.write_token_files(none, folder, source), folder)]
     assert [frame.count() for frame in results] == [0] * len(results)
+
+
+def test_keys_that_no_table_has_add_nothing():
+    keys = np.array([3 << 60, 5], np.uint64)
+    dealt = lambda key, told, row: suffix_tree_lm._dealt(key, told, row, 1)
+    batches = [dealt(keys[:1], np.array([0.5]), suffix_tree_lm.WORDS), dealt(keys[1:], np.array([4], np.uint32), 7),
+               dealt(keys, np.array([2, 4], np.uint32), 7)]
+    none, one = suffix_tree_lm._look_up(iter(batches))
+    assert none.schema == one.schema and none.num_rows == 0
+    assert [(r["row"], r["n_known"], r["base"], r["gain"]) for r in one.to_pylist()] == [(9, 1, 0.5, 0.0)]

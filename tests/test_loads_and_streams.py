@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -162,3 +164,18 @@ def merge_direct(spark, lines, base):
     keyed = landing.accepted_station_lines(landing.station_file_lines(lines))
     first = keep_first(keyed, S.WEATHER_KEY, LINE_ORDER).select(*S.WEATHER_PUBLIC)
     return merge.find_new_rows(first, base, S.WEATHER_KEY)
+
+
+def test_a_finished_step_leaves_no_shuffle_files(spark):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with session.dropped_shuffles(spark):
+        assert spark.conf.get(name) == "true"
+    assert spark.conf.get(name) == "false"
+    folders = [str(folder) for folder in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+    files = lambda: {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+    before = files()
+    session.materialize(spark.range(1000).repartition(3), "numbers")
+    deadline = time.monotonic() + 20
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not files() - before
