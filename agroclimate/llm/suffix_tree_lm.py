@@ -43,6 +43,7 @@ BITMAP_BYTES = 4096
 PART_TOKENS = 1 << 21
 LEAST_PARTS = 6
 TEXT_BYTES = 32 << 20
+BLOCK_BYTES = 2 << 20
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +96,7 @@ def _position(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _count_words(docs: DataFrame) -> DataFrame:
     """(key, n) of all words. Tasks add up before they send anything, and hold a bounded number of words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, n in _added_up((tokens(batch.column(0))[0],) for batch in text_blocks(batches)):
+        for key, n in _added_up((tokens(batch.column(0))[0],) for batch in text_blocks(batches, max_bytes=BLOCK_BYTES)):
             yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
     return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
@@ -218,7 +219,7 @@ def _token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         if batch.schema.names == ["tokens"]:
             yield from (_restored(data.as_py(), np.uint64) for data in batch.column(0))
         else:
-            yield from (tokens(block.column(0))[0] for block in text_blocks([batch]))
+            yield from (tokens(block.column(0))[0] for block in text_blocks([batch], max_bytes=BLOCK_BYTES))
 
 
 def _runs(docs: DataFrame, frequent: DataFrame, length: int) -> DataFrame:
@@ -417,7 +418,7 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (words, p_word, frequent, gains, marks), done = sent.value, TaskContext.get().partitionId() << 40
         held, first_held = [], done
-        for batch in text_blocks(batches):
+        for batch in text_blocks(batches, max_bytes=BLOCK_BYTES):
             codes, first = tokens(batch.column("text"))
             owner = np.repeat(np.arange(batch.num_rows), np.diff(first))
             at = _position(words, codes)
