@@ -129,6 +129,15 @@ def _restored(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(pa.Codec("zstd").decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True), kind)
 
 
+def _squeezed_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys as their differences, whose high bytes are zero; bytes of the same place stand together."""
+    return _squeezed(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T)
+
+
+def _restored_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(_restored(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 PACKED = "part int, contexts binary, shorter binary, sizes binary, codes binary, counts binary"
 
 
@@ -142,9 +151,9 @@ def _packed(context: np.ndarray, shorter: np.ndarray, code: np.ndarray, n: np.nd
     part = (context[new] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
     edges = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
     words = np.append(new, len(context))[edges]
-    cut = lambda values, at: pa.array([_squeezed(values[a:b]) for a, b in zip(at, at[1:])], pa.binary())
+    cut = lambda values, at, squeezed=_squeezed: pa.array([squeezed(values[a:b]) for a, b in zip(at, at[1:])], pa.binary())
     return pa.record_batch(
-        [pa.array(np.arange(parts, dtype=np.int32)), cut(context[new], edges), cut(shorter[new], edges), cut(sizes.astype(np.uint32), edges),
+        [pa.array(np.arange(parts, dtype=np.int32)), cut(context[new], edges, _squeezed_keys), cut(shorter[new], edges), cut(sizes.astype(np.uint32), edges),
          cut(code, words), cut(n.astype(np.uint32), words)],
         [column.split()[0] for column in PACKED.split(", ")]).filter(pa.array(np.diff(edges) > 0))
 
@@ -159,7 +168,8 @@ def _add_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     joined = lambda name, kind: np.concatenate([_restored(data.as_py(), kind) for data in rows[name]])
     sizes = joined("sizes", np.uint32)
-    context, shorter = (np.repeat(joined(name, np.uint64), sizes) for name in ("contexts", "shorter"))
+    context = np.repeat(np.concatenate([_restored_keys(data.as_py()) for data in rows["contexts"]]), sizes)
+    shorter = np.repeat(joined("shorter", np.uint64), sizes)
     code, n = joined("codes", np.uint64), joined("counts", np.uint32).astype(np.int64)
     del rows
     own, total = summed(context, n)
@@ -332,10 +342,9 @@ def _dealt(key: np.ndarray, told: np.ndarray, row: int, parts: int) -> pa.Record
     order = np.argsort(key)
     key, told = key[order], told[order]
     edges = np.searchsorted((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64))
-    cut = lambda values: pa.array([_squeezed(values[a:b]) for a, b in zip(edges, edges[1:])], pa.binary())
-    # Differences of sorted keys compress better than the keys.
+    cut = lambda values, squeezed=_squeezed: pa.array([squeezed(values[a:b]) for a, b in zip(edges, edges[1:])], pa.binary())
     return _rows(FOUND, parts, part=pa.array(np.arange(parts, dtype=np.int32)), row=pa.array(np.full(parts, row)),
-                 keys=cut(np.diff(key, prepend=np.uint64(0))), told=cut(told)).filter(pa.array(np.diff(edges) > 0))
+                 keys=cut(key, _squeezed_keys), told=cut(told)).filter(pa.array(np.diff(edges) > 0))
 
 
 def _rows(schema: str, n: int, **columns: pa.Array) -> pa.RecordBatch:
@@ -371,7 +380,7 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, keys, told in zip(*(batch.column(name) for name in ("row", "keys", "told"))):
             if not keys.is_valid:
                 continue
-            first, key = first.as_py(), np.cumsum(_restored(keys.as_py(), np.uint64), dtype=np.uint64)
+            first, key = first.as_py(), _restored_keys(keys.as_py())
             if first < 0:
                 packs[first].append((key, _restored(told.as_py(), np.float64)))
                 continue

@@ -222,6 +222,18 @@ def test_language_model_knows_long_contexts_at_any_corpus_size(spark):
         assert right.score > wrong.score + 1
 
 
+def test_language_model_scores_do_not_depend_on_the_number_of_parts(docs, monkeypatch):
+    tree, counts = suffix_tree_lm.learn(docs)
+    # With an empty table of common words, every word is looked up in its part.
+    tree.common, tree.common_count = tree.common[:0], tree.common_count[:0]
+    want = found(suffix_tree_lm.score(docs, tree, counts))
+    monkeypatch.setattr(suffix_tree_lm, "PART_TOKENS", max(1, tree.n // 28))
+    got = found(suffix_tree_lm.score(docs, tree, counts))
+    assert all(row.n_known == row.n_tokens for row in got.values())
+    for i, row in want.items():
+        assert (got[i].base_score, got[i].score) == pytest.approx((row.base_score, row.score))
+
+
 def test_longer_phrases_are_counted_from_the_repeated_parts_alone(spark):
     # Six copies of one passage made up for the test, each with words of its own around it and one after "river".
     passage = "the old bridge over the slow river"
