@@ -65,11 +65,13 @@ def write_quarantine(parsed: DataFrame, path: str) -> dict[str, int]:
 
 
 def load_weather(lines: DataFrame, stored: DataFrame, loads_dir: str, quarantine_dir: str,
-                 now: _dt.datetime | None = None, station: str = "path", flat: bool = False) -> LoadResult:
+                 now: _dt.datetime | None = None, station: str = "path", flat: bool = False,
+                 copies: bool = True) -> LoadResult:
     """Append new station-days from landing lines to a weather table.
 
     ``stored`` is the table as it stands (seven columns); ``loads_dir`` is the
-    table's load folder. A rerun over the same lines appends nothing.
+    table's load folder. A rerun over the same lines appends nothing. Without
+    ``copies`` no line is in ``lines`` twice, as when they come from files.
     """
     started = run_timestamp()
     now = now or started
@@ -78,7 +80,7 @@ def load_weather(lines: DataFrame, stored: DataFrame, loads_dir: str, quarantine
     parsed = landing.scan_station_files(lines, station=station, flat=flat, distinct=False)
     # Only rejected lines are needed as text again.
     typed = materialize(parsed.withColumn("line", F.when(F.col("reject_reason").isNotNull(), F.col("line"))), "typed-lines")
-    lines_read = typed.select(*landing.LINE_ID).distinct().count()
+    lines_read = (typed.select(*landing.LINE_ID).distinct() if copies else typed).count()
     bad = landing.distinct_lines(landing.rejected(typed)).select(*QUARANTINE_COLUMNS)
     lines_rejected = files.write_parquet_counted(bad, f"{quarantine_dir}/{load_id}")
     first = keep_first(landing.accepted(typed), S.WEATHER_KEY, LINE_ORDER)
@@ -169,7 +171,7 @@ def load_station_folder(spark: SparkSession, root: str, stored: DataFrame, out:
     ``stored`` is the table as it stands; new rows, quarantine and audit go to folders under ``out``. Returns
     file_path, line_no, the parsed fields, reject_reason, and ``loaded``: true for the lines whose rows were appended.
     """
-    result = load_weather(files_in.read_landing_files(spark, root), stored, f"{out}/weather", f"{out}/quarantine")
+    result = load_weather(files_in.read_landing_files(spark, root), stored, f"{out}/weather", f"{out}/quarantine", copies=False)
     write_audit(spark, [result], f"{out}/audit")
     won = result.extra["increment"].join(result.appended.select(*S.WEATHER_KEY), S.WEATHER_KEY, "left_semi")
     lines = result.extra["typed"].join(won.select(*landing.LINE_ID, F.lit(True).alias("loaded")), landing.LINE_ID, "left")

@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RANGE_BYTES = 64 << 20
+RANGE_BYTES = 16 << 20
 BATCH_BYTES = 4 << 20
 
 

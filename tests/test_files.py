@@ -85,6 +85,14 @@ def test_large_files_are_cut_without_losing_count(spark, tmp_path):
         assert sorted((r.file_path, r.line_no, r.line) for r in got) == sorted(want)
 
 
+def test_small_files_are_dealt_to_several_tasks(spark, tmp_path):
+    # Made-up files without a line end, of 15 MB each.
+    for i in range(3):
+        (tmp_path / f"{i}.txt").touch()
+        os.truncate(tmp_path / f"{i}.txt", 15 << 20)
+    assert files.read_landing_files(spark, str(tmp_path)).rdd.getNumPartitions() == 3
+
+
 def test_folder_load_tells_the_fate_of_every_line(spark, tmp_path):
     _write(tmp_path / "in", "wx_data/S.txt", "20000101\t1\t2\t3\n\n20000101\t4\t5\t6\n20000102\t1\t2\t3\n")
     stamp = dt.datetime(2024, 1, 1)
